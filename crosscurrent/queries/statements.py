@@ -14,7 +14,6 @@ _SHARED_VIEWS = (
     "latest_figures",
     "valid_records",
     "parsed_records",
-    "file_owners",
     "yearly_growth",
     "yearly_tickets",
     "volume_indexes",
@@ -25,9 +24,11 @@ _SHARED_VIEWS = (
 def statement_for(query: Callable) -> str | None:
     """The statement for a query as one self-contained ``SELECT``, or ``None`` if SQL cannot state its result."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    if not path.exists():
-        return None
-    text = path.read_text(encoding="utf-8")
+    return with_shared_views(path.read_text(encoding="utf-8")) if path.exists() else None
+
+
+def with_shared_views(text: str) -> str:
+    """Put the definitions of the shared views that a statement reads ahead of it."""
     for view in _SHARED_VIEWS:
         if view in text:
             definition = Path(__file__).with_name(f"{view}.sql").read_text(encoding="utf-8")
