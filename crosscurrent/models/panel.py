@@ -5,10 +5,11 @@ centring each entity's points. What remains is a linear system with one unknown
 whose size doesn't depend on the number of entities.
 """
 
-import math
+import json
 from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,42 +41,52 @@ def substitution_fit(
         .groupBy(*by)
         .agg(F.collect_list(F.struct("month", "x", "y")).alias("points"), *[F.avg(v).alias(f"mean_{v}") for v in "xy"])
     )
-    x, y = F.col("x") - F.col("mean_x"), F.col("y") - F.col("mean_y")
-    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
-    months = (
-        entities.select("mean_x", "mean_y", F.inline("points"))
-        .groupBy("month")
-        .agg(*[F.sum(term).alias(name) for name, term in terms.items()])
-        .toArrow()
-        .sort_by("month")
-        .to_pandas()
-    )
-    n_points, elasticity, rmse = int(months.n.sum()), None, None
-    if n_points:
-        totals, counts = months[["x", "y"]].to_numpy(), months[["n"]].to_numpy()
-        noise = _NOISE * (months[["xx", "yy"]].sum().to_numpy() + _NOISE * n_points)
-
-        def normal_product(effects: np.ndarray) -> np.ndarray:
-            return counts * effects - _sum_entity_means(entities, months.month.to_numpy(), effects)
-
-        if len(months) <= max_direct_months:
-            effects = _solve_directly(normal_product(np.eye(len(months))), totals, counts)
-        else:
-            effects = _conjugate_gradient(normal_product, totals, counts, _NOISE * noise + _NOISE**2 * n_points)
-        explained = totals.T @ effects
-        xx, xy, yy = months[["xx", "xy", "yy"]].sum().to_numpy() - explained[np.triu_indices(2)]
-        elasticity = float(xy / xx) if xx > noise[0] else None
-        error = yy - (elasticity or 0) * xy
-        rmse = math.sqrt(error / n_points) if error > 1e-3 * noise[1] else 0.0
-    return entities.agg(
-        F.lit(n_points).cast("long").alias("n_points"),
-        F.count("mean_x").alias("n_entities"),
+    months = _month_moments(entities)
+    elasticity, constants = _solve(entities, months, max_direct_months) if len(months) else (None, [])
+
+    # One constant per calendar month, passed as one literal.
+    first = int(min(months.index, default=0))
+    calendar = np.zeros(max(months.index, default=0) - first + 1)
+    calendar[months.index - first] = constants
+    constant = F.from_json(F.lit(json.dumps(calendar.tolist())), "array<double>")
+    misses = F.transform("points", lambda p: p["y"] - (elasticity or 0) * p["x"] - constant[p["month"] - first])
+    level = F.aggregate("misses", F.lit(0.0), lambda total, miss: total + miss) / F.size("misses")
+    residuals = entities.select(misses.alias("misses")).select(level.alias("level"), "misses")
+    return residuals.select("level", F.posexplode("misses").alias("index", "miss")).agg(
+        F.count("*").alias("n_points"),
+        F.count_if(F.col("index") == 0).alias("n_entities"),
         F.lit(len(months)).cast("long").alias("n_months"),
         F.lit(elasticity).cast("double").alias("elasticity"),
-        F.lit(rmse).cast("double").alias("rmse"),
+        F.sqrt(F.avg((F.col("miss") - F.col("level")) ** 2)).alias("rmse"),
     )
 
 
+def _month_moments(entities: DataFrame) -> pd.DataFrame:
+    """One row per calendar month with the sums and products of its points, centred within their entity."""
+    x, y = F.col("x") - F.col("mean_x"), F.col("y") - F.col("mean_y")
+    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y, "yy": y * y}
+    months = entities.select("mean_x", "mean_y", F.inline("points")).groupBy("month")
+    moments = months.agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+    return moments.toArrow().to_pandas().set_index("month").sort_index()
+
+
+def _solve(entities: DataFrame, months: pd.DataFrame, max_direct_months: int) -> tuple[float | None, np.ndarray]:
+    """The elasticity, ``None`` if the constants explain all of x, and each month's constant."""
+    totals, counts = months[["x", "y"]].to_numpy(), months[["n"]].to_numpy()
+
+    def normal_product(effects: np.ndarray) -> np.ndarray:
+        return counts * effects - _sum_entity_means(entities, months.index.to_numpy(), effects)
+
+    if len(months) <= max_direct_months:
+        effects = _solve_directly(normal_product(np.eye(len(months))), totals, counts)
+    else:
+        tolerance = _NOISE**2 * (months[["xx", "yy"]].sum().to_numpy() + counts.sum())
+        effects = _conjugate_gradient(normal_product, totals, counts, tolerance)
+    xx, xy = months[["xx", "xy"]].sum().to_numpy() - totals[:, 0] @ effects
+    elasticity = float(xy / xx) if xx > _NOISE * (months.xx.sum() + _NOISE * counts.sum()) else None
+    return elasticity, effects @ [-(elasticity or 0), 1]
+
+
 def _sum_entity_means(entities: DataFrame, months: np.ndarray, effects: np.ndarray) -> np.ndarray:
     """Per month, sum over its points the mean month effect of the point's entity, for each column of effects."""
 

@@ -13,7 +13,7 @@ from crosscurrent.schema import ENTITY, RIVALS, Keys, Rivals
 # A monthly slope of smaller size than this leads nowhere in any useful time.
 _FLAT = 1e-6
 # Sums of squares that differ by less than this share of their size are equal but for floating-point error.
-_NOISE = 1e-13
+_NOISE = 1e-11
 
 
 def decline(wide: DataFrame, column: str = "cheque_volume", min_months: int = 24, by: Keys = ENTITY) -> DataFrame:
@@ -96,20 +96,21 @@ def sharpest_step(
             "n_after": F.count("*").over(onward),
             "t_after": F.sum(t).over(onward),
             "residual_after": F.sum(residual).over(onward),
-            "line_error": F.sum(residual * residual).over(whole),
         }
     )
-    unexplained = n_after - n_after * n_after / n - F.col("t_after") ** 2 / (n * F.col("t_variance"))
-    error, noise = F.col("error"), _NOISE * (F.col("line_error") + _NOISE * n)
-    best = (
-        tails.filter((n_after >= margin) & (n - n_after >= margin))
-        .withColumn("step", F.col("residual_after") / unexplained)
-        .withColumn("error", F.col("line_error") - F.col("step") * F.col("residual_after"))
-        .withColumn("least_error", F.min(error).over(whole))
-        .filter(error <= F.col("least_error") + noise)
+    # The line that best imitates a unit step at this month has this height and tilt.
+    height, tilt = n_after / n, F.col("t_after") / (n * F.col("t_variance"))
+    step = F.col("residual_after") / (n_after * (1 - height) - tilt * F.col("t_after"))
+    gain, best = F.col("step") * F.col("residual_after"), F.col("best")
+    candidate = F.struct(month, "step", height.alias("height"), tilt.alias("tilt"))
+    fitted = (
+        tails.withColumn("step", F.when((n_after >= margin) & (n - n_after >= margin), step))
+        .withColumn("is_best", gain >= F.max(gain).over(whole) * (1 - _NOISE) - n * _NOISE**2)
+        .withColumn("best", F.min(F.when(F.col("is_best"), candidate)).over(whole))
     )
-    return best.groupBy(*by, n).agg(
-        month_start(F.min(month)).alias("break_month"),
-        (100 * F.expm1(F.min_by("step", month))).alias("step_pct"),
-        F.min_by(F.when(error > noise, F.sqrt(error / n)).otherwise(0.0), month).alias("rmse"),
+    miss = residual - best["step"] * ((month >= best["month"]).cast("int") - best["height"] - best["tilt"] * t)
+    return fitted.groupBy(*by, n).agg(
+        month_start(F.min(best["month"])).alias("break_month"),
+        (100 * F.expm1(F.min(best["step"]))).alias("step_pct"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"),
     )

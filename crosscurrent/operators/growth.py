@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.arithmetic import correlation, percent_change, quotient, rounded_quotient
 from crosscurrent.functions.months import calendar_year, covers_all_months, month_start
-from crosscurrent.operators.reshape import annual_totals, monthly_totals
+from crosscurrent.operators.reshape import all_present, annual_totals, monthly_totals
 from crosscurrent.schema import ENTITY, RIVALS, Keys, Rivals
 
 
@@ -41,9 +41,7 @@ def with_volume_index(wide: DataFrame, channels: Sequence[str] = RIVALS, by: Key
     The first period that has them all is 100, which lets series in different units be compared.
     """
     volumes = {f"{channel}_idx": F.col(f"{channel}_volume") for channel in channels}
-    common = F.lit(True)
-    for volume in volumes.values():
-        common &= volume.isNotNull()
+    common = all_present([f"{channel}_volume" for channel in channels])
     series = Window.partitionBy(*by).orderBy("period").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bases = {name: F.first(F.when(common, volume), ignorenulls=True).over(series) for name, volume in volumes.items()}
     return wide.withColumns(bases).withColumns(
@@ -53,9 +51,7 @@ def with_volume_index(wide: DataFrame, channels: Sequence[str] = RIVALS, by: Key
 
 def volume_index(wide: DataFrame, channels: Sequence[str] = RIVALS, by: Keys = ENTITY) -> DataFrame:
     """The volume indexes of the periods in which every channel has a volume."""
-    common = wide
-    for channel in channels:
-        common = common.filter(F.col(f"{channel}_volume").isNotNull())
+    common = wide.filter(all_present([f"{channel}_volume" for channel in channels]))
     return with_volume_index(common, channels, by).select(*by, "period", *[f"{channel}_idx" for channel in channels])
 
 

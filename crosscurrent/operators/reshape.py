@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ def sums(columns: Sequence[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
+def all_present(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches a Parquet scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def gather(table: DataFrame, by: Keys) -> DataFrame:
     """Bring each series' rows together once, for all the groupings and windows that follow.
 
@@ -64,8 +70,10 @@ def combine(sources: Mapping[str, DataFrame], by: Keys = ENTITY) -> DataFrame:
     keys = figure_keys(by)
     flags = {name: 1 << number for number, name in enumerate(sources)}
     tagged = [long.select(*keys, "value", F.lit(flags[name]).alias("found")) for name, long in sources.items()]
-    values = reduce(DataFrame.unionByName, tagged).groupBy(*keys, "value").agg(F.bit_or("found").alias("found"))
-    # Counting "found" keeps both readers of the shuffle above identical, so that it runs only once.
+    # Both sides of the join below share one shuffle only if they filter and read alike. Hence the
+    # null filter that the join would add to one side is applied to both, and "found" is counted.
+    figures = reduce(DataFrame.unionByName, tagged).filter(all_present(keys))
+    values = figures.groupBy(*keys, "value").agg(F.bit_or("found").alias("found"))
     conflicts = values.groupBy(*keys).agg(F.count("found").alias("n_values")).filter(F.col("n_values") > 1)
     return join_summary(values, conflicts, keys, "left").select(
         *keys,

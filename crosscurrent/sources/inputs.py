@@ -1,9 +1,12 @@
 """Read the input tables, in batch or as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from crosscurrent.schema import SCHEMAS
+from crosscurrent.schema import SCHEMAS, require_columns
 from crosscurrent.sources import files
+from crosscurrent.sources.archive import read_folder
+from crosscurrent.sources.tables import Table
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,6 +19,27 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read the input table ``name`` from wherever a user keeps it, and check its columns.
+
+    ``path`` is a published table, Parquet, or CSV with a header for the lists that are kept by hand.
+    For ``raw_files``, a path that doesn't end in ``.parquet`` is a folder of envelope files.
+    """
+    path, schema = path.rstrip("/"), StructType.fromDDL(SCHEMAS[name])
+    if not files.exists(spark, path):
+        raise FileNotFoundError(path)
+    if path.endswith(".csv"):
+        table = spark.read.csv(path, header=True, escape='"', mode="FAILFAST")
+    elif not files.is_file(spark, path) and Table(spark, path).exists():
+        table = Table(spark, path).read()
+    elif name == "raw_files" and not path.endswith(".parquet"):
+        table = read_folder(spark, path)
+    else:
+        table = spark.read.parquet(path)
+    require_columns(table, schema.names, path)
+    return table.select(*[table[field.name].cast(field.dataType) for field in schema])
+
+
 def follow(spark: SparkSession, path: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read the Parquet files that land in ``path`` as a stream of the input table ``name``."""
     if files.is_file(spark, path):

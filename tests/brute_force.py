@@ -63,7 +63,7 @@ def dig(node, *path, kind=object):
     for step in path:
         if not isinstance(node, list if isinstance(step, int) else dict):
             return None
-        node = dict(children(node)).get(step)
+        node = (node if isinstance(node, dict) else dict(children(node))).get(step)
     return node if isinstance(node, kind) else None
 
 
