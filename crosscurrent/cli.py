@@ -14,7 +14,7 @@ from crosscurrent.queries import catalog
 from crosscurrent.schema import SCHEMAS
 from crosscurrent.session import get_session
 from crosscurrent.sources.api import LiveApi, ReplySource, recorded
-from crosscurrent.sources.archive import Archive
+from crosscurrent.sources.archive import Archive, follow_folder
 from crosscurrent.sources.inputs import follow, read_input
 from crosscurrent.sources.tables import BY_YEAR, Table, publish
 from crosscurrent.streaming import alerts, figures, monitors
@@ -34,7 +34,7 @@ STREAMS = {
 _OPTIONS = {
     "--output": {"required": True, "help": "folder for the published tables"},
     "--archive": {"required": True, "help": "folder of envelope files"},
-    "--packed": {"help": "older envelope files as a table of file_name and content"},
+    "--packed": {"help": "older files: a compacted archive, or a table of file_name and content"},
     "--series": {"required": True, "help": "series list: dataset, series_code, start_period, end_period"},
     "--keywords": {"help": "searches: dataset, keyword"},
     "--registry": {"required": True, "help": "which files feed which series: prefix, entity_id, metric"},
@@ -53,7 +53,7 @@ _OPTIONS = {
     "--records": {"required": True, "help": "newly fetched records"},
     "--revise": {"action": "store_true", "help": "let later revisions replace stored figures"},
     "job": {"choices": list(STREAMS)},
-    "--landing": {"required": True, "help": "folder in which the stream's Parquet files arrive"},
+    "--landing": {"required": True, "help": "where Parquet files arrive, or envelope files for the job 'long'"},
     "--with-registry": {"metavar": "REGISTRY", "help": "the registry, for the job 'long'"},
     "--every": {"help": "keep running at this interval, such as '1 minute' (default: work off and end)"},
     "name": {"choices": list(catalog()), "metavar": "NAME", "help": "one of: %(choices)s"},
@@ -171,8 +171,11 @@ def _totals(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as files arrive."""
     job, name = STREAMS[args.job]
-    static = [read_input(spark, args.with_registry, "metric_registry")] if args.job == "long" else []
-    job(follow(spark, args.landing, name), *static, args.output, args.every).awaitTermination()
+    if name == "raw_files":
+        inputs = [follow_folder(spark, args.landing), read_input(spark, args.with_registry, "metric_registry")]
+    else:
+        inputs = [follow(spark, args.landing, name)]
+    job(*inputs, args.output, args.every).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -47,11 +47,7 @@ def array_median(values: Column) -> Column:
     return middle_pair_sum(values) / 2
 
 
-def varies(values: Column) -> Column:
-    """Aggregate: whether the group holds two different values."""
-    return F.min(values) < F.max(values)
-
-
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's correlation of columns that are null together; null if either is constant."""
-    return F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))
+    both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

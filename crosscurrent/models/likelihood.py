@@ -1,7 +1,8 @@
 """Estimate how likely an entity is to see its first crossover in the coming year.
 
-A logistic regression learns from earlier years how the gap between the channels, and the speed at
-which it is closing, foretold a crossover.
+The log gap between the channels is projected a year ahead at the speed at which it has been closing.
+A logistic regression learns from earlier years how often such a projection came true. Gap and speed
+are not weighted apart, because one common shock in the training years would distort their weights.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -15,8 +16,6 @@ from crosscurrent.operators.crossovers import is_ahead
 from crosscurrent.operators.reshape import gather
 from crosscurrent.schema import ENTITY, RIVALS, Keys, Rivals
 
-FEATURES = ["gap", "closing_gap", "speed", "projected_gap", "projected_lead", "gap_unknown"]
-
 # Beyond this log ratio of values, a channel is simply far behind.
 _FAR = 5.0
 
@@ -24,7 +23,7 @@ _FAR = 5.0
 def yearly_cases(wide: DataFrame, rivals: Rivals = RIVALS, by: Keys = ENTITY) -> DataFrame:
     """One row per entity and year with both values, as long as the challenger has never been ahead.
 
-    The features use only the entity's rows through that year. ``crossed`` says whether the
+    ``projected_gap`` uses only the entity's rows through that year. ``crossed`` says whether the
     challenger was ahead in the next year, and is null if that year has no row with both values.
     """
     incumbent, challenger = (F.col(name) for name in rivals.values)
@@ -53,33 +52,22 @@ def yearly_cases(wide: DataFrame, rivals: Rivals = RIVALS, by: Keys = ENTITY) ->
             "has_crossed": F.max("ahead").over(in_time),
             "crossed": F.when(F.lead(yr).over(in_time) == yr + 1, F.lead("ahead").over(in_time)),
             "speed": F.coalesce((across_years + within_year) / 2, across_years, within_year, F.lit(0.0)),
-            "closing_gap": F.coalesce(closing, gap, F.lit(-_FAR)),
         }
     )
-    projected = closing + F.col("speed")
-    return cases.filter(~F.col("has_crossed")).select(
-        *by,
-        yr,
-        F.greatest(gap, F.lit(-_FAR)).alias("gap"),
-        F.greatest(closing, F.lit(-_FAR)).alias("closing_gap"),
-        F.tanh("speed").alias("speed"),
-        (_FAR * F.tanh(projected / _FAR)).alias("projected_gap"),
-        F.tanh(2 * projected).alias("projected_lead"),
-        gap.isNull().cast("double").alias("gap_unknown"),
-        "crossed",
-    )
+    projected = F.tanh((F.coalesce(closing, gap, F.lit(-_FAR)) + F.col("speed")) / _FAR)
+    return cases.filter(~F.col("has_crossed")).select(*by, yr, projected.alias("projected_gap"), "crossed")
 
 
 def _with_vector(cases: DataFrame) -> DataFrame:
-    return cases.withColumn("features", array_to_vector(F.array(FEATURES)))
+    return cases.withColumn("features", array_to_vector(F.array("projected_gap")))
 
 
 def train(cases: DataFrame) -> LogisticRegressionModel:
     """Fit the model to the cases whose outcome is known."""
-    known = cases.dropna(subset="crossed").select(*FEATURES, F.col("crossed").cast("double").alias("label"))
+    known = cases.dropna(subset="crossed").select("projected_gap", F.col("crossed").cast("double").alias("label"))
     # A weak prior of one neutral case per outcome keeps the fit defined when an outcome is missing.
     prior = cases.sparkSession.range(2, numPartitions=1).select(
-        *[F.lit(0.0).alias(name) for name in FEATURES], F.col("id").cast("double").alias("label")
+        F.lit(0.0).alias("projected_gap"), F.col("id").cast("double").alias("label")
     )
     weighted = known.withColumn("weight", F.lit(1.0)).unionByName(prior.withColumn("weight", F.lit(0.1)))
     return LogisticRegression(weightCol="weight", regParam=0.001, tol=1e-4).fit(_with_vector(weighted))

@@ -121,11 +121,14 @@ def _conjugate_gradient(
     """Solve ``product(effects) = totals`` for each column, preconditioned by the months' point counts."""
     effects, residual, direction = np.zeros(totals.shape), totals.copy(), totals / counts
     size = (residual * direction).sum(axis=0)
-    while (unsolved := size > tolerance).any():
+    # Exact arithmetic would need no more passes than there are months.
+    for _ in range(10 * len(totals)):
+        if not (unsolved := size > tolerance).any():
+            return effects
         pushed = product(direction)
         step = np.divide(size, (direction * pushed).sum(axis=0), out=np.zeros(2), where=unsolved)
         effects += step * direction
         residual -= step * pushed
         previous, size = size, (residual**2 / counts).sum(axis=0)
         direction = residual / counts + np.divide(size, previous, out=np.zeros(2), where=unsolved) * direction
-    return effects
+    raise ArithmeticError("the month constants did not converge")

@@ -1,18 +1,12 @@
-"""Month-of-year patterns and seasonally adjusted series, as windows over one shuffle by series."""
+"""Each series' fixed month-of-year pattern, as windows over one shuffle by series."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.arithmetic import array_median, quotient
-from crosscurrent.functions.months import month_start
 from crosscurrent.operators.reshape import monthly_totals
 from crosscurrent.schema import ENTITY, Keys
 
-# A series is modelled in logs if at least this share of its non-zero months is positive.
-_MOSTLY_POSITIVE = 0.9
-# No series is taken to be steadier than this share of its level.
-_LEAST_NOISE = 0.002
-
 
 def seasonal_factors(long: DataFrame, by: Keys = ENTITY) -> DataFrame:
     """Twelve factors per series that average 1: the median ratio of each month to a centred yearly average."""
@@ -40,94 +34,3 @@ def seasonal_factors(long: DataFrame, by: Keys = ENTITY) -> DataFrame:
         .filter((F.col("n_months") == 12) & (F.col("mean") > 0))
         .select(*series, "month_no", "n_ratios", (F.col("median") / F.col("mean")).alias("factor"))
     )
-
-
-def seasonally_adjust(long: DataFrame, season_years: int = 3, threshold: float = 7, by: Keys = ENTITY) -> DataFrame:
-    """Split every month of every series into ``trend`` and ``seasonal``, and give its ``adjusted`` value.
-
-    The ``model`` is multiplicative for a positive series and additive for any other. The pattern
-    is drawn from ``season_years`` years on each side, so it may drift. A move beyond ``threshold``
-    typical monthly surprises is a level shift if it lasts and an outlier if it doesn't; the trend
-    follows the first and ignores the second, and both stay in the adjusted value. Frames go by the
-    calendar, so gaps are neither filled nor closed up.
-    """
-    series = [*by, "metric"]
-    whole, value, y = Window.partitionBy(*series), F.col("value").cast("double"), F.col("y")
-    in_time = whole.orderBy("month")
-    same_month = Window.partitionBy(*series, "month_no").orderBy("month")
-    same_month = same_month.rangeBetween(-12 * season_years, 12 * season_years)
-
-    in_logs = F.col("in_logs")
-    monthly = (
-        monthly_totals(long, ["value"], series)
-        .withColumns(
-            {
-                "month_no": F.pmod("month", F.lit(12)),
-                "in_logs": F.count_if(value > 0).over(whole) > _MOSTLY_POSITIVE * F.count_if(value != 0).over(whole),
-                "size": F.avg(F.abs(value)).over(whole),
-            }
-        )
-        .withColumn("y", F.when(in_logs, F.log(value)).otherwise(value))
-    )
-    rough = _with_medians(monthly, rough_trend=(y, in_time.rangeBetween(-6, 6)))
-    rough = rough.withColumn("swings", F.collect_list(y - F.col("rough_trend")).over(same_month))
-    rough_season = F.when(F.size("swings") >= 3, array_median(F.col("swings"))).otherwise(0)
-    flagged = _with_disturbances(rough.withColumn("level", y - rough_season).drop("swings"), series, threshold)
-
-    nearby = Window.partitionBy(*series, "segment").orderBy("month").rangeBetween(-6, 6)
-    sound = F.when(~F.col("is_outlier"), F.col("level"))
-    line = F.regr_intercept(sound, "month").over(nearby) + F.col("month") * F.regr_slope(sound, "month").over(nearby)
-    swing, season, trend = F.when(~F.col("is_outlier"), y - F.col("trend")), F.col("season"), F.col("trend")
-    return (
-        flagged.withColumn("trend", F.when(y.isNotNull(), F.coalesce(line, "local")).otherwise(F.col("local")))
-        .withColumn("season", F.when(F.count(swing).over(same_month) >= 2, F.avg(swing).over(same_month)))
-        .withColumn("season", F.zeroifnull(season - F.avg(season).over(whole)))
-        .select(
-            *series,
-            month_start("month").alias("period"),
-            "value",
-            F.when(in_logs, "multiplicative").otherwise("additive").alias("model"),
-            F.when(in_logs, F.exp(season)).otherwise(season).alias("seasonal"),
-            F.when(in_logs, value * F.exp(-season)).otherwise(value - season).alias("adjusted"),
-            F.when(in_logs, F.exp(trend)).otherwise(trend).alias("trend"),
-            "is_outlier",
-            "is_level_shift",
-        )
-    )
-
-
-def _with_medians(rows: DataFrame, **medians: tuple[Column, WindowSpec]) -> DataFrame:
-    listed = rows.withColumns({name: F.collect_list(values).over(frame) for name, (values, frame) in medians.items()})
-    return listed.withColumns({name: array_median(F.col(name)) for name in medians})
-
-
-def _with_disturbances(rows: DataFrame, series: Keys, threshold: float) -> DataFrame:
-    """Flag shifts and outliers in a roughly adjusted ``level``, and number the ``segment`` between shifts."""
-    whole = Window.partitionBy(*series)
-    in_time = whole.orderBy("month")
-    level, drift, surprise, limit = F.col("level"), F.col("drift"), F.col("surprise"), F.col("limit")
-    steps = rows.withColumns(
-        {
-            "step": level - F.last(level, True).over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
-            "elapsed": F.col("month")
-            - F.max(F.when(level.isNotNull(), F.col("month"))).over(in_time.rowsBetween(Window.unboundedPreceding, -1)),
-            "n_around": F.count(level).over(in_time.rowsBetween(-3, 2)),
-        }
-    )
-    measured = _with_medians(
-        steps,
-        drift=(F.col("step") / F.col("elapsed"), in_time.rangeBetween(-6, 6)),
-        before=(level, in_time.rowsBetween(-3, -1)),
-        after=(level, in_time.rowsBetween(0, 2)),
-    ).withColumn("surprise", F.col("step") - drift * F.col("elapsed"))
-    floor = _LEAST_NOISE * F.when(F.col("in_logs"), 1.0).otherwise(F.col("size"))
-    lasting = F.signum(surprise) * (F.col("after") - F.col("before") - drift * (F.col("elapsed") + 2))
-    shift = (F.abs(surprise) > limit) & (lasting > F.greatest(limit, F.abs(surprise)) / 2) & (F.col("n_around") == 6)
-    segments = (
-        measured.withColumn("limit", threshold * F.greatest(F.median(F.abs(surprise)).over(whole), floor))
-        .withColumn("is_level_shift", shift.eqNullSafe(True))
-        .withColumn("segment", F.count_if("is_level_shift").over(in_time))
-    )
-    neighbours = Window.partitionBy(*series, "segment").orderBy("month").rowsBetween(-2, 2)
-    stray = F.abs(level - F.col("local")) > limit + 2 * F.abs(F.zeroifnull(drift))
-    return _with_medians(segments, local=(level, neighbours)).withColumn("is_outlier", level.isNull() | stray)

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosscurrent.functions.arithmetic import correlation, quotient, varies
+from crosscurrent.functions.arithmetic import correlation, quotient
 from crosscurrent.functions.months import month_number, month_start
 from crosscurrent.operators.reshape import gather, monthly_totals
 from crosscurrent.schema import ENTITY, RIVALS, Keys, Rivals

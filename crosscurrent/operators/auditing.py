@@ -1,13 +1,16 @@
 """Account for fetched records: how many were kept, rejected or repeated, and which ones to inspect."""
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.bitsets import bit, block, total_bits
 from crosscurrent.functions.cells import parse_period, parse_value
 from crosscurrent.operators.cleaning import parse
+from crosscurrent.operators.hot_keys import join_summary
 from crosscurrent.schema import ENTITY, Keys
-from crosscurrent.sources.scratch import checkpoint
+from crosscurrent.sources.scratch import checkpoint, stage
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -95,8 +98,8 @@ def frequent_rejected_values(records: DataFrame, min_percent: float = 1) -> Data
 def stratified_sample(records: DataFrame, size: int = 100, seed: int = 0, by: Keys = ENTITY) -> DataFrame:
     """A repeatable uniform sample of ``size`` distinct records per metric and validity.
 
-    The records with the smallest hashes are drawn. They are counted and told apart as bits, and
-    each task passes on only its own best ``size`` per stratum, so no stratum is ever shuffled whole.
+    The records with the smallest hashes are drawn. Records are counted and told apart as bits, and
+    only a shortlist of low hashes is ranked, so no stratum is ever shuffled or sorted whole.
     """
     stratum, identity = ["metric", "is_valid"], [*by, "metric", "source", "pos"]
     blocks = checkpoint(
@@ -105,12 +108,21 @@ def stratified_sample(records: DataFrame, size: int = 100, seed: int = 0, by: Ke
         .agg(F.bit_or(bit("pos")).alias("seen"))
     )
     sizes = blocks.groupBy(*stratum).agg(total_bits("seen").alias("stratum_size"))
-    distinct = (
-        blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    lots = (
+        join_summary(blocks, sizes, stratum)
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .filter(F.bit_get("seen", "offset") == 1)
-        .select(*by, *stratum, "source", (F.col("block") * 64 + F.col("offset")).alias("pos"))
+        .withColumn("pos", F.col("block") * 64 + F.col("offset"))
+        .select(*identity, "is_valid", "stratum_size")
+        .withColumn("lot", F.xxhash64(F.lit(seed), *identity) / 2.0**64 + 0.5)
     )
-    lottery = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), *identity), *identity)
-    drawn = distinct.withColumn("draw", F.row_number().over(lottery)).filter(F.col("draw") <= size)
-    chosen = records.join(drawn.join(sizes, stratum), identity)
+    place = F.row_number().over(Window.partitionBy(*stratum).orderBy("lot", *identity))
+    (wanted,) = sizes.agg(F.zeroifnull(F.sum(F.least("stratum_size", F.lit(size))))).first()
+    # A shortlist of twice the size almost always suffices; if it doesn't, it is doubled until it does.
+    for doublings in itertools.count(1):
+        shortlist = lots.filter(F.col("lot") * F.col("stratum_size") <= size * 2**doublings)
+        drawn = stage(shortlist.withColumn("place", place).filter(F.col("place") <= size))
+        if drawn.count() == wanted:
+            break
+    chosen = records.join(drawn, identity)
     return chosen.select(*identity, "fetched_at", "period_raw", "value_raw", "is_valid", "stratum_size").distinct()

@@ -3,7 +3,7 @@
 ``metric_units`` is a short, fixed list of what each metric measures and in which unit.
 """
 
-from itertools import permutations
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,13 +14,21 @@ from crosscurrent.schema import ENTITY, Keys
 
 _PAIR = "struct<challenger:string,incumbent:string,n_common:bigint,n_ahead:bigint,first_ahead:date,ahead_now:boolean>"
 
+# Decimal sums of amounts above this could overflow, so such amounts are summed as doubles.
+_EXACT_BELOW = 1e27
+
 
 def _in_base_units(long: DataFrame, metric_units: DataFrame) -> DataFrame:
-    return long.join(metric_units, "metric").withColumn("amount", F.col("value") * F.col("unit_factor"))
+    """Add each figure's amount in two parts, ``exact`` and ``huge``, one of which is zero."""
+    rough = F.col("value").cast("double") * F.col("unit_factor")
+    fits = F.abs(rough) < _EXACT_BELOW
+    exact = F.when(fits, F.col("value") * F.col("unit_factor")).otherwise(0)
+    return long.join(metric_units, "metric").withColumns({"exact": exact, "huge": F.when(fits, 0.0).otherwise(rough)})
 
 
 def _amount_where(column: str, label: str) -> Column:
-    return F.sum(F.when(F.col(column) == label, F.col("amount")))
+    """Aggregate: both parts of the amount of the rows with a label."""
+    return F.struct(*[F.sum(F.when(F.col(column) == label, F.col(part))).alias(part) for part in ("exact", "huge")])
 
 
 def channel_mix(long: DataFrame, metric_units: DataFrame, by: Keys = ENTITY) -> DataFrame:
@@ -28,21 +36,26 @@ def channel_mix(long: DataFrame, metric_units: DataFrame, by: Keys = ENTITY) ->
     totals = (
         _in_base_units(long, metric_units)
         .groupBy(*by, calendar_year(), "channel")
-        .agg(
-            _amount_where("measure_kind", "volume").alias("transactions"),
-            _amount_where("measure_kind", "value").alias("baht"),
-        )
+        .agg(*[_amount_where("measure_kind", kind).alias(kind) for kind in ("volume", "value")])
     )
-    transactions, baht, year = F.col("transactions"), F.col("baht"), Window.partitionBy(*by, "yr")
+    year = Window.partitionBy(*by, "yr")
+
+    def own(kind: str) -> Column:
+        return F.col(f"{kind}.exact") + F.col(f"{kind}.huge")
+
+    def share(kind: str) -> Column:
+        whole = F.sum(f"{kind}.exact").over(year) + F.sum(f"{kind}.huge").over(year)
+        return (100 * quotient(own(kind), whole)).alias(f"{kind}_share_pct")
+
     return totals.select(
         *by,
         "yr",
         "channel",
-        transactions.cast("double"),
-        baht.cast("double"),
-        quotient(baht, transactions).alias("avg_baht"),
-        (100 * quotient(transactions, F.sum(transactions).over(year))).alias("volume_share_pct"),
-        (100 * quotient(baht, F.sum(baht).over(year))).alias("value_share_pct"),
+        own("volume").alias("transactions"),
+        own("value").alias("baht"),
+        quotient(own("value"), own("volume")).alias("avg_baht"),
+        share("volume"),
+        share("value"),
     )
 
 
@@ -54,21 +67,23 @@ def pair_crossovers(long: DataFrame, metric_units: DataFrame, by: Keys = ENTITY)
     """
     value_units = metric_units.filter(F.col("measure_kind") == "value")
     channels = sorted({row.channel for row in value_units.select("channel").collect()})
-    columns = {channel: f"amount_{number}" for number, channel in enumerate(channels)}
-
-    def compare(challenger: str, incumbent: str) -> Column:
-        ahead = F.col(columns[challenger]) > F.col(columns[incumbent])
-        return F.struct(
-            F.lit(challenger),
-            F.lit(incumbent),
-            F.count(ahead),
-            F.count_if(ahead),
-            F.min(F.when(ahead, F.col("period"))),
-            F.max_by(ahead, F.when(ahead.isNotNull(), F.col("period"))),
+    pairs = {f"pair_{number}": pair for number, pair in enumerate(combinations(channels, 2))}
+    amounts = {channel: _amount_where("channel", channel) for channel in channels}
+
+    def lead(one: Column, other: Column) -> Column:
+        return F.signum((one["exact"] - other["exact"]) + (one["huge"] - other["huge"])).cast("int")
+
+    def compare(pair: str, side: int) -> Column:
+        outcomes = (
+            f"count({pair})",
+            f"count_if({pair} = {side})",
+            f"min(if({pair} = {side}, period, null))",
+            f"max_by({pair}, if({pair} is null, null, period)) = {side}",
         )
+        return F.struct(*map(F.lit, pairs[pair][::side]), *map(F.expr, outcomes))
 
-    amounts = [_amount_where("channel", channel).alias(column) for channel, column in columns.items()]
-    periods = _in_base_units(long, value_units).groupBy(*by, "period").agg(F.struct(*amounts).alias("amounts"))
-    pairs = F.array(*[compare(*pair) for pair in permutations(channels, 2)]).cast(f"array<{_PAIR}>")
-    entities = periods.select(*by, "period", "amounts.*").groupBy(*by).agg(pairs.alias("pairs"))
-    return entities.select(*by, F.inline("pairs")).filter(F.col("n_common") > 0)
+    leads = F.struct(*[lead(amounts[one], amounts[other]).alias(pair) for pair, (one, other) in pairs.items()])
+    periods = _in_base_units(long, value_units).groupBy(*by, "period").agg(leads.alias("leads"))
+    both_ways = F.array(*[compare(pair, side) for pair in pairs for side in (1, -1)]).cast(f"array<{_PAIR}>")
+    entities = periods.select(*by, "period", "leads.*").groupBy(*by).agg(both_ways.alias("pairs"))
+    return entities.select(*by, F.inline_outer("pairs")).filter(F.col("n_common") > 0)

@@ -61,6 +61,15 @@ def keep_latest(valid: DataFrame, by: Keys = ENTITY) -> DataFrame:
     return kept.select(*keys, "kept.value", "kept.fetched_at")
 
 
+def keep_first_counting_rejects(records: DataFrame, by: Keys = ENTITY) -> DataFrame:
+    """The figures of ``keep_first`` and, from the same pass, each series' ``n_dropped`` under a null period."""
+    keys = figure_keys(by)
+    parsed = parse(records).withColumn("period", F.when(F.isnull("reject_reason"), F.col("period")))
+    return parsed.groupBy(*keys).agg(
+        F.min(in_file_order())["value"].alias("value"), F.count_if(F.isnull("period")).alias("n_dropped")
+    )
+
+
 def keep_first_counting_duplicates(valid: DataFrame, by: Keys = ENTITY) -> DataFrame:
     """As ``keep_first``, with the number of other records; one that was delivered twice counts once."""
     keys = figure_keys(by)

@@ -15,11 +15,10 @@ from pyspark.sql.types import StructType
 from crosscurrent.functions.file_names import name_parts
 from crosscurrent.functions.json_text import Number, decode_envelope, member_source
 from crosscurrent.functions.payloads import at
+from crosscurrent.sources.archive import TYPED_PARAMS
 
 Reader = Callable[[dict, str], Iterable[dict]]
 
-_PARAMS = ("series_code", "start_period", "end_period", "keyword")
-
 
 def read_envelopes(
     files: DataFrame, reader: Reader, columns: str, unreadable: dict | None = None, number: Callable = Number
@@ -57,9 +56,9 @@ def typed_envelopes(files: DataFrame) -> DataFrame:
     """
 
     def fields(envelope: dict, text: str) -> Iterator[dict]:
-        yield {"body": member_source(text, "data"), **{name: at(envelope, "params", name) for name in _PARAMS}}
+        yield {"body": member_source(text, "data"), **{name: at(envelope, "params", name) for name in TYPED_PARAMS}}
 
-    decoded = read_envelopes(files, fields, ", ".join(f"{name} string" for name in (*_PARAMS, "body")), unreadable={})
+    columns = ", ".join(f"{name} string" for name in (*TYPED_PARAMS, "body"))
+    named = read_envelopes(files, fields, columns, unreadable={}).withColumns(name_parts())
     reason = F.when(F.col("fetched_at").isNull(), "misnamed").when(F.col("body").isNull(), "unreadable")
-    named = decoded.withColumns(name_parts())
-    return named.select("file_name", "dataset", "fetched_at", *_PARAMS, "body", reason.alias("reason"))
+    return named.select("file_name", "dataset", "fetched_at", *TYPED_PARAMS, "body", reason.alias("reason"))

@@ -116,14 +116,18 @@ def flatten(keyed_files: DataFrame, by: Keys = ENTITY) -> DataFrame:
     )
 
 
-def series_records(scanned: DataFrame, owned: DataFrame, summary: DataFrame, by: Keys = ENTITY) -> DataFrame:
-    """The unparsed records of the series in ``summary``, each read with its series' keys.
+def with_series_keys(owned: DataFrame, summary: DataFrame, by: Keys = ENTITY) -> DataFrame:
+    """The owned files of the series in ``summary``, each with its series' keys.
 
-    Only file names take part in the join on the series, which may be hot. The cells follow in a
+    Only file names take part in this join on the series, which may be hot. The cells follow in a
     join on the file name, which never is.
     """
     series = [*by, "metric"]
-    keyed = join_summary(owned.select(*series, "file_name"), summary.select(*series, "period_key", "value_key"), series)
+    return join_summary(owned.select(*series, "file_name"), summary.select(*series, "period_key", "value_key"), series)
+
+
+def series_records(scanned: DataFrame, keyed: DataFrame, by: Keys = ENTITY) -> DataFrame:
+    """The unparsed records of the files from ``with_series_keys``."""
     return flatten(scanned.select("file_name", "n_records", "cells").join(keyed, "file_name"), by)
 
 

@@ -7,10 +7,14 @@ doubling instead keeps one row per entity and pass, and needs only log2(depth) p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crosscurrent.operators.hot_keys import join_summary
 from crosscurrent.operators.reshape import annual_totals, sums
 from crosscurrent.schema import RIVALS, Keys
 from crosscurrent.sources.scratch import stage
 
+# Totals are staged after this many passes, which keeps plans and recomputation short.
+_PASSES_PER_PLAN = 4
+
 
 def consolidate(wide: DataFrame, entities: DataFrame, metrics: Keys = tuple(RIVALS.metrics)) -> DataFrame:
     """Yearly sums over each listed entity and everything below it, each member counted once.
@@ -26,10 +30,10 @@ def consolidate(wide: DataFrame, entities: DataFrame, metrics: Keys = tuple(RIVA
 
     yearly = stage(yearly)
     loops = _name_loops(endless)
-    drains = endless.join(loops.withColumnRenamed("entity_id", "ancestor"), "ancestor").select("entity_id", "loop")
+    drains = join_summary(endless, loops.withColumnRenamed("entity_id", "ancestor"), ["ancestor"])
     loop_totals = yearly.join(drains, "entity_id").groupBy("loop", "yr").agg(*sums(measures))
     off_loops = _push_up(yearly, strides, measures).join(loops, "entity_id", "left_anti")
-    return off_loops.unionByName(loops.join(loop_totals, "loop").drop("loop"))
+    return off_loops.unionByName(join_summary(loops, loop_totals, ["loop"]).drop("loop"))
 
 
 def _double(hop: DataFrame) -> DataFrame:
@@ -63,7 +67,7 @@ def _climb(entities: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
 
 def _name_loops(endless: DataFrame) -> DataFrame:
     """The entities on loops, each with the lowest id on its ``loop``."""
-    members = endless.join(endless.select(F.col("ancestor").alias("entity_id")), "entity_id", "left_semi")
+    members = stage(endless.join(endless.select(F.col("ancestor").alias("entity_id")).distinct(), "entity_id"))
     # An entity sees itself as the lowest only once its stride has gone all the way around.
     all_named = F.count_distinct("lowest") == F.count_if(F.col("lowest") == F.col("entity_id"))
     while not members.agg(all_named).first()[0]:
@@ -73,7 +77,9 @@ def _name_loops(endless: DataFrame) -> DataFrame:
 
 def _push_up(totals: DataFrame, strides: list[DataFrame], measures: Keys) -> DataFrame:
     """Add every total to the ancestor one stride up, which doubles the depth that the totals cover."""
-    for stride in strides:
+    for done, stride in enumerate(strides):
+        if done and done % _PASSES_PER_PLAN == 0:
+            totals = stage(totals)
         receivers = F.explode(F.array("entity_id", "ancestor"))
         sent = totals.join(stride, "entity_id", "left").withColumn("entity_id", receivers).dropna(subset="entity_id")
         totals = sent.groupBy("entity_id", "yr").agg(*sums(measures))

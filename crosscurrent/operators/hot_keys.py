@@ -12,10 +12,12 @@ from crosscurrent.sources.scratch import checkpoint
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate of their own group, letting Spark split the hot groups.
 
-    Adaptive execution splits a skewed join only if both sides come straight from an exchange. An
-    aggregate is already partitioned by its keys and would get none, so it is rebalanced first.
+    Adaptive execution splits a skewed join only if both sides come straight from an exchange. Under
+    plain equality an aggregate keeps its partitioning and gets none; null-safe equality gives it one.
     """
-    return rows.join(summary.hint("rebalance"), list(keys), how)
+    renamed = {key: f"_summary_{key}" for key in keys}
+    same_group = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
 def number_rows(rows: DataFrame, by: Keys, order: Keys) -> DataFrame:

@@ -1,7 +1,5 @@
 """Decide what to ask the API for, and how each request ended."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,14 +105,3 @@ def settle(requests: DataFrame, replies: DataFrame) -> DataFrame:
 def is_error(status: Column) -> Column:
     """Whether an HTTP status reports an error; null after a timeout."""
     return status.between(api.ERROR_STATUSES[0], api.ERROR_STATUSES[-1])
-
-
-def envelope(run_day: date) -> Column:
-    """The archive text of a settled request, null if it failed. The body goes in as it was received."""
-    return F.concat(
-        F.lit(f'{{\n  "fetched_at": "{run_day.isoformat()}",\n  "params": '),
-        F.to_json("params", {"ignoreNullFields": "false"}),
-        F.lit(',\n  "data": '),
-        "body",
-        F.lit("\n}\n"),
-    )

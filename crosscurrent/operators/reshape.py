@@ -43,7 +43,8 @@ def to_wide(long: DataFrame, metrics: Sequence[str], by: Keys = ENTITY) -> DataF
 
 def to_long(wide: DataFrame, metrics: Sequence[str], by: Keys = ENTITY) -> DataFrame:
     """One row per non-null cell of the given metric columns."""
-    return wide.unpivot([*by, "period"], list(metrics), "metric", "value").dropna(subset="value")
+    cells = [F.struct(F.lit(metric).alias("metric"), F.col(metric).alias("value")) for metric in metrics]
+    return wide.select(*by, "period", F.inline(F.array(*cells))).dropna(subset="value")
 
 
 def monthly_totals(table: DataFrame, columns: Sequence[str], by: Keys = ENTITY) -> DataFrame:
@@ -70,10 +71,8 @@ def combine(sources: Mapping[str, DataFrame], by: Keys = ENTITY) -> DataFrame:
     keys = figure_keys(by)
     flags = {name: 1 << number for number, name in enumerate(sources)}
     tagged = [long.select(*keys, "value", F.lit(flags[name]).alias("found")) for name, long in sources.items()]
-    # Both sides of the join below share one shuffle only if they filter and read alike. Hence the
-    # null filter that the join would add to one side is applied to both, and "found" is counted.
-    figures = reduce(DataFrame.unionByName, tagged).filter(all_present(keys))
-    values = figures.groupBy(*keys, "value").agg(F.bit_or("found").alias("found"))
+    values = reduce(DataFrame.unionByName, tagged).groupBy(*keys, "value").agg(F.bit_or("found").alias("found"))
+    # Counting "found" makes both sides of the join read the same columns, so they share the shuffle above.
     conflicts = values.groupBy(*keys).agg(F.count("found").alias("n_values")).filter(F.col("n_values") > 1)
     return join_summary(values, conflicts, keys, "left").select(
         *keys,

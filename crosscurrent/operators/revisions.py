@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.arithmetic import percent_change
-from crosscurrent.functions.months import calendar_year, quarter_end
+from crosscurrent.functions.months import calendar_year, month_number, quarter_end
 from crosscurrent.operators.cleaning import (
     figure_keys,
     in_file_order,
@@ -94,3 +94,20 @@ def ignored_revisions(records: DataFrame, by: Keys = ENTITY) -> DataFrame:
     )
     change = percent_change(F.col("latest_total"), F.col("kept_total"))
     return years.filter(F.col("n_revised") > 0).withColumn("change_pct", change)
+
+
+def revisions_by_age(records: DataFrame, by: Keys = ENTITY) -> DataFrame:
+    """Per metric and age of the figure in whole years: how often a refetch found it revised, up or down."""
+    previous = F.lag("value").over(Window.partitionBy(*figure_keys(by)).orderBy("fetched_at"))
+    refetches = (
+        keep_first(valid_records(records), [*by, "fetched_at"])
+        .withColumn("change", F.col("value") - previous)
+        .dropna(subset="change")
+    )
+    age = F.floor((month_number("fetched_at") - month_number("period")) / 12)
+    return refetches.groupBy("metric", age.alias("age_years")).agg(
+        F.count("*").alias("n_refetches"),
+        F.count_if(F.col("change") > 0).alias("n_raised"),
+        F.count_if(F.col("change") < 0).alias("n_lowered"),
+        (100 * F.count_if(F.col("change") != 0) / F.count("*")).alias("revised_pct"),
+    )

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from crosscurrent.functions.bitsets import bit, block, total_bits
 from crosscurrent.functions.months import month_number, month_start
 from crosscurrent.operators.crossovers import first_period_ahead, with_crossover_mark
-from crosscurrent.operators.growth import full_year_growth, with_volume_index
+from crosscurrent.operators.growth import annual_growth, full_year_growth, with_volume_index
 from crosscurrent.operators.hot_keys import exact_quantiles, number_rows
 from crosscurrent.operators.reshape import annual_totals, sums
-from crosscurrent.operators.tickets import ticket
+from crosscurrent.operators.tickets import average_ticket, ticket
 from crosscurrent.schema import RIVALS, Rivals
+from crosscurrent.sources.scratch import checkpoint
 
 
 def _described(rows: DataFrame, entities: DataFrame, *attributes: str) -> DataFrame:
@@ -31,6 +32,12 @@ def national_series(wide: DataFrame, rivals: Rivals = RIVALS) -> DataFrame:
     return with_crossover_mark(with_volume_index(months, rivals, by=()), rivals, by=())
 
 
+def national_years(wide: DataFrame, rivals: Rivals = RIVALS) -> DataFrame:
+    """Yearly volumes, growth and tickets of all entities together, as if the country reported as one."""
+    months = checkpoint(wide.groupBy(F.trunc("period", "month").alias("period")).agg(*sums(rivals.metrics)))
+    return annual_growth(months, rivals, by=()).join(average_ticket(months, rivals, by=()), "yr")
+
+
 def province_rollup(wide: DataFrame, entities: DataFrame, rivals: Rivals = RIVALS) -> DataFrame:
     """Yearly volumes and tickets by province and kind. ``grain`` tells subtotals from null groups."""
     finest = (

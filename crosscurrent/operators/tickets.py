@@ -46,6 +46,72 @@ def complete_year_tickets(
     return _complete_years(wide, channels, by).select(*by, "yr", *tickets)
 
 
+def _per_channel(channels: Sequence[str]) -> Column:
+    """Generator: one row of ``channel``, ``volume`` and ``value`` for each channel of a wide row."""
+    return F.inline(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(channel).alias("channel"),
+                    F.col(f"{channel}_volume").alias("volume"),
+                    F.col(f"{channel}_value").alias("value"),
+                )
+                for channel in channels
+            ]
+        )
+    )
+
+
+def unmatched_ticket_bias(
+    wide: DataFrame, channels: Sequence[str] = RIVALS, scale: int = TICKET_SCALE, by: Keys = ENTITY
+) -> DataFrame:
+    """The yearly tickets distorted by periods that have a value but no volume, or the reverse.
+
+    ``matched_ticket`` uses only the periods that have both, and ``bias_pct`` is how far ``ticket`` lies from it.
+    """
+    volume, value = F.col("volume"), F.col("value")
+    years = (
+        wide.select(*by, calendar_year(), _per_channel(channels))
+        .groupBy(*by, "channel", "yr")
+        .agg(
+            F.count_if(volume.isNull() != value.isNull()).alias("n_unmatched"),
+            (scale * quotient(F.sum(value), F.sum(volume))).alias("ticket"),
+            F.sum(F.when(volume.isNotNull(), value)).alias("matched_value"),
+            F.sum(F.when(value.isNotNull(), volume)).alias("matched_volume"),
+        )
+    )
+    return (
+        years.filter(F.col("n_unmatched") > 0)
+        .select(*by, "channel", "yr", "n_unmatched", "ticket", ticket("matched", scale).alias("matched_ticket"))
+        .withColumn("bias_pct", 100 * (F.try_divide("ticket", "matched_ticket") - 1))
+    )
+
+
+def value_change_split(wide: DataFrame, channels: Sequence[str] = RIVALS, by: Keys = ENTITY) -> DataFrame:
+    """Split the change in value between consecutive complete years into more payments and larger payments.
+
+    Each effect is weighted by the two years' mean of the other factor, so they add up without a remainder.
+    """
+    years = Window.partitionBy(*by, "channel").orderBy("yr")
+    volume, value, before = F.col("volume"), F.col("value"), F.col("before")
+    pairs = (
+        _complete_years(wide, channels, by)
+        .select(*by, "yr", _per_channel(channels))
+        .filter((volume > 0) & value.isNotNull())
+        .withColumn("size", quotient(value, volume))
+        .withColumn("before", F.lag(F.struct("yr", volume, value, "size")).over(years))
+        .filter(before["yr"] == F.col("yr") - 1)
+    )
+    return pairs.select(
+        *by,
+        "channel",
+        "yr",
+        (value - before["value"]).alias("value_change"),
+        ((volume - before["volume"]) * (F.col("size") + before["size"]) / 2).alias("volume_effect"),
+        ((volume + before["volume"]) * (F.col("size") - before["size"]) / 2).alias("ticket_effect"),
+    )
+
+
 def divergence(wide: DataFrame, rivals: Rivals = RIVALS, by: Keys = ENTITY) -> DataFrame:
     """Whether the incumbent's ticket rose and the challenger's fell in every complete year."""
     years = Window.partitionBy(*by).orderBy("yr")

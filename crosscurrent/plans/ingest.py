@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.file_names import day_suffix, file_name_for
 from crosscurrent.operators.envelopes import read_envelopes
-from crosscurrent.operators.requests import envelope, settle
+from crosscurrent.operators.requests import settle
 from crosscurrent.sources.api import ReplySource
-from crosscurrent.sources.archive import Archive, can_store
+from crosscurrent.sources.archive import Archive, can_store, envelope_text, shared_names
 from crosscurrent.sources.scratch import checkpoint, new_folder
 from crosscurrent.sources.tables import Table, publish
 
@@ -29,10 +29,10 @@ def ingest(
     outcomes = fetch_into_archive(requests, source, archive, run_day, wave_size=wave_size)
     publish_failures(outcomes, output)
     written = written_files(outcomes, "attempts")
-    existing = before.select("file_name", F.lit("replaced").alias("action"))
-    kept = before.join(written, "file_name", "left_anti").withColumn("action", F.lit("kept"))
+    replaced = shared_names(before, written).withColumn("action", F.lit("replaced"))
+    kept = before.join(replaced, "file_name", "left_anti").withColumn("action", F.lit("kept"))
     return (
-        written.join(existing, "file_name", "left")
+        written.join(replaced, "file_name", "left")
         .fillna({"action": "added"})
         .unionByName(kept, allowMissingColumns=True)
         .select("file_name", "action", "attempts", "content")
@@ -79,14 +79,15 @@ def fetch_into_archive(
     log = log or Table(spark, new_folder(spark, "requests"))
     if log.exists():
         requests = requests.join(log.read(), "dataset", "left_anti")
+    outcome = F.col("outcome")
+    unstorable = (outcome == "ok") & ~can_store(F.col("file_name"))
+    envelope = envelope_text(F.lit(run_day.isoformat()), F.col("params"), F.col("body"))
     for wave in _waves(requests, wave_size):
-        outcome = F.col("outcome")
-        unstorable = (outcome == "ok") & ~can_store(F.col("file_name"))
         settled = (
             settle(wave, source(wave))
             .withColumn("file_name", file_name_for(run_day))
             .withColumn("outcome", F.when(unstorable, "name_too_long").otherwise(outcome))
-            .withColumn("content", F.when(outcome == "ok", envelope(run_day)))
+            .withColumn("content", F.when(outcome == "ok", envelope))
         )
         log.append(archive.writing(settled.drop("body")), load=f"wave-{log.version()}")
     return log.read()

@@ -70,6 +70,16 @@ def ticket_divergence(spark: SparkSession, folder: str) -> DataFrame:
     return tickets.divergence(_payments(spark, folder))
 
 
+def unmatched_ticket_bias(spark: SparkSession, folder: str) -> DataFrame:
+    """How far months with only a value or only a volume distort the published average tickets."""
+    return tickets.unmatched_ticket_bias(_payments(spark, folder))
+
+
+def value_change_split(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each year's change in value comes from the number of payments and how much from their size."""
+    return tickets.value_change_split(_payments(spark, folder))
+
+
 def growth_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the two volumes merely trend apart or also move against each other year by year."""
     return growth.volume_correlation(_payments(spark, folder))

@@ -1,5 +1,6 @@
 WITH years AS (
-    SELECT entity_id, year(period) AS yr, count(*) AS n_rows, (sum(COLUMNS('.*_(volume|value)')) * 1000000)::HUGEINT AS "\0"
+    SELECT entity_id, year(period) AS yr, count(*) AS n_rows,
+           (sum(COLUMNS('.*_(volume|value)')) * 1000000)::HUGEINT AS "\0"
     FROM payments
     GROUP BY ALL
 )

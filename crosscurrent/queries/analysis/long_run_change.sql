@@ -12,7 +12,8 @@ WITH full_years AS (
     HAVING count(*) >= 2
 )
 SELECT * EXCLUDE (peak_yr),
-       CASE WHEN first_total > 0 THEN 100 * ((last_total - first_total)::DOUBLE / first_total::DOUBLE) END AS change_pct,
+       CASE WHEN first_total > 0
+            THEN 100 * ((last_total - first_total)::DOUBLE / first_total::DOUBLE) END AS change_pct,
        CASE WHEN first_total > 0 AND last_total >= 0
             THEN 100 * (pow(last_total::DOUBLE / first_total::DOUBLE, 1 / (last_yr - first_yr)) - 1) END AS annual_pct,
        peak_yr

@@ -21,6 +21,11 @@ def national_transition(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.national_series(load(spark, folder, "payments"))
 
 
+def national_annual_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The country's headline table: yearly volumes, growth and average tickets of both channels."""
+    return rollups.national_years(load(spark, folder, "payments"))
+
+
 def province_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly volumes and tickets by province and kind, with subtotals and a national total."""
     return rollups.province_rollup(*_payments_and_entities(spark, folder))

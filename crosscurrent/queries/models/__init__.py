@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosscurrent.models import forecast, likelihood, seasonality, trends
+from crosscurrent.models.adjustment import seasonally_adjust
 from crosscurrent.models.adoption import adoption_curves
 from crosscurrent.models.clusters import cluster_profiles
 from crosscurrent.models.panel import substitution_fit
@@ -77,5 +78,5 @@ def seasonal_factors(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every series seasonally adjusted, with its trend, outliers and level shifts."""
-    adjusted = seasonality.seasonally_adjust(load(spark, folder, "observations_long"))
+    adjusted = seasonally_adjust(load(spark, folder, "observations_long"))
     return publish(adjusted, f"{new_folder(spark, 'seasonal')}/seasonally_adjusted")

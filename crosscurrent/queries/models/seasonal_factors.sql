@@ -1,5 +1,6 @@
 WITH months AS (
-    SELECT entity_id, metric, year(period) * 12 + month(period) AS m, month(period)::INT AS month_no, sum(value) AS total
+    SELECT entity_id, metric, year(period) * 12 + month(period) AS m, month(period)::INT AS month_no,
+           sum(value) AS total
     FROM observations_long
     GROUP BY ALL
 ), trends AS (

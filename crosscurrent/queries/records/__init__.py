@@ -25,6 +25,11 @@ def dedupe_keep_first(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.keep_first_counting_duplicates(cleaning.valid_records(_records(spark, folder)))
 
 
+def dedupe_keep_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """One figure per series and period, as it was last fetched."""
+    return cleaning.keep_latest(cleaning.valid_records(_records(spark, folder)))
+
+
 def load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What became of every record, per series."""
     return auditing.load_audit(_records(spark, folder))
@@ -45,6 +50,11 @@ def ignored_revision_impact(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.ignored_revisions(_records(spark, folder))
 
 
+def revisions_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How long figures keep being revised, which says how far back a routine fetch has to reach."""
+    return revisions.revisions_by_age(_records(spark, folder))
+
+
 def approx_refetch_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Rows fetched against distinct figures gained per month, which sizes wasted refetches."""
     return auditing.refetch_overlap(_records(spark, folder))

@@ -12,10 +12,15 @@ from pyspark.sql import functions as F
 from crosscurrent.functions.json_text import unescape
 from crosscurrent.schema import SCHEMAS
 from crosscurrent.sources import files
+from crosscurrent.sources.scratch import stage
+
+# The request parameters that a compacted archive keeps as columns.
+TYPED_PARAMS = ("series_code", "start_period", "end_period", "keyword")
 
 # Patterns that would leave the folder, break a path or hide a file from Spark, with their escapes.
 _NAME_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\\": "%5C", r"\x00": "%00", r"\A\.": "%2E", r"\A_": "%5F"}
 _MAX_NAME_BYTES = 255
+_BYTES_PER_TASK = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -35,7 +40,9 @@ class Archive:
         if self.packed is not None and not files.exists(self.spark, self.folder):
             return self.packed
         loose = read_folder(self.spark, self.folder)
-        return loose if self.packed is None else overlay(self.packed, loose)
+        if self.packed is None:
+            return loose
+        return self.packed.join(shared_names(self.packed, loose), "file_name", "left_anti").unionByName(loose)
 
     def writing(self, envelopes: DataFrame) -> DataFrame:
         """Pass rows through tasks that write each non-null ``content`` to the file ``file_name``.
@@ -63,27 +70,58 @@ class Archive:
         return rows.withColumn("stored_name", _stored_name(F.col("file_name"))).mapInArrow(write, rows.schema)
 
 
-def overlay(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """The ``newer`` files and those ``older`` ones that they don't replace."""
-    return older.join(newer, "file_name", "left_anti").unionByName(newer)
+def shared_names(older: DataFrame, newer: DataFrame) -> DataFrame:
+    """The ``file_name`` of each file that both hold.
+
+    The names are staged, so that Spark sees when they are few and joins them without shuffling any content.
+    """
+    return stage(older.select("file_name").join(newer.select("file_name"), "file_name"))
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Read each visible file of a folder whole. A file that isn't UTF-8 has null ``content``."""
     if not files.exists(spark, folder):
         return spark.createDataFrame([], SCHEMAS["raw_files"])
-    stored = spark.read.format("binaryFile").load(folder)
-    texts = stored.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+    system, path = _open(files.qualified(spark, folder))
+    sizes = {entry.base_name: entry.size for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file}
+    # Spark counts every file as several MB, and would start a task for each few dozen of them.
+    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
+    stored = spark.read.format("binaryFile").load(folder).coalesce(tasks).select("path", "content")
+    # Spark skips empty files, but they are damage that the checks have to see.
+    if empty := [(name, b"") for name, size in sizes.items() if not size and not name.startswith((".", "_"))]:
+        stored = stored.unionByName(spark.createDataFrame(empty, stored.schema))
+    return _as_text(stored)
+
+
+def follow_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
+    """Read a folder's non-empty files as a stream, each once: a file that is later replaced isn't read again."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+    return _as_text(reader.format("binaryFile").option("maxFilesPerTrigger", files_per_batch).load(folder))
+
+
+def _as_text(stored: DataFrame) -> DataFrame:
+    name = F.substring_index("path", "/", -1)
+    return stored.select(
+        F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name).alias("file_name"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
-    # Spark's listing skips empty files, but they are damage that the checks have to see.
-    system, path = _open(files.qualified(spark, folder))
-    empty = [entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if entry.size == 0]
-    if visible := [(name, "") for name in empty if not name.startswith((".", "_"))]:
-        texts = texts.unionByName(spark.createDataFrame(visible, SCHEMAS["raw_files"]))
-    unescaped = F.try_url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B")))
-    return texts.withColumn("file_name", F.coalesce(unescaped, "file_name"))
+
+
+def envelope_text(fetched_at: Column, params: Column, body: Column) -> Column:
+    """The text of an envelope file, null without a body. The body goes in as it was received."""
+    return F.concat(
+        F.format_string('{\n  "fetched_at": "%s",\n  "params": ', fetched_at.cast("string")),
+        F.to_json(params, {"ignoreNullFields": "false"}),
+        F.lit(',\n  "data": '),
+        body,
+        F.lit("\n}\n"),
+    )
+
+
+def unpack(responses: DataFrame) -> DataFrame:
+    """Turn a compacted archive back into rows of ``file_name`` and ``content``, for the jobs that read files."""
+    content = envelope_text(F.col("fetched_at"), F.struct(*TYPED_PARAMS), F.col("body"))
+    return responses.select("file_name", content.alias("content"))
 
 
 def can_store(file_name: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from crosscurrent.schema import SCHEMAS, require_columns
 from crosscurrent.sources import files
-from crosscurrent.sources.archive import read_folder
+from crosscurrent.sources.archive import read_folder, unpack
 from crosscurrent.sources.tables import Table
 
 
@@ -23,7 +23,7 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read the input table ``name`` from wherever a user keeps it, and check its columns.
 
     ``path`` is a published table, Parquet, or CSV with a header for the lists that are kept by hand.
-    For ``raw_files``, a path that doesn't end in ``.parquet`` is a folder of envelope files.
+    ``raw_files`` may also be a compacted archive or, unless named ``.parquet``, a folder of envelope files.
     """
     path, schema = path.rstrip("/"), StructType.fromDDL(SCHEMAS[name])
     if not files.exists(spark, path):
@@ -36,6 +36,8 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
         table = read_folder(spark, path)
     else:
         table = spark.read.parquet(path)
+    if name == "raw_files" and "body" in table.columns:
+        table = unpack(table)
     require_columns(table, schema.names, path)
     return table.select(*[table[field.name].cast(field.dataType) for field in schema])
 

@@ -6,7 +6,7 @@ Readers see the old rows or the new ones, and a job may read the very table that
 """
 
 import json
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -82,7 +82,15 @@ class Table:
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the whole table."""
-        return self._commit(rows, self._write(rows))
+        return self.prepare(rows)()
+
+    def prepare(self, rows: DataFrame) -> Callable[[], "Table"]:
+        """Write a replacement for the whole table and return the step that switches over to it.
+
+        A job that prepares all its tables before it switches any doesn't leave them out of step if a write fails.
+        """
+        parts = self._write(rows)
+        return lambda: self._commit(rows, parts)
 
     def replace_partitions(self, rows: DataFrame) -> "Table":
         """Replace the partitions that ``rows`` fall in and keep the others."""

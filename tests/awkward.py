@@ -76,7 +76,8 @@ def figure(number: float | None) -> Decimal | None:
 def entities(chance):
     chain = {number: number - 1 for number in range(2, 20)}
     loops = {20: 20, 21: 20, 22: 23, 23: 24, 24: 22, 25: 24, 26: 25}
-    parents = {1: None, **chain, **loops, 27: 999, -7: 3, 2**62: 1, **{n: chance.randrange(1, n) for n in range(30, 44)}}
+    parents = {1: None, **chain, **loops, 27: 999, -7: 3, 2**62: 1}
+    parents |= {number: chance.randrange(1, number) for number in range(30, 44)}
     kinds, provinces = [None, "bank", "bank", "Bank", ""], [None, "North", "North", "ใต้", "North "]
     return [(number, None, chance.choice(kinds), chance.choice(provinces), up) for number, up in parents.items()]
 
@@ -104,7 +105,8 @@ def payments(chance):
                 yield month(t, day), [chance.choices([x, None, 0, -x, 10 * x], [400, 2, 1, 1, 1])[0] for x in noisy]
 
     def coarse():
-        return [(month(t), chance.choices([None, -1, 0, 0.1, 0.3, 8], [1, 9, 9, 20, 20, 5], k=4)) for t in range(48, 144)]
+        values, weights = [None, -1, 0, 0.1, 0.3, 8], [1, 9, 9, 20, 20, 5]
+        return [(month(t), chance.choices(values, weights, k=4)) for t in range(48, 144)]
 
     def exact(cells, span=range(60, 144)):
         return [(month(t), cells(t)) for t in span]
@@ -175,13 +177,24 @@ def envelope(data, indent=2, **params):
 
 def archive(chance):
     one, other = '{"period_start":"2020-01","value":"1"}', '{"period_start":"2020-02","value":2.50}'
+    # A and B stand for the two records above.
     shapes = [
-        *('{"a":{"rows":[{"PERIOD":"2020-01","Obs_Value":2}]}}', '{"rows":[B],"observations":[A]}', '{"z":[A],"a":[B]}'),
-        *('{"series":[{"observations":[]},{"observations":[B]}]}', '{"observations":[],"rows":[A]}', '{"rows":[1,A]}'),
-        *('{"series":[{"period_type":"M","observations":[A]}]}', '{"observations":[{"date":"2020-01","value":1}]}'),
-        *('{"observations":{"a/b":[[],[A,B]]}}', '{"observations":[null,A]}', "[A,7,[B],B]", "null", "5", "{}", "[]"),
-        *('[{"period_value":"2020-01"}]', '{"a.b":1,"a":{"b":2,"":[true,null,{}]}}', json.dumps(f"[{one}]")),
-        '[{"period":"2020-03","value":1234567890123456789012.1234565},{"period":"2020-04","value":12345678901234567e3}]',
+        '{"a":{"rows":[{"PERIOD":"2020-01","Obs_Value":2}]}}',
+        '{"rows":[B],"observations":[A]}',
+        '{"z":[A],"a":[B]}',
+        '{"series":[{"observations":[]},{"observations":[B]}]}',
+        '{"observations":[],"rows":[A]}',
+        '{"rows":[1,A]}',
+        '{"series":[{"period_type":"M","observations":[A]}]}',
+        '{"observations":[{"date":"2020-01","value":1}]}',
+        '{"observations":{"a/b":[[],[A,B]]}}',
+        '{"observations":[null,A]}',
+        *("[A,7,[B],B]", "null", "5", "{}", "[]"),
+        '[{"period_value":"2020-01"}]',
+        '{"a.b":1,"a":{"b":2,"":[true,null,{}]}}',
+        json.dumps(f"[{one}]"),
+        '[{"period":"2020-03","value":1234567890123456789012.1234565},'
+        '{"period":"2020-04","value":12345678901234567e3}]',
         '[{"value":1,"period":"2020-01"},{"period":"2020-02","value":true},{"period":"2020-03","value":["1"]}]',
         '{"result":{"series":[7,{"unit":5,"series_code":1,"observations":[A,"x",null,[A],B]},{"observations":A}]}}',
         '{"result":{"series":{"unit":"baht","observations":[A]}}}',
@@ -190,7 +203,8 @@ def archive(chance):
     whole = f'{{"data":[{one}]}}'
     contents = [f'{{"params":[], "data" : {shape} , "note":"data"}}' for shape in shapes]
     contents += [None, "", whole[:-1], whole + "x", whole + whole, f"[{whole}]", whole.replace('"', "'"), "﻿" + whole]
-    contents += ['{"data":NaN}', '{"Data":[]}', '{"data":"a\tb"}', f" \n{whole}\r\n", whole.replace("data", "d\\u0061ta")]
+    contents += ['{"data":NaN}', '{"Data":[]}', '{"data":"a\tb"}', f" \n{whole}\r\n"]
+    contents += [whole.replace("data", "d\\u0061ta")]
 
     files, registry = {}, [("nothing", 99, "cheque_value"), ("e1_cheque_v", 50, "cheque_value")]
     for number, content in enumerate(contents, 100):
@@ -198,8 +212,8 @@ def archive(chance):
         files[f"shape{number}_2025-01-01.json"] = content
         files[f"shape{number}_2025-01-02.json"] = envelope(response(observations(range(72, 75))))
     registry += [("shape", 98, "mobile_value"), ("a.*[", 97, "cheque_value"), ("", 96, "other"), ("x_", 95, "other")]
-    for name in ("a.*[_.json", "ab_1.json", "x_.json", "x__.json", "x.json", "x_\n_2025-01-01.json", "_2025-01-01.json"):
-        files[name] = envelope(observations([1]))
+    for name in ("a.*[_", "ab_1", "x_", "x__", "x", "x_\n_2025-01-01", "_2025-01-01"):
+        files[f"{name}.json"] = envelope(observations([1]))
 
     for entity in (1, 2, 3):
         for metric in METRICS:
@@ -212,20 +226,24 @@ def archive(chance):
                 unit = chance.choice(["billion baht", " BILLION baht ", "\tbillion baht", "  ", None, 9])
                 files[f"{prefix}_{suffix}.json"] = envelope(response(records, unit=unit, series_code="ก"), keyword=1)
             files[f"{prefix}_z_2025-01-01.json"] = envelope(observations([99], period_key="Period_Start"))
-            files[f"{prefix}_a_2025-01-01.json.tmp"] = files[f"{prefix}_a_2025-01-01.JSON"] = envelope(observations([0]))
+            for ending in ("json.tmp", "JSON"):
+                files[f"{prefix}_a_2025-01-01.{ending}"] = envelope(observations([0]))
     files["e2_mobile_value_p2_2026-07-01.json"] = files["lost_2026-07-01.json"] = whole[:20]
 
     for number, (size, end) in enumerate([(119, "2026-06"), (120, "2023-12-31"), (120, " 2024-01"), (130, None)]):
-        files[f"long{number}.json"] = envelope(observations(range(size))[::-1], series_code=number or "L", end_period=end)
+        newest_first = observations(range(size))[::-1]
+        files[f"long{number}.json"] = envelope(newest_first, series_code=number or "L", end_period=end)
     repeats = ['{"a":1,"b":"é"}', '{ "a": 1.0,\n"b": "\\u00e9" }', '{"b":"é","a":1}', '{"b":"é","a":"1"}', "{", "[0]"]
     for day, data in enumerate([*repeats, "[-0.0]", "[false]", "[0]", '["a b"]', '["ab"]'], 10):
         files[f"repeat_2025-01-{day}.json"] = f'{{"fetched_at":{day},"data":{data}}}'
 
     def hits(*codes):
-        return envelope({"result": {"matches": [code and {"series_code": code, "series_name": code} for code in codes]}})
+        matches = [code and {"series_code": code, "series_name": code} for code in codes]
+        return envelope({"result": {"matches": matches}})
 
     files |= {"search_a_2025-01-01.json": hits("old"), "search_a_2025-01-02.json": hits(None, "S1", 5, "S2", "S1")}
-    files |= {"search_a_2025-01-03.json": "{", "search_2025-01-01.json": hits("no"), "search__2025-01-01.json": hits("s1")}
+    files |= {"search_a_2025-01-03.json": "{", "search_2025-01-01.json": hits("no")}
+    files |= {"search__2025-01-01.json": hits("s1")}
     files |= {"search_B_2025-01-01.json": hits(*[f"S{number}" for number in range(100)])}
     files |= {"search_c_2025-01-01.json": hits("gone"), "search_c_2025-01-02.json": envelope({"result": None})}
     return {"raw_files": list(files.items()), "metric_registry": registry}
@@ -245,8 +263,8 @@ def requests(chance):
         ("no_date", "S2", None, end),
     ]
     keywords = [("clash", 'a "b" & \\c'), ("series_catalog", " ก "), ("search_null", None), ("search_empty", "")]
-    bodies = [None, "", " ", "null", "0", '"\\u0e01 \\\\u0e01"', '{"b":1.10,"a":[1e400]}', '{"a":1,"a":1}', "{'a':1}", "NaN"]
-    bodies += ['{"a":1} x', '{"a":1}]', "1,2", '1,"x":2', '{"a":', "<html>" + "\U0001f600" * 600]
+    bodies = [None, "", " ", "null", "0", '"\\u0e01 \\\\u0e01"', '{"b":1.10,"a":[1e400]}', '{"a":1,"a":1}']
+    bodies += ["{'a':1}", "NaN", '{"a":1} x', '{"a":1}]', "1,2", '1,"x":2', '{"a":', "<html>" + "\U0001f600" * 600]
 
     def reply(name, attempt, status, body):
         at = datetime(2026, 7, 1, 1) + timedelta(seconds=chance.choice([0, 599, 600, 4000, -86400]))
@@ -257,5 +275,6 @@ def requests(chance):
         replies += reply(name, 2, 200, json.dumps(response(observations(range(80, 100), lambda t: chance.random()))))
     for name in odd_names[8:]:
         for attempt in chance.sample(range(5), 3):
-            replies += reply(name, attempt, chance.choice([200, 200, 302, 399, 400, 599, 600, None]), chance.choice(bodies))
+            status = chance.choice([200, 200, 302, 399, 400, 599, 600, None])
+            replies += reply(name, attempt, status, chance.choice(bodies))
     return {"series_list": series_list, "search_keywords": keywords, "api_replies": replies}

@@ -188,7 +188,8 @@ def truncated_responses(tables):
     for name, envelope in readable(tables["raw_files"]).items():
         records, end = records_of(envelope)[1], period_of(dig(envelope, "params", "end_period"))
         if name.endswith(".json") and len(records) >= 120 and end:
-            last = max(filter(None, [period_of(dig(record, keys_of(records[0])[0])) for record in records]), default=end)
+            periods = [period_of(dig(record, keys_of(records[0])[0])) for record in records]
+            last = max(filter(None, periods), default=end)
             if (last.year, last.month) < (end.year, end.month):
                 following = (last.replace(day=1) + timedelta(31)).replace(day=1)
                 yield name, dig(envelope, "params", "series_code", kind=str), len(records), last, following, end
@@ -244,7 +245,8 @@ def archive_unchanged_fetches(tables):
 def archive_compaction(tables):
     for name, envelope in readable(tables["raw_files"]).items():
         if name_parts(name):
-            params = [dig(envelope, "params", p, kind=str) for p in ("series_code", "start_period", "end_period", "keyword")]
+            members = ("series_code", "start_period", "end_period", "keyword")
+            params = [dig(envelope, "params", member, kind=str) for member in members]
             yield name, *name_parts(name), *params, meaning([envelope["data"]])[1:-1]
 
 

@@ -31,7 +31,8 @@ def approx_refetch_overlap(result, sql):
     exact = sql("""
         WITH fetched AS (SELECT *, date_trunc('month', fetched_at) AS m FROM parsed_records),
         marked AS (SELECT *, m = min(m) OVER (PARTITION BY metric, entity_id, period) AS is_new FROM fetched)
-        SELECT metric, m, count(*) AS n_rows, count(DISTINCT (entity_id, period)) FILTER (period IS NOT NULL) AS figures,
+        SELECT metric, m, count(*) AS n_rows,
+               count(DISTINCT (entity_id, period)) FILTER (period IS NOT NULL) AS figures,
                sum(count(DISTINCT (entity_id, period)) FILTER (period IS NOT NULL AND is_new))
                    OVER (PARTITION BY metric ORDER BY m)::BIGINT AS figures_to_date
         FROM marked GROUP BY metric, m ORDER BY metric, m""")
@@ -111,7 +112,8 @@ def trend_break(result, sql):
 
 
 def adoption_curve_fit(result, sql):
-    points = sql(f"""SELECT entity_id, {MONTH} AS t, mobile_value::DOUBLE / (mobile_value + cheque_value)::DOUBLE AS share
+    points = sql(f"""SELECT entity_id, {MONTH} AS t,
+                            mobile_value::DOUBLE / (mobile_value + cheque_value)::DOUBLE AS share
                      FROM payments WHERE cheque_value > 0 AND mobile_value > 0""")
     series = {key: rows for key, rows in points.groupby("entity_id") if rows.t.nunique() >= 24}
     assert sorted(result.entity_id) == sorted(series)
@@ -163,8 +165,10 @@ def volume_forecast(result, sql):
     expected = sql("""
         WITH months AS (
             SELECT entity_id, channel, make_date(2025, month(period), 1) AS period,
-                   sum(volume) FILTER (year(period) = 2025) AS actual, sum(volume) FILTER (year(period) = 2024) AS baseline
-            FROM payments UNPIVOT (volume FOR channel IN (cheque_volume AS cheque, mobile_volume AS mobile)) GROUP BY ALL)
+                   sum(volume) FILTER (year(period) = 2025) AS actual,
+                   sum(volume) FILTER (year(period) = 2024) AS baseline
+            FROM payments UNPIVOT (volume FOR channel IN (cheque_volume AS cheque, mobile_volume AS mobile))
+            GROUP BY ALL)
         SELECT * FROM months WHERE baseline > 0 QUALIFY count(*) OVER (PARTITION BY entity_id, channel) = 12""")
     assert len(result.merge(expected)) == len(expected) == len(result)
     assert (np.isfinite(result.forecast) & (result.forecast >= 0)).all()
@@ -180,7 +184,7 @@ def crossover_likelihood(result, sql):
             WHERE mobile_value IS NOT NULL AND cheque_value IS NOT NULL GROUP BY ALL)
         SELECT this.entity_id, this.yr, later.ahead AS crossed
         FROM years this JOIN years later ON later.entity_id = this.entity_id AND later.yr = this.yr + 1
-        WHERE NOT EXISTS (FROM years past WHERE past.entity_id = this.entity_id AND past.yr <= this.yr AND past.ahead)""")
+        WHERE NOT EXISTS (FROM years WHERE entity_id = this.entity_id AND yr <= this.yr AND ahead)""")
     assert len(result.merge(cases[cases.yr >= 2022])) == (cases.yr >= 2022).sum() == len(result)
     assert result.probability.between(0, 1).all()
     yes, no = (result.probability[result.crossed == outcome].to_numpy() for outcome in (True, False))

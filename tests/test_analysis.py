@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crosscurrent.models import adoption, seasonality, trends
-from crosscurrent.operators import crossovers, growth, quality, tickets
+from crosscurrent.operators import channels, crossovers, growth, quality, tickets
 from crosscurrent.plans.analysis import ANALYSES, analyse
 from crosscurrent.sources.inputs import load
 from tests.awkward import month
@@ -113,3 +113,12 @@ def test_an_entity_alone_gives_what_it_gives_among_others(spark, awkward_folder,
     alone = operator(only_first(everyone), by=()).collect()
     assert alone
     assert_same_rows(alone, only_first(operator(everyone)).collect())
+
+
+def test_the_largest_figures_do_not_overflow_in_baht(spark):
+    units = table(spark, "metric_units", [(name, name, "value", "trillion baht", 10**12) for name in "ab"])
+    values = {"a": 9 * 10**21, "b": 10**21}
+    long = table(spark, "observations_long", [(1, month(t), *cell) for t in range(12) for cell in values.items()])
+    mix = channels.channel_mix(long, units).select("channel", "baht", "value_share_pct")
+    assert_same_rows(mix.collect(), [("a", 108e33, 90.0), ("b", 12e33, 10.0)])
+    assert rows(channels.pair_crossovers(long, units), "challenger", "n_ahead") == [("a", 12), ("b", 0)]

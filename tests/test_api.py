@@ -26,7 +26,8 @@ def test_requests_reach_their_endpoints_with_the_key_and_timeout(spark):
 
     series = table(spark, "series_list", [("obs", "S1", "2014-01-01", None)])
     requests = all_requests(series, table(spark, "search_keywords", [("search", "ก &")]))
-    assert [json.loads(body) for _, body in rows(api.LiveApi(ADDRESS, KEY, 2, transport)(requests), "dataset", "body")] == [
+    replies = api.LiveApi(ADDRESS, KEY, 2, transport)(requests)
+    assert [json.loads(body) for _, body in rows(replies, "dataset", "body")] == [
         [f"{ADDRESS}observations/?series_code=S1&start_period=2014-01-01&sort_by=asc", True, 30],
         [f"{ADDRESS}search-series/?keyword=%E0%B8%81+%26", True, 30],
         [f"{ADDRESS}categorylist/category_list/", True, 30],

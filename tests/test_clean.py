@@ -108,3 +108,11 @@ def test_compacting_a_day_again_replaces_that_day_only(spark, tmp_path):
     assert rows(responses.read(["2026-07-02"]), "dataset", "body") == [("new", "[1.5]")]
     set_aside = rows(published(spark, tmp_path / "quarantined_files"))
     assert set_aside == [("cut_2026-07-02.json", "unreadable"), ("notes.txt", "misnamed")]
+
+
+def test_a_sample_fills_every_stratum_whatever_the_row_order(spark):
+    # With one record wanted from each of 60 strata, some first shortlists come up empty.
+    fetched = [(1, f"m{n % 60}", "a.json", "2025-01-01", n, "2020-01", "1", "2025-01-01") for n in range(1200)]
+    one = rows(auditing.stratified_sample(table(spark, "raw_records", fetched), size=1))
+    other = rows(auditing.stratified_sample(table(spark, "raw_records", fetched[::-1] * 2), size=1))
+    assert one == other and len({row[1] for row in one}) == len(one) == 60

@@ -18,14 +18,18 @@ def run(spark, tmp_path):
 def test_from_lists_kept_by_hand_to_published_results(spark, run, tmp_path, capsys):
     series = [f"{metric},S,2014-01-01,2014-12-31" for metric in awkward.METRICS]
     (tmp_path / "series.csv").write_text("\n".join(["dataset,series_code,start_period,end_period", *series]))
-    (tmp_path / "registry.csv").write_text("\n".join(["metric,prefix,entity_id", *[f"{m},{m},1" for m in awkward.METRICS]]))
+    registry = [f"{metric},{metric},1" for metric in awkward.METRICS]
+    (tmp_path / "registry.csv").write_text("\n".join(["metric,prefix,entity_id", *registry]))
     body, now = json.dumps(awkward.observations(range(12), lambda t: 2)), datetime(2026, 7, 1)
-    awkward.write_table(tmp_path / "replies.parquet", "api_replies", [(m, 1, now, 200, 1, body) for m in awkward.METRICS])
+    replies = [(metric, 1, now, 200, 1, body) for metric in awkward.METRICS]
+    awkward.write_table(tmp_path / "replies.parquet", "api_replies", replies)
     record = (1, "cheque_volume", "new.json", now.date(), 0, "2015-01", "6", now)
     awkward.write_table(tmp_path / "new" / "records.parquet", "raw_records", [record])
 
     run("ingest --series @series.csv --replies @replies.parquet --archive @raw --output @out --day 2026-07-01")
-    run("clean --archive @raw --registry @registry.csv --output @out --on-issue stop")
+    run("stream long --landing @raw --with-registry @registry.csv --output @streamed")
+    run("compact --archive @raw --output @cold")
+    run("clean --archive @newer --packed @cold/responses --registry @registry.csv --output @out --on-issue stop")
     run("merge-long --long @out/observations_long --records @new --output @out --revise")
     run("merge-wide --wide @out/payments --records @new --output @out")
     run("totals --long @out/observations_long --records @new --output @out")
@@ -37,6 +41,7 @@ def test_from_lists_kept_by_hand_to_published_results(spark, run, tmp_path, caps
     assert rows(published(spark, tmp_path / "out/chart_average_ticket")) == [(1, 2014, 1e6, 1e6)]
     assert published(spark, tmp_path / "out/annual_totals").count() == 5
     assert rows(published(spark, tmp_path / "live/daily_audit"), "n_records") == [(1,)]
+    assert published(spark, tmp_path / "streamed/observations_long").count() == 48
     assert "cheque_avg_baht" in capsys.readouterr().out
 
 

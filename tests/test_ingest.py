@@ -145,7 +145,10 @@ def test_a_refresh_resumes_at_the_first_unfinished_stage(spark, archive, tmp_pat
         with stop_at_commit(stopped_at):
             run()
     report = rows(run())
-    assert report == [(1, 2014, 12, 12, None, 12, None, 1e6, 1e6, None), (1, 2015, 12, 24, 100, 24, 100, 1e6, 1e6, None)]
+    assert report == [
+        (1, 2014, 12, 12, None, 12, None, 1e6, 1e6, None),
+        (1, 2015, 12, 24, 100, 24, 100, 1e6, 1e6, None),
+    ]
     assert rows(run()) == report and sorted(source.asked) == sorted([*METRICS, "down"])
     assert Table(spark, str(tmp_path / "payments")).version() == 1
     assert all(Table(spark, str(tmp_path / name)).exists() for name in [*ANALYSES, *CHARTS, "structural_issues"])

@@ -62,15 +62,16 @@ def test_spark_and_python_agree_on_what_is_json(spark):
     texts = {"", "1,2", '1,"a":2', "[]]", "{}{}", "Infinity", "﻿1", '{"a":1,"a":2}', "1e999", '"\\ud800"'}
     for _ in range(20000):
         text = chance.choice(["", '{"a":[1,"b"]}', "[1.5,{}]", '"a"'])
-        at = chance.randint(0, len(text))
-        texts.add(text[:at] + "".join(chance.choices(pieces, k=chance.randint(0, 3))) + text[at + chance.randint(0, 1) :])
+        at, inserted = chance.randint(0, len(text)), "".join(chance.choices(pieces, k=chance.randint(0, 3)))
+        texts.add(text[:at] + inserted + text[at + chance.randint(0, 1) :])
     frame = spark.createDataFrame([(text,) for text in [None, *texts]], "text string")
     for text, verdict in frame.select("text", is_json(F.col("text"))).collect():
         assert verdict == (brute_force.loads(text) is not brute_force.INVALID), text
 
 
 def test_numbers_keep_every_digit():
-    assert decode_envelope('{"data": [1.10, 12345678901234567890.123456]}')["data"] == ["1.10", "12345678901234567890.123456"]
+    envelope = decode_envelope('{"data": [1.10, 12345678901234567890.123456]}')
+    assert envelope["data"] == ["1.10", "12345678901234567890.123456"]
 
 
 def test_only_characters_beyond_ascii_are_unescaped():

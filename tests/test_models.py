@@ -9,12 +9,12 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from crosscurrent.models import likelihood
+from crosscurrent.models.adjustment import seasonally_adjust
 from crosscurrent.models.adoption import adoption_curves
 from crosscurrent.models.clusters import cluster_profiles
 from crosscurrent.models.forecast import forecast_errors, forecast_volumes
 from crosscurrent.models.panel import substitution_fit
 from crosscurrent.models.peers import nearest_peers
-from crosscurrent.models.seasonality import seasonally_adjust
 from crosscurrent.sources.inputs import load
 from tests import guarantees
 from tests.awkward import figure, month
@@ -65,7 +65,11 @@ def test_clusters_do_not_depend_on_partitioning(spark):
 def test_planted_adoption_curves_are_recovered(spark):
     chance = np.random.default_rng(2)
     curves = np.column_stack([chance.uniform(0.05, 1, 80), np.geomspace(0.002, 1, 80), chance.uniform(-20, 200, 80)])
-    shares = [(n, t, top * guarantees.logistic(rate * (t - mid))) for n, (top, rate, mid) in enumerate(curves) for t in range(36, 140, 2)]
+    shares = [
+        (entity, t, ceiling * guarantees.logistic(rate * (t - midpoint)))
+        for entity, (ceiling, rate, midpoint) in enumerate(curves)
+        for t in range(36, 140, 2)
+    ]
     wide = table(spark, "payments", [(n, month(t), 1, figure(1e6 * (1 - s)), 1, figure(1e6 * s)) for n, t, s in shares])
     errors = rows(adoption_curves(wide), "rmse")
     assert len(errors) > 70 and errors[-1][0] < 1e-4
@@ -91,7 +95,8 @@ def test_the_panel_fit_finds_a_planted_elasticity(spark, max_direct_months):
 
 @pytest.mark.parametrize("mobile_volume", [lambda e, t: (e + 1) * (t + 3), lambda e, t: 7], ids=["separable", "flat"])
 def test_an_elasticity_that_the_constants_absorb_is_null(spark, mobile_volume):
-    assert tuple(substitution_fit(panel(spark, mobile_volume)).first()) == pytest.approx((48, 12, 12, None, 0), abs=1e-9)
+    fit = substitution_fit(panel(spark, mobile_volume))
+    assert tuple(fit.first()) == pytest.approx((48, 12, 12, None, 0), abs=1e-9)
 
 
 def test_forecasts_ignore_the_forecast_year_and_beat_the_baseline(spark, sample_folder):
