@@ -36,6 +36,12 @@ def parse_value(cell: Column) -> Column:
     return text.try_cast(FIGURE_TYPE)
 
 
+def surely_valid(period_cell: Column, value_cell: Column) -> Column:
+    """Whether both cells have an everyday shape that always parses. Cheaper than parsing, and never null."""
+    period = period_cell.rlike(_whole(r"[12][0-9]{3}-(?:0[1-9]|1[0-2])(?:-01)?"))
+    return (period & value_cell.rlike(_whole(r"[0-9][0-9,]{0,20}+(?:\.[0-9]*+)?"))).eqNullSafe(True)
+
+
 def _castable(number: Column) -> Column:
     """Rewrite a number for the decimal cast, which rejects 0e99 and fails the job on 1e-999999999.
 

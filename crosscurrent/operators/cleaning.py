@@ -7,7 +7,7 @@ struct, which combines on the map side, so no task ever holds all the records of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.functions.cells import parse_period, parse_value
+from crosscurrent.functions.cells import parse_period, parse_value, surely_valid
 from crosscurrent.schema import ENTITY, Keys
 
 
@@ -34,7 +34,8 @@ def valid_records(records: DataFrame) -> DataFrame:
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The other records, once each, with their raw cells, whichever of them parsed and the ``reject_reason``."""
-    return parse(records).dropna(subset="reject_reason").distinct()
+    doubtful = records.filter(~surely_valid(F.col("period_raw"), F.col("value_raw")))
+    return parse(doubtful).dropna(subset="reject_reason").distinct()
 
 
 def in_file_order() -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.operators.envelopes import typed_envelopes
 from crosscurrent.plans.parallel import together
-from crosscurrent.sources.scratch import stage, temporary_folder
+from crosscurrent.sources.scratch import staged
 from crosscurrent.sources.tables import BY_FETCH_DAY, Table, publish
 
 
@@ -16,8 +16,7 @@ def compact(files: DataFrame, output: str) -> Table:
     """
     spark = files.sparkSession
     responses = Table(spark, f"{output}/responses", BY_FETCH_DAY)
-    with temporary_folder(spark) as folder:
-        typed = stage(typed_envelopes(files), f"{folder}/typed")
+    with staged(typed_envelopes(files)) as typed:
         together(
             spark,
             lambda: responses.replace_partitions(typed.filter(F.isnull("reason")).drop("reason")),

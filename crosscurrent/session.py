@@ -1,9 +1,16 @@
 """A Spark session with settings that suit these jobs. The library also runs on any other session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Applied only where spark-submit or spark-defaults.conf says nothing.
+# These take effect only when the session starts.
+START_SETTINGS = {
+    # Recording the Python line behind every column costs a dozen calls into the JVM for each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh compiles more than the 100 pieces of generated code that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
+# These are applied only where spark-submit or spark-defaults.conf says nothing.
 SQL_DEFAULTS = {
     # Streaming state has no watermark to expire it, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -11,15 +18,15 @@ SQL_DEFAULTS = {
     ),
     # A hot series is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Envelope files are a few kB each; at the default of 4 MB a task would read only 32 of them.
+    # Archived JSON and text cells compress tenfold, so even a small file holds work for several cores.
     "spark.sql.files.openCostInBytes": "256k",
 }
 
 
 def get_session(name: str = "crosscurrent", settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and ``spark.checkpoint.dir`` come from the cluster's configuration."""
-    spark = SparkSession.builder.appName(name).config(map=settings or {}).getOrCreate()
-    configured: SparkConf = spark.sparkContext.getConf()
+    spark = SparkSession.builder.appName(name).config(map=START_SETTINGS | (settings or {})).getOrCreate()
+    configured = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not configured.contains(key):
             spark.conf.set(key, value)

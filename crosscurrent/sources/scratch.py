@@ -47,9 +47,7 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for one ``with`` block. Lost blocks are recomputed from their lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Stage ``rows`` for the length of one ``with`` block."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield stage(rows, f"{folder}/rows")

@@ -6,6 +6,8 @@ Readers see the old rows or the new ones, and a job may read the very table that
 """
 
 import json
+from bisect import bisect
+from collections import Counter
 from collections.abc import Callable, Collection
 from typing import NamedTuple
 from uuid import uuid4
@@ -17,6 +19,9 @@ from pyspark.sql.types import StructType
 from crosscurrent.schema import Keys
 from crosscurrent.sources import files
 
+# An upsert gathers a partition into one part once it has this many.
+_MAX_PARTS = 32
+
 
 class Partitioning(NamedTuple):
     """A split by calendar unit, so that the list of partitions stays short whatever they hold."""
@@ -62,12 +67,14 @@ class Table:
         return cls(spark, path, partitioning and Partitioning(*partitioning))
 
     def version(self) -> int:
-        """The number of completed writes."""
-        names = files.names_in(self.spark, f"{self.path}/_versions")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        """The number of completed writes. A stream makes many, so they are searched rather than listed."""
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        return bisect(range(beyond), False, lo=beyond // 2 + 1, key=lambda version: not self._has_version(version)) - 1
 
     def exists(self) -> bool:
-        return self.version() > 0
+        return self._has_version(1)
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -105,15 +112,21 @@ class Table:
         return self._commit(rows, earlier + self._write(rows, load))
 
     def upsert(self, rows: DataFrame, keys: Keys) -> "Table":
-        """Insert ``rows`` over any with the same keys, rewriting only the partitions that they fall in.
+        """Insert ``rows`` over any with the same keys. They are read more than once, so pass them staged.
 
-        ``rows`` are read more than once, so pass them cached or staged.
+        A partition is rewritten only if it loses a row or has piled up many small parts; to any
+        other, the new rows are just added.
         """
         if not self.exists():
             return self.replace(rows)
-        touched = self.read(self.partitioning and self.partitioning.values_in(rows))
-        others = touched.join(rows, list(keys), "left_anti")
-        return self.replace_partitions(others.unionByName(rows).select(touched.columns))
+        if not self.partitioning:
+            return self.replace(_overlay(self.read(), rows, keys))
+        earlier, touched = self._parts_fitting(rows), self.partitioning.values_in(rows)
+        n_parts = Counter(part.partition for part in earlier)
+        rewritten = {partition for partition in touched if n_parts[partition] >= _MAX_PARTS}
+        rewritten.update(self.partitioning.values_in(self.read(touched).join(rows, list(keys), "left_semi")))
+        written = self._write(_overlay(self.read(rewritten), rows, keys))
+        return self._commit(self.read([]), [part for part in earlier if part.partition not in rewritten] + written)
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't use, for a retention job to expire."""
@@ -127,6 +140,9 @@ class Table:
             raise FileNotFoundError(f"no table has been published in {self.path}")
         return json.loads(files.read_text(self.spark, self._version_file(version)))
 
+    def _has_version(self, version: int) -> bool:
+        return files.exists(self.spark, self._version_file(version))
+
     def _version_file(self, version: int) -> str:
         return f"{self.path}/_versions/{version:010}.json"
 
@@ -161,6 +177,10 @@ class Table:
         return self
 
 
+def _overlay(stored: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame:
+    return stored.join(rows, list(keys), "left_anti").unionByName(rows).select(stored.columns)
+
+
 def publish(rows: DataFrame, path: str, partitioning: Partitioning | None = None) -> DataFrame:
     """Replace the table in ``path`` with ``rows`` and return it as read back."""
     return Table(rows.sparkSession, path, partitioning).replace(rows).read()

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crosscurrent.operators.cleaning import in_file_order, valid_records
 from crosscurrent.operators.crossovers import first_months_ahead
 from crosscurrent.schema import RIVALS, Rivals
+from crosscurrent.sources.scratch import staged
 from crosscurrent.sources.tables import BY_PERIOD_YEAR, Table
 from crosscurrent.streaming.batches import fold, start
 
@@ -19,22 +20,23 @@ def maintain_crossover_alerts(
     ``paired_values`` holds both channels' first valid records per period, however far apart they
     arrive. A late record can undo a lead, so the alerts of the entities in a batch are derived anew.
     """
-    spark = records.sparkSession
+    spark, keys = records.sparkSession, ["entity_id", "period"]
     pairs, alerts = Table(spark, f"{output}/paired_values", BY_PERIOD_YEAR), Table(spark, f"{output}/alerts")
 
     def first(rows: DataFrame, candidates: list[Column]) -> DataFrame:
         firsts = [F.min(candidate).alias(metric) for metric, candidate in zip(rivals.values, candidates)]
-        return rows.groupBy("entity_id", "period").agg(*firsts)
+        return rows.groupBy(*keys).agg(*firsts)
 
     def apply(batch: DataFrame, number: int) -> None:
         fetched = [F.when(F.col("metric") == metric, in_file_order()) for metric in rivals.values]
-        fold(pairs, first(valid_records(batch), fetched), lambda rows: first(rows, list(map(F.col, rivals.values))))
+        stored = [F.col(metric) for metric in rivals.values]
+        fold(pairs, first(valid_records(batch), fetched), keys, lambda rows: first(rows, stored))
         values = pairs.read().withColumns({metric: F.col(metric)["value"] for metric in rivals.values})
         if not alerts.exists():
             alerts.replace(first_months_ahead(values, 1, rivals))
             return
-        heard_from = batch.select("entity_id").distinct()
-        renewed = first_months_ahead(values.join(heard_from, "entity_id", "left_semi"), 1, rivals)
-        alerts.replace(alerts.read().join(heard_from, "entity_id", "left_anti").unionByName(renewed))
+        with staged(batch.select("entity_id").distinct()) as heard_from:
+            renewed = first_months_ahead(values.join(heard_from, "entity_id", "left_semi"), 1, rivals)
+            alerts.replace(alerts.read().join(heard_from, "entity_id", "left_anti").unionByName(renewed))
 
     return start(records.filter(F.col("metric").isin(rivals.values)), apply, output, every)

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from crosscurrent.sources.scratch import cached
+from crosscurrent.schema import Keys
+from crosscurrent.sources.scratch import staged
 from crosscurrent.sources.tables import Table
 
 
@@ -22,15 +23,23 @@ def start(
     return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
-def fold(table: Table, fresh: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge a batch's rows into the partitions that they touch, and return those partitions.
+def fold(table: Table, fresh: DataFrame, keys: Keys, combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge a batch's rows, one per key, into a table and write only what that changes.
 
-    ``fresh`` has one row per key, and ``combine`` reduces stored and fresh rows of one key to one.
-    If it is a minimum, a maximum or a bitwise or, then replays and the order of arrival don't matter.
-    The table thus serves as the stream's state, and executors hold none between batches.
+    ``combine`` reduces the stored and the fresh row of a key to one. If it is a minimum, a maximum
+    or a bitwise or, then replays and the order of arrival don't matter. The table thus serves as
+    the stream's state, and executors hold none between batches.
     """
     if not table.exists():
-        return table.replace(fresh).read()
-    with cached(fresh):
-        touched = table.partitioning.values_in(fresh)
-        return table.replace_partitions(combine(table.read(touched).unionByName(fresh))).read(touched)
+        table.replace(fresh)
+        return
+    with staged(fresh) as arrived:
+        stored = table.read(table.partitioning.values_in(arrived)).join(arrived, list(keys), "left_semi")
+        upsert_changes(table, combine(stored.unionByName(arrived)), stored, keys)
+
+
+def upsert_changes(table: Table, current: DataFrame, stored: DataFrame, keys: Keys) -> None:
+    """Upsert those ``current`` rows that differ from their ``stored`` form; most refetches change nothing."""
+    with staged(current.subtract(stored.select(current.columns))) as changes:
+        if not changes.isEmpty():
+            table.upsert(changes, keys)

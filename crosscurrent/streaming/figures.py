@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,9 +12,9 @@ from crosscurrent.operators.ownership import could_be_owned, owned_files
 from crosscurrent.operators.reshape import series_annual_totals
 from crosscurrent.plans.parallel import together
 from crosscurrent.schema import ENTITY, RIVALS, Keys
-from crosscurrent.sources.scratch import cached, stage, temporary_folder
+from crosscurrent.sources.scratch import staged
 from crosscurrent.sources.tables import BY_PERIOD_YEAR, BY_YEAR, Table
-from crosscurrent.streaming.batches import fold, start
+from crosscurrent.streaming.batches import fold, start, upsert_changes
 
 
 def maintain_long(
@@ -30,16 +30,15 @@ def maintain_long(
     bad_files, bad_records = Table(spark, f"{output}/quarantined_files"), Table(spark, f"{output}/rejected_records")
 
     def apply(batch: DataFrame, number: int) -> None:
-        with temporary_folder(spark) as folder:
-            scanned = extraction.scan_cells(batch.filter(could_be_owned()))
-            series_files = stage(scanned.join(owned_files(batch, registry, by), "file_name"), f"{folder}/files")
+        scanned = extraction.scan_cells(batch.filter(could_be_owned()))
+        with staged(scanned.join(owned_files(batch, registry, by), "file_name")) as series_files:
             records = extraction.flatten(series_files, by)
             issue = F.coalesce(extraction.file_issue(), F.when(~extraction.has_keys(), "no_keys"))
             issues = series_files.select(*by, "metric", issue.alias("issue"), "file_name").dropna(subset="issue")
             figures = cleaning.keep_first(cleaning.valid_records(records), by)
             together(
                 spark,
-                lambda: fold(long, figures, lambda rows: cleaning.keep_first(rows, by)),
+                lambda: fold(long, figures, cleaning.figure_keys(by), lambda rows: cleaning.keep_first(rows, by)),
                 lambda: bad_files.append(issues, f"batch-{number}"),
                 lambda: bad_records.append(cleaning.rejected_records(records), f"batch-{number}"),
             )
@@ -62,7 +61,7 @@ def maintain_wide(
     spark, keys = records.sparkSession, [*by, "period"]
     wide, bad_records = Table(spark, f"{output}/payments", BY_PERIOD_YEAR), Table(spark, f"{output}/rejected_records")
 
-    def latest(rows: DataFrame, candidates: dict) -> DataFrame:
+    def latest(rows: DataFrame, candidates: dict[str, Column]) -> DataFrame:
         winners = F.struct(*[F.min(candidate).alias(metric) for metric, candidate in candidates.items()])
         cells = [F.col("winners")[metric] for metric in metrics]
         return (
@@ -79,9 +78,10 @@ def maintain_wide(
     def apply(batch: DataFrame, number: int) -> None:
         fetched = {metric: F.when(F.col("metric") == metric, cleaning.newest_first()) for metric in metrics}
         stored = {metric: F.col("winners")[metric] for metric in metrics}
+        fresh = latest(cleaning.valid_records(batch), fetched)
         together(
             spark,
-            lambda: fold(wide, latest(cleaning.valid_records(batch), fetched), lambda rows: latest(rows, stored)),
+            lambda: fold(wide, fresh, keys, lambda rows: latest(rows, stored)),
             lambda: bad_records.append(cleaning.rejected_records(batch), f"batch-{number}"),
         )
 
@@ -103,14 +103,13 @@ def maintain_annual_growth(
     def with_growth(totals: DataFrame) -> DataFrame:
         return with_yearly_change(totals, {"yoy_pct": "total"}, series)
 
-    def apply(changed: DataFrame, number: int) -> None:
+    def apply(batch: DataFrame, number: int) -> None:
         if not annual.exists():
-            annual.replace(with_growth(changed))
+            annual.replace(with_growth(batch))
             return
-        with cached(changed):
+        with staged(batch) as changed:
             stored = annual.read().join(changed, series, "left_semi")
             totals = stored.drop("yoy_pct").join(changed, keys, "left_anti").unionByName(changed)
-            with cached(with_growth(totals).subtract(stored)) as corrections:
-                annual.upsert(corrections, keys)
+            upsert_changes(annual, with_growth(totals), stored, keys)
 
     return start(series_annual_totals(figures, by), apply, output, every)

@@ -1,6 +1,6 @@
 """Live counts that show how fetching and loading are going."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,7 +8,7 @@ from crosscurrent.functions.bitsets import bit, block, total_bits
 from crosscurrent.operators.cleaning import parse
 from crosscurrent.operators.requests import is_error
 from crosscurrent.schema import ENTITY, Keys
-from crosscurrent.sources.scratch import cached
+from crosscurrent.sources.scratch import staged
 from crosscurrent.sources.tables import BY_FETCH_MONTH, Table
 from crosscurrent.streaming.batches import fold, start
 
@@ -20,7 +20,7 @@ def maintain_load_audit(records: DataFrame, output: str, every: str | None = Non
     that, but as one bit per count, in one row per 64 positions of a response.
     """
     spark = records.sparkSession
-    seen, audit = Table(spark, f"{output}/seen_records", BY_FETCH_MONTH), Table(spark, f"{output}/daily_audit")
+    seen, audit = (Table(spark, f"{output}/{name}", BY_FETCH_MONTH) for name in ("seen_records", "daily_audit"))
     response, day = [*by, "metric", "source", "fetched_at"], ["fetched_at", "metric"]
     conditions = {
         "n_records": F.lit(True),
@@ -35,12 +35,13 @@ def maintain_load_audit(records: DataFrame, output: str, every: str | None = Non
         return rows.groupBy(*response, "block").agg(*[F.bit_or(name).alias(name) for name in conditions], last_loaded)
 
     def apply(batch: DataFrame, number: int) -> None:
-        bits: list[Column] = [F.when(condition, bit("pos")).alias(name) for name, condition in conditions.items()]
+        bits = [F.when(condition, bit("pos")).alias(name) for name, condition in conditions.items()]
         marks = parse(batch).select(*response, block("pos"), *bits, F.col("loaded_at").alias("last_loaded_at"))
-        touched = fold(seen, combine(marks), combine)
+        with staged(combine(marks)) as blocks:
+            fold(seen, blocks, [*response, "block"], combine)
+            touched = seen.read(BY_FETCH_MONTH.values_in(blocks))
         counts = touched.groupBy(*day).agg(*[total_bits(name).alias(name) for name in conditions], last_loaded)
-        with cached(counts):
-            audit.upsert(counts, day)
+        audit.replace_partitions(counts)
 
     return start(records, apply, output, every)
 
@@ -68,8 +69,8 @@ def maintain_fetch_health(
         )
     )
 
-    def apply(changed: DataFrame, number: int) -> None:
-        with cached(changed):
+    def apply(batch: DataFrame, number: int) -> None:
+        with staged(batch) as changed:
             health.upsert(changed, ["window_start"])
 
     return start(windows.select(F.col("window.start").alias("window_start"), "*").drop("window"), apply, output, every)

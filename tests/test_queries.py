@@ -1,13 +1,30 @@
 """Every query against an independent statement of its result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from crosscurrent.queries import catalog
 from tests.expectations import verify
 
 
+@pytest.fixture(scope="module")
+def runs(spark, request):
+    """The selected cases, started several at a time: on tables this small, one query leaves most cores idle."""
+
+    def run(query, folder):
+        return query(spark, folder).toArrow(), folder
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["data"], case["query"]): pool.submit(run, case["query"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", catalog().values(), ids=catalog())
-@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
-def test_result(spark, request, data, query):
-    folder = request.getfixturevalue(f"{data}_folder")
-    verify(query, query(spark, folder).toArrow(), folder)
+@pytest.mark.parametrize("data", ["sample_folder", "awkward_folder", "empty_folder"])
+def test_result(runs, data, query):
+    verify(query, *runs[data, query].result())

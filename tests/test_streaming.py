@@ -7,11 +7,13 @@ import pytest
 from crosscurrent.operators.cleaning import rejected_records
 from crosscurrent.queries import streams
 from crosscurrent.schema import RIVALS
+from crosscurrent.sources.archive import follow_folder
 from crosscurrent.sources.inputs import follow, load
+from crosscurrent.sources.tables import Table
 from crosscurrent.streaming import alerts, figures, monitors
 from tests import awkward
 from tests.expectations import verify
-from tests.support import published, stop_at_commit
+from tests.support import published, stop_at_commit, table
 
 JOBS = {
     streams.stream_archive_to_long: (figures.maintain_long, "raw_files", "observations_long"),
@@ -72,3 +74,14 @@ def test_a_replayed_batch_is_quarantined_once(spark, awkward_folder, tmp_path):
     rejected = rejected_records(load(spark, awkward_folder, "raw_records"))
     expected = rejected.filter(rejected.metric.isin(RIVALS.metrics))
     assert published(spark, tmp_path / "rejected_records").count() == expected.count() > 0
+
+
+def test_a_refetch_that_changes_nothing_writes_nothing(spark, tmp_path):
+    registry = table(spark, "metric_registry", [("a", 1, "cheque_value")])
+    long = Table(spark, str(tmp_path / "observations_long"))
+    (tmp_path / "raw").mkdir()
+    for day, n_months, n_versions in ((1, 2, 1), (2, 2, 1), (3, 3, 2)):
+        content = awkward.envelope(awkward.observations(range(n_months)))
+        (tmp_path / "raw" / f"a_2025-01-0{day}.json").write_text(content)
+        figures.maintain_long(follow_folder(spark, str(tmp_path / "raw")), registry, str(tmp_path)).awaitTermination()
+        assert (long.read().count(), long.version()) == (n_months, n_versions)
