@@ -6,7 +6,6 @@ Readers see the old rows or the new ones, and a job may read the very table that
 """
 
 import json
-from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Collection
 from typing import NamedTuple
@@ -68,10 +67,13 @@ class Table:
 
     def version(self) -> int:
         """The number of completed writes. A stream makes many, so they are searched rather than listed."""
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        return bisect(range(beyond), False, lo=beyond // 2 + 1, key=lambda version: not self._has_version(version)) - 1
+        version, stride = 0, 1
+        while stride:
+            if self._has_version(version + stride):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        return version
 
     def exists(self) -> bool:
         return self._has_version(1)
@@ -125,8 +127,8 @@ class Table:
         n_parts = Counter(part.partition for part in earlier)
         rewritten = {partition for partition in touched if n_parts[partition] >= _MAX_PARTS}
         rewritten.update(self.partitioning.values_in(self.read(touched).join(rows, list(keys), "left_semi")))
-        written = self._write(_overlay(self.read(rewritten), rows, keys))
-        return self._commit(self.read([]), [part for part in earlier if part.partition not in rewritten] + written)
+        merged = _overlay(self.read(rewritten), rows, keys)
+        return self._commit(merged, [part for part in earlier if part.partition not in rewritten] + self._write(merged))
 
     def superseded_folders(self) -> list[str]:
         """The folders that the current version doesn't use, for a retention job to expire."""

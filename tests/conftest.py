@@ -9,9 +9,9 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark():
-    """A plain local session. Its time zone is far from UTC, which no result may depend on."""
+    """A local session that retries a failed task. Its time zone is far from UTC, which no result may depend on."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.ui.enabled", "false")

@@ -5,12 +5,14 @@ from datetime import date, timedelta
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import TaskContext
 
 from crosscurrent.operators.requests import search_requests
 from crosscurrent.plans import clean, ingest
 from crosscurrent.plans.analysis import ANALYSES, CHARTS
 from crosscurrent.plans.backfill import backfill
 from crosscurrent.plans.refresh import refresh
+from crosscurrent.schema import SCHEMAS
 from crosscurrent.sources.api import LiveApi
 from crosscurrent.sources.archive import Archive
 from crosscurrent.sources.tables import Table
@@ -73,6 +75,18 @@ def test_any_dataset_name_stays_inside_the_folder_and_reads_back(spark, archive,
     assert [file.is_file() for file in folder.iterdir()] == [True] * len(names)
 
 
+def test_a_task_that_dies_after_writing_leaves_each_file_once(spark, archive, folder):
+    def die_once(batches):
+        written = list(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            raise InterruptedError
+        return iter(written)
+
+    files = [(f"d{number}_2026-07-01.json", envelope(number)) for number in range(10)]
+    assert rows(archive.writing(table(spark, "raw_files", files)).mapInArrow(die_once, SCHEMAS["raw_files"])) == files
+    assert rows(archive.files()) == files and len(list(folder.iterdir())) == 10
+
+
 def test_resuming_requests_only_what_is_missing_or_half_written(spark, archive, folder, tmp_path):
     folder.mkdir()
     whole = envelope([]).encode()
