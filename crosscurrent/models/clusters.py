@@ -27,47 +27,55 @@ class Clustering(NamedTuple):
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, tolerance: float = 0.01) -> Clustering:
-    """Cluster on the columns beside ``entity_id``; cluster numbers rise with the centre's mean share.
+    """Cluster on the share columns beside ``entity_id``; cluster numbers rise with the centre's mean share.
 
     Passes stop once at most the share ``tolerance`` of the entities has a nearer centre than its own.
     """
     axes = profiles.drop("entity_id").columns
     mean_share = sum(F.col(axis) for axis in axes) / len(axes)
     ranked = number_rows(profiles.withColumn("mean_share", mean_share), [], ["mean_share", "entity_id"])
-    points = checkpoint(ranked.select("entity_id", "mean_share", F.array(axes).alias("at"), _run(k).alias("run")))
+    at = F.array(axes)
+    # Centres are averaged from a decimal copy of the shares, so that the order of rows cannot move them.
+    exact = at.cast("array<decimal(18,17)>")
+    points = checkpoint(ranked.select("entity_id", "mean_share", at.alias("at"), exact.alias("exact"), _run(k)))
+    assignment, centres = _improve(points, len(axes), k, tolerance)
 
+    by_share = sorted(range(len(centres)), key=lambda label: (sum(centres[label]), centres[label]))
+    numbers = F.lit([by_share.index(label) + 1 for label in range(len(centres))]).cast("array<int>")
+    labelled = points.withColumn("label", assignment.cast("int")).withColumn("cluster_no", F.get(numbers, "label"))
+    distance = F.sqrt(F.get(_squared_distances(centres), "label"))
+    sized = labelled.groupBy("cluster_no").agg(F.count("*").alias("n_entities"), _centre(len(axes)))
+    return Clustering(
+        labelled.select("entity_id", "mean_share", "cluster_no", distance.alias("distance")),
+        sized.withColumns({axis: F.col("centre")[index] for index, axis in enumerate(axes)}).drop("centre"),
+    )
+
+
+def _improve(points: DataFrame, n_axes: int, k: int, tolerance: float) -> tuple[Column, Centres]:
+    """Lloyd's passes from the initial runs: an expression for each point's label, and the labels' means."""
     assignment = F.col("run")
-    centres = [cluster.centre for cluster in _summarise(points, len(axes), assignment, assignment, F.lit(0.0))]
-    seeds = centres
+    seeds = centres = [cluster.centre for cluster in _summarise(points, n_axes, assignment, assignment, F.lit(0.0))]
     while seeds:
         distances = _squared_distances(seeds)
-        nearest = F.array_position(distances, F.array_min(distances)) - 1
-        clusters = _summarise(points, len(axes), nearest, assignment, F.array_min(distances))
-        outlier = max(cluster.outlier for cluster in clusters)
-        needs_seed = len(clusters) < k and outlier.miss > _NOISE
+        miss = F.array_min(distances)
+        nearest = F.array_position(distances, miss) - 1
+        clusters = _summarise(points, n_axes, nearest, assignment, miss)
+        needs_seed = len(clusters) < k and any(cluster.worst_miss > _NOISE for cluster in clusters)
         settled = sum(c.n_moved for c in clusters) <= tolerance * sum(c.size for c in clusters)
         if settled and not needs_seed and len(clusters) == len(seeds) == len(centres):
             break
         # Clusters that lost all members drop out, and the worst-served entity seeds a new one.
         assignment = F.array_position(F.lit([cluster.label for cluster in clusters]), nearest) - 1
-        centres = [cluster.centre for cluster in clusters]
-        seeds = centres + [outlier.at] * needs_seed
-
-    by_share = sorted(range(len(centres)), key=lambda label: (sum(centres[label]), centres[label]))
-    numbers = F.lit([by_share.index(label) + 1 for label in range(len(centres))]).cast("array<int>")
-    labelled = points.withColumn("label", assignment.cast("int")).withColumn("cluster_no", F.get(numbers, "label"))
-    distance = F.sqrt(F.get(_squared_distances(centres), "label"))
-    centre = [_mean(index).alias(axis) for index, axis in enumerate(axes)]
-    return Clustering(
-        labelled.select("entity_id", "mean_share", "cluster_no", distance.alias("distance")),
-        labelled.groupBy("cluster_no").agg(F.count("*").alias("n_entities"), *centre),
-    )
+        seeds = centres = [cluster.centre for cluster in clusters]
+        if needs_seed:
+            seeds = [*centres, points.orderBy(miss.desc(), "entity_id").first().at]
+    return assignment, centres
 
 
 def _run(k: int) -> Column:
     """Which of ``k`` near-equal runs, larger ones first, a numbered row falls in."""
     index, size, n_larger = F.col("row_no") - 1, F.floor(F.col("n_rows") / k), F.col("n_rows") % k
-    return F.greatest(F.floor(index / (size + 1)), F.floor(F.try_divide(index - n_larger, size)))
+    return F.greatest(F.floor(index / (size + 1)), F.floor(F.try_divide(index - n_larger, size))).alias("run")
 
 
 def _squared_distances(centres: Centres) -> Column:
@@ -77,18 +85,18 @@ def _squared_distances(centres: Centres) -> Column:
     return F.expr(f"cast(array({', '.join(map(to, centres))}) as array<double>)")
 
 
-def _mean(index: int) -> Column:
-    """Aggregate: the mean along one axis, summed as decimals so that the order of rows cannot move it."""
-    return F.avg(F.col("at")[index].cast("decimal(22,20)")).cast("double")
+def _centre(n_axes: int) -> Column:
+    """Aggregate: the mean profile."""
+    return F.array(*[F.expr(f"double(avg(exact[{index}]))") for index in range(n_axes)]).alias("centre")
 
 
 def _summarise(points: DataFrame, n_axes: int, label: Column, earlier_label: Column, miss: Column) -> list[Row]:
-    """One row per non-empty cluster: its size and centre, its newcomers and its farthest member."""
-    labelled = points.select("at", label.alias("label"), earlier_label.alias("earlier"), miss.alias("miss"))
+    """One row per non-empty cluster: its size and centre, its newcomers and its largest squared distance."""
+    labelled = points.select("exact", label.alias("label"), earlier_label.alias("earlier"), miss.alias("miss"))
     clusters = labelled.groupBy("label").agg(
         F.count("*").alias("size"),
         F.count_if(F.col("label") != F.col("earlier")).alias("n_moved"),
-        F.array(*map(_mean, range(n_axes))).alias("centre"),
-        F.max(F.struct("miss", "at")).alias("outlier"),
+        F.max("miss").alias("worst_miss"),
+        _centre(n_axes),
     )
     return sorted(clusters.collect())

@@ -10,18 +10,17 @@ from tests.expectations import verify
 
 @pytest.fixture(scope="module")
 def runs(spark, request):
-    """The selected cases, started several at a time: on tables this small, one query leaves most cores idle."""
+    """The selected cases, run several at a time: on tables this small, one query leaves most cores idle."""
 
     def run(query, folder):
         return query(spark, folder).toArrow(), folder
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["data"], case["query"]): pool.submit(run, case["query"], request.getfixturevalue(case["data"]))
-        for case in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["data"], case["query"]): pool.submit(run, case["query"], request.getfixturevalue(case["data"]))
+            for case in cases
+        }
 
 
 @pytest.mark.parametrize("query", catalog().values(), ids=catalog())
