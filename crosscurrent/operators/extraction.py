@@ -97,22 +97,15 @@ def structural_issues(series_files: DataFrame, summary: DataFrame, registry: Dat
 
 def flatten(keyed_files: DataFrame, by: Keys = ENTITY) -> DataFrame:
     """One unparsed record per element of each row's ``cells``, read with that row's keys."""
-    columns = keyed_files.filter(has_keys()).select(
-        *by,
-        "metric",
-        F.col("file_name").alias("source"),
-        "n_records",
-        F.try_element_at("cells", F.col("period_key")).alias("periods"),
-        F.try_element_at("cells", F.col("value_key")).alias("values"),
-    )
-    positions = columns.select("*", F.posexplode(F.array_repeat(F.lit(True), F.col("n_records").cast("int"))))
-    return positions.select(
-        *by,
-        "metric",
-        "source",
-        "pos",
-        F.get("periods", "pos").alias("period_raw"),
-        F.get("values", "pos").alias("value_raw"),
+    absent = F.array_repeat(F.lit(None).cast("string"), F.col("n_records").cast("int"))
+    columns = [
+        F.coalesce(F.try_element_at("cells", F.col(f"{field}_key")), absent).alias(f"{field}_raw")
+        for field in ("period", "value")
+    ]
+    return (
+        keyed_files.filter(has_keys())
+        .select(*by, "metric", "file_name", F.posexplode(F.arrays_zip(*columns)).alias("pos", "record"))
+        .select(*by, "metric", F.col("file_name").alias("source"), "pos", "record.*")
     )
 
 

@@ -38,14 +38,14 @@ def flatten_known_path(files: DataFrame) -> DataFrame:
 
     columns = "series_no int, series_code string, unit string, periods array<string>, values array<string>"
     series = read_envelopes(_json_files(files), series_of, columns)
-    return series.select("*", F.posexplode("periods").alias("pos", "period_raw")).select(
+    return series.select("*", F.posexplode(F.arrays_zip("periods", "values")).alias("pos", "record")).select(
         "file_name",
         "series_no",
         "pos",
         "series_code",
         "unit",
-        parse_period(F.col("period_raw")).alias("period"),
-        parse_value(F.get("values", "pos")).alias("value"),
+        parse_period(F.col("record.periods")).alias("period"),
+        parse_value(F.col("record.values")).alias("value"),
     )
 
 

@@ -23,19 +23,20 @@ def start(
     return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
-def fold(table: Table, fresh: DataFrame, keys: Keys, combine: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge a batch's rows, one per key, into a table and write only what that changes.
+def fold(table: Table, fresh: DataFrame, keys: Keys, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge a batch's rows, one per key, into a table, and return the partitions that they fall in.
 
     ``combine`` reduces the stored and the fresh row of a key to one. If it is a minimum, a maximum
     or a bitwise or, then replays and the order of arrival don't matter. The table thus serves as
     the stream's state, and executors hold none between batches.
     """
     if not table.exists():
-        table.replace(fresh)
-        return
+        return table.replace(fresh).read()
     with staged(fresh) as arrived:
-        stored = table.read(table.partitioning.values_in(arrived)).join(arrived, list(keys), "left_semi")
+        touched = table.partitioning.values_in(arrived)
+        stored = table.read(touched).join(arrived, list(keys), "left_semi")
         upsert_changes(table, combine(stored.unionByName(arrived)), stored, keys)
+    return table.read(touched)
 
 
 def upsert_changes(table: Table, current: DataFrame, stored: DataFrame, keys: Keys) -> None:

@@ -8,8 +8,7 @@ from crosscurrent.functions.bitsets import bit, block, total_bits
 from crosscurrent.operators.cleaning import parse
 from crosscurrent.operators.requests import is_error
 from crosscurrent.schema import ENTITY, Keys
-from crosscurrent.sources.scratch import staged
-from crosscurrent.sources.tables import BY_FETCH_MONTH, Table
+from crosscurrent.sources.tables import BY_FETCH_MONTH, Partitioning, Table
 from crosscurrent.streaming.batches import fold, start
 
 
@@ -37,29 +36,27 @@ def maintain_load_audit(records: DataFrame, output: str, every: str | None = Non
     def apply(batch: DataFrame, number: int) -> None:
         bits = [F.when(condition, bit("pos")).alias(name) for name, condition in conditions.items()]
         marks = parse(batch).select(*response, block("pos"), *bits, F.col("loaded_at").alias("last_loaded_at"))
-        with staged(combine(marks)) as blocks:
-            fold(seen, blocks, [*response, "block"], combine)
-            touched = seen.read(BY_FETCH_MONTH.values_in(blocks))
+        touched = fold(seen, combine(marks), [*response, "block"], combine)
         counts = touched.groupBy(*day).agg(*[total_bits(name).alias(name) for name in conditions], last_loaded)
         audit.replace_partitions(counts)
 
     return start(records, apply, output, every)
 
 
-def maintain_fetch_health(
-    replies: DataFrame, output: str, every: str | None = None, width: str = "10 minutes"
-) -> StreamingQuery:
-    """Keep in ``fetch_health`` the replies, timeouts, errors, retries and latency of each time window.
+def maintain_fetch_health(replies: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+    """Keep in ``fetch_health`` the replies, timeouts, errors, retries and latency of every ten minutes.
 
-    Spark's state holds one key per attempt, to count a reply that is logged twice only once. Dataset
-    names recur from run to run, so give each ingest run its own ``output``; that also bounds the state.
+    ``seen_replies`` lets a reply that is logged again count once. A streaming ``dropDuplicates`` would
+    do that too, but it sends all copies of a reply to one task and can never let go of its state.
     """
-    health = Table(replies.sparkSession, f"{output}/fetch_health")
-    windows = (
-        replies.drop("body")
-        .dropDuplicates(["dataset", "attempt"])
-        .groupBy(F.window("replied_at", width))
-        .agg(
+    spark = replies.sparkSession
+    seen = Table(spark, f"{output}/seen_replies", Partitioning("reply_day", "date(replied_at)"))
+    health = Table(spark, f"{output}/fetch_health", Partitioning("reply_day", "date(window_start)"))
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # The time belongs to the key because dataset names and attempt numbers recur from run to run.
+        touched = fold(seen, batch.distinct(), ["dataset", "attempt", "replied_at"], lambda rows: rows.distinct())
+        windows = touched.groupBy(F.window("replied_at", "10 minutes")["start"].alias("window_start")).agg(
             F.count("*").alias("n_replies"),
             F.count_if(F.isnull("status")).alias("n_timeouts"),
             F.count_if(is_error(F.col("status"))).alias("n_errors"),
@@ -67,10 +64,6 @@ def maintain_fetch_health(
             F.avg("elapsed_ms").alias("mean_ms"),
             F.max("elapsed_ms").alias("max_ms"),
         )
-    )
-
-    def apply(batch: DataFrame, number: int) -> None:
-        with staged(batch) as changed:
-            health.upsert(changed, ["window_start"])
+        health.replace_partitions(windows)
 
-    return start(windows.select(F.col("window.start").alias("window_start"), "*").drop("window"), apply, output, every)
+    return start(replies.drop("body"), apply, output, every)

@@ -10,6 +10,7 @@ from crosscurrent.operators.requests import all_requests, search_requests, settl
 from crosscurrent.sources import api
 from tests.support import rows, table
 
+# Made up for the tests.
 KEY = "made-up-key"
 ADDRESS = "https://statistics.invalid/"
 
