@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from crosscurrent.plans import analysis, clean, ingest
+from crosscurrent.plans.parallel import together
 from crosscurrent.sources import files
 from crosscurrent.sources.api import ReplySource
 from crosscurrent.sources.archive import Archive
@@ -44,6 +46,10 @@ def refresh(
 
     once("ingest", fetch)
     once("clean", lambda: clean.rebuild(archive.files(), registry, output))
-    once("analyse", lambda: analysis.analyse(stored("payments"), output))
-    once("charts", lambda: analysis.prepare_charts(stored("payments"), output))
+    wide = stored("payments")
+    together(
+        spark,
+        partial(once, "analyse", lambda: analysis.analyse(wide, output)),
+        partial(once, "charts", lambda: analysis.prepare_charts(wide, output)),
+    )
     return analysis.yearly_report({name: stored(name) for name in analysis.ANALYSES})

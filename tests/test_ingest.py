@@ -61,8 +61,9 @@ def test_each_success_becomes_a_file_and_each_failure_a_row(spark, archive, fold
 
 
 def test_a_rerun_replaces_its_own_day_only(spark, archive, tmp_path):
-    for day, body in ((DAY - timedelta(1), "1"), (DAY, "[2, 2, 2]"), (DAY, "3")):
+    for day, body, action in ((DAY - timedelta(1), "1", "added"), (DAY, "[2, 2, 2]", "added"), (DAY, "3", "replaced")):
         result = ingest.ingest(searches(spark, "a"), Source({"a": body}), archive, day, str(tmp_path))
+        assert rows(result, "file_name", "action")[-1] == (f"a_{day}.json", action)
     assert rows(result, "file_name", "action") == [("a_2026-06-30.json", "kept"), ("a_2026-07-01.json", "replaced")]
     assert rows(result, "file_name", "content") == rows(archive.files())
     assert [json.loads(content)["data"] for _, content in rows(archive.files())] == [1, 3]
