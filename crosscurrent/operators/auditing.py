@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crosscurrent.functions.bitsets import bit, block, total_bits
 from crosscurrent.functions.cells import parse_period, parse_value
 from crosscurrent.operators.cleaning import parse
-from crosscurrent.operators.hot_keys import join_summary
+from crosscurrent.operators.hot_keys import join_salted
 from crosscurrent.schema import ENTITY, Keys
 from crosscurrent.sources.scratch import checkpoint, stage
 
@@ -109,7 +109,7 @@ def stratified_sample(records: DataFrame, size: int = 100, seed: int = 0, by: Ke
     )
     sizes = blocks.groupBy(*stratum).agg(total_bits("seen").alias("stratum_size"))
     lots = (
-        join_summary(blocks, sizes, stratum)
+        join_salted(blocks, sizes, stratum, "stratum_size")
         .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(63))))
         .filter(F.bit_get("seen", "offset") == 1)
         .withColumn("pos", F.col("block") * 64 + F.col("offset"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.payloads import PERIOD_WORD, VALUE_WORD, cells, could_be_key, key_for, locate_records
 from crosscurrent.operators.envelopes import read_envelopes
-from crosscurrent.operators.hot_keys import join_summary
+from crosscurrent.operators.hot_keys import join_salted
 from crosscurrent.operators.ownership import could_be_owned, owned_files
 from crosscurrent.schema import ENTITY, Keys
 from crosscurrent.sources.scratch import checkpoint
@@ -116,7 +116,8 @@ def with_series_keys(owned: DataFrame, summary: DataFrame, by: Keys = ENTITY) ->
     join on the file name, which never is.
     """
     series = [*by, "metric"]
-    return join_summary(owned.select(*series, "file_name"), summary.select(*series, "period_key", "value_key"), series)
+    keys = summary.select(*series, "period_key", "value_key", "n_files")
+    return join_salted(owned.select(*series, "file_name"), keys, series, "n_files").drop("n_files")
 
 
 def series_records(scanned: DataFrame, keyed: DataFrame, by: Keys = ENTITY) -> DataFrame:
@@ -135,7 +136,8 @@ def field_drift(files: DataFrame, registry: DataFrame, by: Keys = ENTITY) -> Dat
     def add_if_keyed(total: Column, layout: Column) -> Column:
         return total + F.when(F.size(F.array_except(keys, layout["names"])) == 0, layout["n"]).otherwise(0)
 
-    compared = join_summary(series_files.select(*series, keys.alias("own_keys"), "layouts"), summary, series)
+    own = series_files.select(*series, "file_name", keys.alias("own_keys"), "layouts")
+    compared = join_salted(own, summary, series, "n_files")
     n_keyed = F.sum(F.aggregate("layouts", F.lit(0).cast("long"), add_if_keyed))
     return compared.groupBy(summary.columns).agg(
         F.count_if(F.col("own_keys") != keys).alias("n_drifted_files"),

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from crosscurrent.schema import Keys
 from crosscurrent.sources.scratch import checkpoint
 
+# The most rows of narrow keys that a job lets Spark copy to every executor.
+MAX_BROADCAST_KEYS = 1_000_000
+
+# Up to 100 groups of over 10,000 rows are each cut into 256 pieces, which adds at most 25,500 summary rows.
+_HOT_ROWS = 10_000
+_MAX_HOT_GROUPS = 100
+_PIECES = 256
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate of their own group, letting Spark split the hot groups.
@@ -20,6 +28,20 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "in
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
+def join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, size: str, how: str = "inner") -> DataFrame:
+    """As ``join_summary``, for a summary whose column ``size`` tells the hot groups in advance.
+
+    The largest groups are salted, so they spread over the cluster whatever its adaptive settings.
+    ``rows`` must be distinct, since their salt is their own hash.
+    """
+    group = F.xxhash64(*keys)
+    largest = summary.filter(F.col(size) > _HOT_ROWS).orderBy(F.desc(size), group).limit(_MAX_HOT_GROUPS)
+    pieces = F.when(F.array_contains(largest.agg(F.collect_list(group)).scalar(), group), _PIECES).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
+    copies = summary.withColumn("_salt", F.sequence(F.lit(0), pieces - 1)).withColumn("_salt", F.explode("_salt"))
+    return join_summary(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
 def number_rows(rows: DataFrame, by: Keys, order: Keys) -> DataFrame:
     """Add each row's ``row_no``, from 1 in ``order``, and its group's ``n_rows``. Null keys form a group.
 

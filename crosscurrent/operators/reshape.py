@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.months import calendar_year, month_number
 from crosscurrent.operators.cleaning import figure_keys
-from crosscurrent.operators.hot_keys import join_summary
+from crosscurrent.operators.hot_keys import MAX_BROADCAST_KEYS, join_salted
 from crosscurrent.schema import ENTITY, Keys
+from crosscurrent.sources.scratch import checkpoint, stage
 
 
 def sums(columns: Sequence[str]) -> list[Column]:
@@ -71,10 +72,13 @@ def combine(sources: Mapping[str, DataFrame], by: Keys = ENTITY) -> DataFrame:
     keys = figure_keys(by)
     flags = {name: 1 << number for number, name in enumerate(sources)}
     tagged = [long.select(*keys, "value", F.lit(flags[name]).alias("found")) for name, long in sources.items()]
-    values = reduce(DataFrame.unionByName, tagged).groupBy(*keys, "value").agg(F.bit_or("found").alias("found"))
-    # Counting "found" makes both sides of the join read the same columns, so they share the shuffle above.
-    conflicts = values.groupBy(*keys).agg(F.count("found").alias("n_values")).filter(F.col("n_values") > 1)
-    return join_summary(values, conflicts, keys, "left").select(
+    figures = reduce(DataFrame.unionByName, tagged)
+    values = checkpoint(figures.groupBy(*keys, "value").agg(F.bit_or("found").alias("found")))
+    conflicts = stage(values.groupBy(*keys).agg(F.count("*").alias("n_values")).filter(F.col("n_values") > 1))
+    # Keys compress so well that Spark, which goes by bytes on disk, would broadcast far too many of them.
+    if conflicts.count() > MAX_BROADCAST_KEYS:
+        conflicts = conflicts.hint("merge")
+    return join_salted(values, conflicts, keys, "n_values", "left").select(
         *keys,
         "value",
         *[(F.col("found").bitwiseAND(flag) > 0).alias(f"in_{name}") for name, flag in flags.items()],

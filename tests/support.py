@@ -1,5 +1,6 @@
 """Helpers for building small inputs and looking at what a job left behind."""
 
+import re
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -31,9 +32,10 @@ def published(spark, path) -> DataFrame:
 
 
 def final_plan(frame: DataFrame) -> str:
-    """The physical plan as it was really run."""
+    """The physical plan as it was really run, subqueries included."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1 .*\n?)*", "", plan)
 
 
 @contextmanager
