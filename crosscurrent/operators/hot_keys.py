@@ -11,10 +11,15 @@ from crosscurrent.sources.scratch import checkpoint
 # The most rows of narrow keys that a job lets Spark copy to every executor.
 MAX_BROADCAST_KEYS = 1_000_000
 
-# Up to 100 groups of over 10,000 rows are each cut into 256 pieces, which adds at most 25,500 summary rows.
-_HOT_ROWS = 10_000
-_MAX_HOT_GROUPS = 100
-_PIECES = 256
+# A group is cut into pieces of _HOT_ROWS rows, or of one in _SHARES of all rows if that is more.
+# Fewer than _SHARES groups can be larger than one piece, which bounds the broadcast list of them.
+_HOT_ROWS = 1000
+_SHARES = 50_000
+
+
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a table of narrow rows, and mark it for a broadcast join if it is small, else for a merge join."""
+    return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
@@ -28,18 +33,41 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "in
     return rows.join(summary.withColumnsRenamed(renamed), same_group, how).drop(*renamed.values())
 
 
-def join_salted(rows: DataFrame, summary: DataFrame, keys: Keys, size: str, how: str = "inner") -> DataFrame:
+def join_salted(
+    rows: DataFrame, summary: DataFrame, keys: Keys, size: str, how: str = "inner", salt: Keys = (), hint: str = ""
+) -> DataFrame:
     """As ``join_summary``, for a summary whose column ``size`` tells the hot groups in advance.
 
-    The largest groups are salted, so they spread over the cluster whatever its adaptive settings.
-    ``rows`` must be distinct, since their salt is their own hash.
+    Every large group is salted by its size, so it spreads over the cluster whatever the adaptive settings.
+    Rows are dealt by the hash of the columns in ``salt``, or of all, so they should differ in those.
+    ``hint`` names a join strategy for the summary.
     """
-    group = F.xxhash64(*keys)
-    largest = summary.filter(F.col(size) > _HOT_ROWS).orderBy(F.desc(size), group).limit(_MAX_HOT_GROUPS)
-    pieces = F.when(F.array_contains(largest.agg(F.collect_list(group)).scalar(), group), _PIECES).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), pieces))
-    copies = summary.withColumn("_salt", F.sequence(F.lit(0), pieces - 1)).withColumn("_salt", F.explode("_salt"))
-    return join_summary(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    dealt, copies = _cut_into_pieces(rows, summary, keys, summary.select(*keys, F.col(size).alias("_size")), salt)
+    return join_summary(dealt, copies.hint(hint) if hint else copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_skewed(rows: DataFrame, table: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
+    """As ``join_salted``, for any table with few rows per key. ``rows`` are read twice, first to count them."""
+    dealt, copies = _cut_into_pieces(rows, table, keys, rows.groupBy(*keys).agg(F.count("*").alias("_size")), ())
+    return join_summary(dealt, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _cut_into_pieces(
+    rows: DataFrame, table: DataFrame, keys: Keys, sizes: DataFrame, salt: Keys
+) -> tuple[DataFrame, DataFrame]:
+    """The rows, each in one piece of its group, and the table's rows, in all of theirs. ``_salt`` is the piece."""
+    # Equal keys hash alike only if they have the same type on both sides.
+    group = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    large = sizes.filter(F.col("_size") > _HOT_ROWS).groupBy(group.alias("_group")).agg(F.sum("_size").alias("_size"))
+    piece_rows = F.greatest(F.lit(_HOT_ROWS), large.agg(F.sum("_size") / _SHARES).scalar())
+    hot = large.select("_group", F.ceil(F.col("_size") / piece_rows).alias("_pieces"))
+    hot, pieces = F.broadcast(hot.filter(F.col("_pieces") > 1)), F.coalesce("_pieces", F.lit(1))
+
+    def salted(side: DataFrame, piece: Column) -> DataFrame:
+        return side.join(hot, group == F.col("_group"), "left").select(*side.columns, piece.alias("_salt"))
+
+    copies = salted(table, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted(rows, F.pmod(F.hash(*(salt or rows.columns)), pieces)), copies
 
 
 def number_rows(rows: DataFrame, by: Keys, order: Keys) -> DataFrame:

@@ -76,9 +76,8 @@ def combine(sources: Mapping[str, DataFrame], by: Keys = ENTITY) -> DataFrame:
     values = checkpoint(figures.groupBy(*keys, "value").agg(F.bit_or("found").alias("found")))
     conflicts = stage(values.groupBy(*keys).agg(F.count("*").alias("n_values")).filter(F.col("n_values") > 1))
     # Keys compress so well that Spark, which goes by bytes on disk, would broadcast far too many of them.
-    if conflicts.count() > MAX_BROADCAST_KEYS:
-        conflicts = conflicts.hint("merge")
-    return join_salted(values, conflicts, keys, "n_values", "left").select(
+    strategy = "merge" if conflicts.count() > MAX_BROADCAST_KEYS else "broadcast"
+    return join_salted(values, conflicts, keys, "n_values", "left", hint=strategy).select(
         *keys,
         "value",
         *[(F.col("found").bitwiseAND(flag) > 0).alias(f"in_{name}") for name, flag in flags.items()],

@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.sources.files import TemporaryFolder
 
+# Computes a DataFrame now and returns it as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -46,8 +49,15 @@ def temporary_folder(spark: SparkSession) -> TemporaryFolder:
     return TemporaryFolder(spark, shared_folder(spark))
 
 
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Give a ``stage`` function whose tables last for one ``with`` block."""
+    with temporary_folder(spark) as folder:
+        yield lambda rows: stage(rows, f"{folder}/{uuid4().hex}")
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Stage ``rows`` for the length of one ``with`` block."""
-    with temporary_folder(rows.sparkSession) as folder:
-        yield stage(rows, f"{folder}/rows")
+    with workspace(rows.sparkSession) as keep:
+        yield keep(rows)

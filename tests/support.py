@@ -38,6 +38,18 @@ def final_plan(frame: DataFrame) -> str:
     return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1 .*\n?)*", "", plan)
 
 
+@contextmanager
+def configured(spark, settings):
+    """Change ``spark.sql`` settings for one ``with`` block."""
+    for key, value in settings.items():
+        spark.conf.set(f"spark.sql.{key}", value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(f"spark.sql.{key}")
+
+
 @contextmanager
 def stop_at_commit(table_name: str, after: int = 0):
     """Expect the job to stop when it is about to switch the named table over, having done so ``after`` times."""
