@@ -116,7 +116,7 @@ class _Pass:
         branches = np.stack([groups, subgroups - groups * _BRANCHES]).take(order, axis=1)
         self.chosen = np.arange(0, self.odds.size, _BRANCHES) + branches.ravel()
         self.lifts = np.empty(len(places))
-        self.lifts[order] = np.multiply(*np.divide(self.odds.take(self.chosen).reshape(2, -1), self.totals, dtype=float))
+        self.lifts[order] = np.multiply(*self.odds.take(self.chosen).reshape(2, -1).astype(float) / self.totals)
 
     def backward(self, slopes: Weights) -> np.ndarray:
         """Write the gradient of the negative log-likelihood into ``slopes``; return that of the inputs."""
