@@ -7,8 +7,9 @@ Python worker builds its tokenizer on first use and keeps it from task to task.
 import base64
 import json
 import os
+import re
+import string
 from array import array
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,10 @@ from crosscurrent.llm.words import Ragged, bounds_of, split_words
 # The memory of a worker's word cache is bounded by the number and the length of the words in it.
 _CACHED_WORDS = 600_000
 _CACHED_LENGTH = 64
-_WORDS_PER_CALL = 2000
+
+# A plain word has only the letters of Latin-1, which are already in normal form, and at most one closing mark.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([.,;:!?]?)")
 
 
 def vocabulary_path(name: str) -> str:
@@ -41,7 +45,8 @@ def _assemble(spellings: Ragged, words: Ragged, end_id: int) -> Ragged:
 class JsonTokenizer:
     """A ``tokenizers`` file. Gives exactly its ids, without special tokens added, and then ``end_id``.
 
-    ``word_by_word`` is many times faster, but right only for a tokenizer that drops white space.
+    ``word_by_word`` is many times faster. It is right only for a tokenizer that lower-cases, drops white
+    space and passes each run of letters to its model as one piece, apart from punctuation.
     """
 
     def __init__(self, path: str, end_id: int, word_by_word: bool = False):
@@ -49,41 +54,51 @@ class JsonTokenizer:
         self._definition = json.dumps(definition | {"truncation": None, "padding": None})
         self._end_id, self._word_by_word = end_id, word_by_word
         self._tokenizer: Tokenizer | None = None
+        self._letters_for_model: dict[int, str] = {}
         self._cache: dict[str, bytes] = {}
 
     def encode(self, texts: pa.StringArray) -> Ragged:
         """The unsigned 32-bit ids of each text."""
+        if self._tokenizer is None:
+            self._load()
         if self._word_by_word:
             vocabulary, words = split_words(texts)
-            spellings = self._spell_cached(vocabulary.to_numpy(zero_copy_only=False).tolist())
+            spellings = self._spell_words(vocabulary.to_numpy(zero_copy_only=False).tolist())
         else:
             words = Ragged(np.arange(len(texts)), np.arange(len(texts) + 1))
-            spellings = [self._spell([text])[0] for text in texts.to_pylist()]
+            spellings = list(map(self._spell, texts.to_pylist()))
         bounds = bounds_of(np.fromiter(map(len, spellings), np.int64, len(spellings)) // 4)
         return _assemble(Ragged(np.frombuffer(b"".join(spellings), np.uint32), bounds), words, self._end_id)
 
-    def _spell(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _load(self) -> None:
+        self._tokenizer = tokenizer = Tokenizer.from_str(self._definition)
+        for letter in _LETTERS if self._word_by_word else ():
+            ((piece, _),) = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            self._letters_for_model[ord(letter)] = piece
 
-    def _spell_cached(self, words: list[str]) -> list[bytes]:
+    def _spell(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _spell_words(self, words: list[str]) -> list[bytes]:
         if len(self._cache) > _CACHED_WORDS:
             # Frequent words turn up early, so the older entries are the ones to keep.
-            for word in list(islice(reversed(self._cache), len(self._cache) - _CACHED_WORDS * 3 // 4)):
-                del self._cache[word]
-        spellings = list(map(self._cache.get, words))
-        missing = [place for place, spelling in enumerate(spellings) if spelling is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, spelling in zip(places, self._spell([words[place] for place in places])):
-                spellings[place] = spelling
-                if len(words[place]) <= _CACHED_LENGTH:
-                    self._cache[words[place]] = spelling
-        return spellings
+            for _ in range(len(self._cache) - _CACHED_WORDS * 3 // 4):
+                self._cache.popitem()
+        return [self._cache.get(word) or self._spell_new_word(word) for word in words]
+
+    def _spell_new_word(self, word: str) -> bytes:
+        """Plain words go straight to the model, which takes a quarter of the time of the steps around it."""
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            spelling = self._spell(word)
+        elif (stem := plain[1].lower()) == word:
+            tokens = self._tokenizer.model.tokenize(word.translate(self._letters_for_model))
+            spelling = array("I", [token.id for token in tokens]).tobytes()
+        else:
+            parts = filter(None, (stem, plain[2]))
+            spelling = b"".join([self._cache.get(part) or self._spell_new_word(part) for part in parts])
+        if len(word) <= _CACHED_LENGTH:
+            self._cache[word] = spelling
+        return spelling
 
 
 class RankTokenizer:

@@ -59,6 +59,11 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizer, ids_of, te
     assert [run.tolist() for run in tokenizer.encode(pa.array(texts)).runs()] == list(map(ids_of, texts))
 
 
+def test_every_latin_letter_and_closing_mark_is_encoded_as_in_a_whole_text(tokenizer, ids_of):
+    text = " ".join(f"{chr(code)}a{chr(code)}{mark}" for code in range(0x180) for mark in ["", *".,;:!?'"])
+    assert tokenizer.encode(pa.array([text])).values.tolist() == ids_of(text)
+
+
 def test_a_full_word_cache_changes_no_ids(ids_of, monkeypatch):
     monkeypatch.setattr("crosscurrent.llm.subwords._CACHED_WORDS", 8)
     tokenizer, chance = queries.training_tokenizer(), random.Random(1)
@@ -107,7 +112,7 @@ def test_odd_rows_round_trip_through_assembled_sequences(spark, tokenizer, ids_o
 
 @pytest.mark.parametrize("doc_id", [5, None])
 def test_a_flood_of_repeated_rows_is_all_packed_and_spread_over_shards(spark, tokenizer, doc_id):
-    docs = spark.range(5000, numPartitions=2).select(F.lit(doc_id).cast("long").alias("doc_id"), F.lit("a").alias("text"))
+    docs = spark.range(5000, numPartitions=2).withColumns({"doc_id": F.lit(doc_id).cast("long"), "text": F.lit("a")})
     pieces = packing.cut_pieces(docs, tokenizer)
     assert max(rows(pieces.groupBy("shard").count(), "count")) < (1300,)
     assert len(set(rows(packing.place_pieces(pieces), "sequence_id", "offset"))) == 5000
