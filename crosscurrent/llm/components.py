@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from crosscurrent.operators.hot_keys import join_skewed
 from crosscurrent.sources.scratch import Keep
 
+_EDGES = "node long, component long"
 _EDGES_AT_ONCE = 1_000_000
 
 
@@ -31,13 +32,13 @@ def _stars(edges: np.ndarray) -> np.ndarray:
 
 
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn edges that are sorted by their node into stars, a bounded number at a time."""
+    """Turn edges into stars, a bounded number at a time."""
     held, n_held = [np.empty((2, 0), np.int64)], 0
     for batch in batches:
         held.append(np.stack([batch["node"], batch["component"]]))
         n_held += len(batch)
         if n_held >= _EDGES_AT_ONCE:
-            # The last node may have more edges to come, so its edge waits for them.
+            # In sorted input, the last node may have more edges to come, so its edge waits for them.
             stars = _stars(np.hstack(held))
             held, n_held = [stars[:, -1:]], 0
             yield pa.record_batch(list(stars[:, :-1]), ["node", "component"])
@@ -52,17 +53,18 @@ def _settled(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame, keep: Keep) -> DataFrame:
-    """From two columns of linked long ids, each ``node`` with the smallest id of its ``component``.
+    """From two stored columns of linked long ids, each ``node`` with the smallest id of its ``component``.
 
-    The smallest ids themselves get no row. Each pass merges the targets of a node inside its task and
-    then lets every edge skip one step, so even long chains need only logarithmically many passes.
-    Edges are dealt by their larger end, which scatters the members of a large group.
+    The smallest ids themselves get no row. Tasks first contract the links as they lie, a million at a time,
+    which settles a small graph. Each further pass lets every edge skip one step and merges the targets
+    of a node inside its task, so even long chains need only logarithmically many. Edges are dealt by
+    their larger end, which scatters the members of a large group.
     """
     edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("component"))
-    while True:
-        edges = keep(edges.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, edges.schema))
-        if _settled(edges):
-            return edges
+    edges = keep(edges.coalesce(links.count() // _EDGES_AT_ONCE + 1).mapInArrow(_contract, _EDGES))
+    while not _settled(edges):
         onward = edges.groupBy("node").agg(F.min("component")).toDF("component", "further")
         skipped = join_skewed(edges, onward, ["component"], "left")
-        edges = skipped.select("node", F.coalesce("further", "component").alias("component"))
+        skipped = skipped.select("node", F.coalesce("further", "component").alias("component"))
+        edges = keep(skipped.repartition("node").sortWithinPartitions("node").mapInArrow(_contract, _EDGES))
+    return edges

@@ -1,8 +1,10 @@
 """Group near-duplicate documents by MinHash with tensored banding.
 
 Each distinct shingle set gets about twenty *half keys* of three minhashes each, and every pair of half
-keys is the key of one table. Sets that share a bucket of any table are candidates, and every link is
-confirmed on the full sets.
+keys is the key of one table. Sets that share a key of any table are candidates, and every link is
+confirmed on the full sets. Tables are built in two levels: the shuffle gathers a *bucket* of sets by the
+first half of the key, and the task matches them by the second. A set thus travels once per half key
+rather than once per table.
 
 Groups need only a spanning tree of their links, so buckets are never expanded into pairs. Equal sets
 are collapsed first. Every other set tries its likeliest partner, which already joins most groups. In
@@ -12,6 +14,7 @@ cut into tiles, and no candidate is ever dropped.
 """
 
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import groupby, islice
@@ -52,6 +55,7 @@ class _Member(NamedTuple):
     doc_id: int
     component: int
     last_tried: int | None
+    halves: list[int]
     sketch: Sketch
 
 
@@ -101,16 +105,14 @@ def _suspects(sets: DataFrame, keep: Keep) -> DataFrame:
     return gathered.filter(F.size("halves") >= 2).select("doc_id", "halves", partner)
 
 
-def _with_table_keys(sets: DataFrame) -> DataFrame:
-    """One row per set and pair of its half keys, which together are the ``key`` of a bucket."""
-    firsts = sets.select("*", F.posexplode("halves").alias("place", "first"))
-    pairs = firsts.withColumn("second", F.explode(F.slice("halves", F.col("place") + 2, F.size("halves"))))
-    return pairs.withColumn("key", F.xxhash64("first", "second")).drop("halves", "place", "first", "second")
+def _in_buckets(sets: DataFrame) -> DataFrame:
+    """One row per set and half key, which is the ``key`` of the bucket for all table keys that start with it."""
+    return sets.withColumn("key", F.explode("halves"))
 
 
 def _open_buckets(state: DataFrame) -> DataFrame:
     """The buckets that hold several components and a member that is still seeking, outside their ``anchor``."""
-    sides = _with_table_keys(state).groupBy("key", "side", "component")
+    sides = _in_buckets(state).groupBy("key", "side", "component")
     sides = sides.agg(F.count("*").alias("size"), F.count_if("seeking").alias("n"))
     buckets = sides.groupBy("key").agg(
         F.sum("size").alias("size"),
@@ -125,7 +127,7 @@ def _open_buckets(state: DataFrame) -> DataFrame:
 
 def _tiles(state: DataFrame, buckets: DataFrame) -> DataFrame:
     """Cut each bucket into a grid in which every seeker (by row) meets every member (by column) once."""
-    members = join_salted(_with_table_keys(state), buckets, ["key"], "size", salt=["doc_id"])
+    members = join_salted(_in_buckets(state), buckets, ["key"], "size", salt=["doc_id"])
     members = members.withColumn("anchored", F.col("side") == F.col("anchor"))
     roles = F.when(F.col("seeking") & ~F.col("anchored"), F.lit([False, True])).otherwise(F.lit([False]))
     seeks = F.col("seeks")
@@ -142,19 +144,43 @@ def _tiles(state: DataFrame, buckets: DataFrame) -> DataFrame:
     )
 
 
-def _tile_candidates(tile: list[_Member], threshold: Fraction, quota: int) -> Iterator[tuple[int, int]]:
-    """For each seeker of a tile in id order, its next ``quota`` untried partners that the sketches allow."""
+def _places(mask: int) -> Iterator[int]:
+    """The positions of the set bits, in rising order."""
+    while mask:
+        yield (mask & -mask).bit_length() - 1
+        mask &= mask - 1
+
+
+def _tile_candidates(tile: list[_Member], first_half: int, threshold: Fraction, quota: int) -> Iterator[tuple]:
+    """For each seeker of a tile in id order, its next ``quota`` untried partners that the sketches allow.
+
+    Two sets may share many table keys; they are paired only under the smallest first half among them.
+    """
     targets = [member for member in tile if not member.seeks]
+    ids = [target.doc_id for target in targets]
+    # Sets of targets are bit masks. ``tables[half]`` holds those with the table key (first_half, half).
+    tables, components, anchored = defaultdict(int), defaultdict(int), 0
+    for place, target in enumerate(targets):
+        anchored |= target.anchored << place
+        components[target.component] |= 1 << place
+        for half in target.halves:
+            tables[half] |= 1 << place
+
     # Sets are similar only if those members that just one has are at most this share of their summed sizes.
     spare, whole = ((1 - threshold) / (1 + threshold)).as_integer_ratio()
-    for _, _, doc_id, component, last_tried, sketch in (member for member in tile if member.seeks):
-        tried = 0 if last_tried is None else bisect_right(targets, last_tried, key=lambda target: target.doc_id)
+    for _, _, doc_id, component, last_tried, halves, sketch in (member for member in tile if member.seeks):
+        met, ruled_out = 0, components[component] | ~(anchored | (1 << bisect_right(ids, doc_id)) - 1)
+        if last_tried is not None:
+            ruled_out |= (1 << bisect_right(ids, last_tried)) - 1
+        for half in halves:
+            if half > first_half:
+                met |= tables[half]
+            elif half < first_half:
+                ruled_out |= tables[half]
         pairs = (
-            (doc_id, partner)
-            for _, anchored, partner, other_component, _, other in islice(targets, tried, None)
-            if (anchored or partner < doc_id)
-            and other_component != component
-            and sketch.least_difference(other) * whole <= spare * (sketch.size + other.size)
+            (doc_id, other.doc_id)
+            for other in map(targets.__getitem__, _places(met & ~ruled_out))
+            if sketch.least_difference(other.sketch) * whole <= spare * (sketch.size + other.sketch.size)
         )
         yield from islice(pairs, quota)
 
@@ -165,9 +191,9 @@ def _next_candidates(state: DataFrame, buckets: DataFrame, threshold: Fraction,
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         pairs = set()
-        for _, tile in groupby(rows, key=lambda row: row[:2]):
+        for (first_half, _), tile in groupby(rows, key=lambda row: row[:2]):
             members = [_Member(*row[2:-2], Sketch.read(*row[-2:])) for row in tile]
-            for pair in _tile_candidates(members, threshold, quota):
+            for pair in _tile_candidates(members, first_half, threshold, quota):
                 pairs.add(pair)
                 if len(pairs) == _PAIRS_PER_BATCH:
                     yield pa.record_batch(list(zip(*pairs)), ["doc_id", "partner"])
@@ -209,7 +235,8 @@ def _components(docs: DataFrame, signatures: DataFrame, settings: _Settings, kee
     sets = signatures.join(broadcast_if_few(copies.select("doc_id")), "doc_id", "left_anti")
     suspects = keep(_suspects(sets, keep).join(signatures.select("doc_id", "n_shingles", "sketch"), "doc_id"))
     texts = keep(docs.join(broadcast_if_few(suspects.select("doc_id")), "doc_id", "left_semi"))
-    components = connected_components(_confirm(suspects.dropna(subset="partner"), texts, settings).union(copies), keep)
+    links = keep(_confirm(suspects.dropna(subset="partner"), texts, settings))
+    components = connected_components(links.union(copies), keep)
 
     # A set's side is its component after the first links. It fixes who seeks whom, so that a seeker's
     # partners stay the same from pass to pass and ``last_tried`` can tell how far it has come.
@@ -217,6 +244,8 @@ def _components(docs: DataFrame, signatures: DataFrame, settings: _Settings, kee
     state, quota = keep(_regroup(suspects.drop("partner"), components).withColumns(start)), _FIRST_QUOTA
     while (buckets := keep(_open_buckets(state))).count():
         pairs = keep(_next_candidates(state, buckets, settings.threshold, quota))
+        if not pairs.count():
+            break
         if (links := keep(_confirm(pairs, texts, settings))).count():
             components = connected_components(links.union(components), keep)
         unfinished = pairs.filter(F.col("place") == quota).select("doc_id", F.col("partner").alias("last_tried"))

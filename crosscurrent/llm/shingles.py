@@ -81,8 +81,8 @@ class Banding(NamedTuple):
 
 
 def parity_sketch(members: np.ndarray) -> bytes:
-    """One bit per cell, set if an odd number of members fall there, with one or two cells per member."""
-    n_cells = max(1 << len(members).bit_length(), 64)
+    """One bit per cell, set if an odd number of members fall there, with at least two cells per member."""
+    n_cells = max(2 << len(members).bit_length(), 1024)
     counts = np.bincount((members & np.uint64(n_cells - 1)).view(np.int64), minlength=n_cells)
     return np.packbits(counts & 1, bitorder="little").tobytes()
 
