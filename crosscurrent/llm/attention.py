@@ -72,11 +72,12 @@ def _exp(logits: np.ndarray) -> np.ndarray:
 
     It is within 6% of the true one. Every softmax divides by its own sum, so probabilities stay exact.
     """
-    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
-    logits *= 2**23 / math.log(2)
-    bits = logits.astype(np.int32)
+    values = logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits).reshape(-1)
+    values *= 2**23 / math.log(2)
+    bits = values.view(np.int32)
+    np.copyto(bits, values, casting="unsafe")
     bits += 127 << 23
-    return bits.view(np.float32)
+    return values.reshape(logits.shape)
 
 
 class _Pass:
@@ -91,7 +92,8 @@ class _Pass:
     ):
         self.weights, self.priors = weights, priors
         window, width = weights.position.shape
-        self.inputs = weights.embedding.take(windows, axis=0) + weights.position
+        self.inputs = weights.embedding.take(windows, axis=0)
+        self.inputs += weights.position
         flat = self.inputs.reshape(-1, width)
         self.queries = (flat @ weights.match).reshape(self.inputs.shape)
         self.attention = _exp(self.queries @ self.inputs.mT)
@@ -104,7 +106,9 @@ class _Pass:
         groups = subgroups // _BRANCHES
         order = np.argsort(groups, kind="stable")
         self.places, self.group_sizes = places[order], np.bincount(groups, minlength=_BRANCHES)
-        self.hidden = np.maximum(flat + self.context @ weights.value, _FLOOR).take(self.places, axis=0)
+        residual = self.context @ weights.value
+        residual += flat
+        self.hidden = residual.clip(_FLOOR, np.inf, out=residual).take(self.places, axis=0)
         # For each softmax head, its level and the sorted positions that it serves.
         self.spans = [(0, slice(None)), *[(1, slice(*ends)) for ends in pairwise(bounds_of(self.group_sizes).tolist())]]
         logits = np.empty((2, len(places), _BRANCHES), flat.dtype)

@@ -31,7 +31,7 @@ def encode(docs: DataFrame, tokenizer: RankTokenizer) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text", 8 << 20):
+        for batch in in_chunks(batches, "text", 12 << 20):
             ids = shared.value.encode(pc.ascii_lower(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_binary()})
 

@@ -13,7 +13,7 @@ from crosscurrent.llm.subwords import JsonTokenizer, RankTokenizer, vocabulary_p
 from crosscurrent.llm.url_filter import judge_urls, rule_table
 from crosscurrent.llm.word_frequency import count_words, frequency_scores
 from crosscurrent.sources.inputs import table_path
-from crosscurrent.sources.scratch import stage, staged
+from crosscurrent.sources.scratch import stage, workspace
 
 # Verdict, host and path of each URL rule.
 URL_RULES = (
@@ -115,10 +115,11 @@ def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's log10 probability by word frequencies and by the attention model. A tenth informs neither."""
     docs, held_out = read(spark, folder, "documents").select("doc_id", "text"), _fold(10) == 0
-    with staged(count_words(docs.filter(~held_out))) as counts:
-        base = frequency_scores(docs, counts).withColumnRenamed("score", "base_score")
     tokenizer = RankTokenizer(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
-    with staged(language_model.encode(docs, tokenizer)) as encoded:
+    with workspace(spark) as keep:
+        encoded = keep(language_model.encode(docs, tokenizer))
+        counts = keep(count_words(encoded.filter(~held_out), tokenizer))
+        base = frequency_scores(encoded, tokenizer, counts).withColumnRenamed("score", "base_score")
         model = language_model.train(encoded.filter(~held_out), tokenizer)
         scores = stage(language_model.score(encoded, tokenizer, model))
     columns = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "n_subwords"]

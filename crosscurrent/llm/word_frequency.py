@@ -1,11 +1,13 @@
 """Score texts by the corpus frequency of their words, the yardstick for any better language model.
 
-A text's tokens are its words, with A-Z lower-cased, and then one end, which is counted as the empty word.
+Both work on the rows of ``language_model.encode``, so texts are read and split only once. A text's
+tokens are its words, each known by the bytes of its subword ids, and then one end.
+
 The vocabulary grows with the corpus. Only a bounded number of its most frequent words is broadcast;
 they would be the hot keys of a join, and leave few occurrences for the join that serves all others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,32 +15,47 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.llm.rows import documents_of
-from crosscurrent.llm.words import in_chunks, owners, split_words
-from crosscurrent.operators.hot_keys import join_skewed
+from crosscurrent.llm.subwords import RankTokenizer
+from crosscurrent.llm.words import Ragged, in_chunks
 from crosscurrent.sources.scratch import stage, staged
 
-END = ""
-
 _CHUNK_BYTES = 16 << 20
 _MAX_BROADCAST_WORD_BYTES = 64
 
 
-def count_words(docs: DataFrame) -> DataFrame:
+def _token_reader(tokenizer: RankTokenizer) -> Callable[[pa.BinaryArray], tuple[pa.BinaryArray, Ragged]]:
+    """A function from encoded texts to their distinct tokens and each text's positions among them."""
+    opens_word, id_type = tokenizer.opens_word, tokenizer.id_type
+
+    def read(encoded: pa.BinaryArray) -> tuple[pa.BinaryArray, Ragged]:
+        ids, bounds = Ragged.from_binary(encoded, id_type)
+        starts = np.flatnonzero(np.append(opens_word[ids], True))
+        tokens = Ragged(ids, starts).to_binary().dictionary_encode()
+        return tokens.dictionary, Ragged(tokens.indices.to_numpy(), np.searchsorted(starts, bounds))
+
+    return read
+
+
+def count_words(encoded: DataFrame, tokenizer: RankTokenizer) -> DataFrame:
     """Every ``word`` of the documents, the end included, with its number ``n`` of occurrences."""
+    read = _token_reader(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text", _CHUNK_BYTES):
-            vocabulary, words = split_words(pc.ascii_lower(batch["text"]))
-            yield pa.record_batch({"word": vocabulary, "n": np.bincount(words.values)})
-            yield pa.record_batch({"word": [END], "n": [len(batch)]})
+        for batch in in_chunks(batches, "ids", _CHUNK_BYTES):
+            vocabulary, tokens = read(batch["ids"])
+            yield pa.record_batch({"word": vocabulary, "n": np.bincount(tokens.values)})
 
-    partial = documents_of(docs).select("text").mapInArrow(count, "word string, n long")
+    # These rows are already partial sums, so they go into the shuffle as they are.
+    partial = encoded.select("ids").mapInArrow(count, "word binary, n long").repartition("word")
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 def frequency_scores(
-    docs: DataFrame, counts: DataFrame, smoothing: float = 0.1, broadcast_words: int = 500_000
+    encoded: DataFrame,
+    tokenizer: RankTokenizer,
+    counts: DataFrame,
+    smoothing: float = 0.1,
+    broadcast_words: int = 500_000,
 ) -> DataFrame:
     """Score each document by stored ``counts`` from ``count_words``.
 
@@ -46,36 +63,36 @@ def frequency_scores(
     ``score``, the sum over its tokens of log10((n + smoothing) / (N + smoothing * (distinct tokens + 1))).
     A null or empty text has the end as its only token. ``broadcast_words`` changes no result.
     """
-    band = F.floor(8 * F.log2("n"))
+    band, read = F.floor(8 * F.log2("n")), _token_reader(tokenizer)
     bands = counts.groupBy(band).agg(F.count("*"), F.sum("n")).collect()
     n_distinct, n_all, lowest_band = 0, 0, float("inf")
     for number, n_words, n_occurrences in sorted(bands, reverse=True):
         n_distinct, n_all = n_distinct + n_words, n_all + n_occurrences
         lowest_band = number if n_distinct <= broadcast_words else lowest_band
-    is_frequent = (band >= lowest_band) & (F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES)
-    frequent = docs.sparkSession.sparkContext.broadcast(counts.filter(is_frequent | (F.col("word") == END)).toArrow())
+    is_frequent = (band >= lowest_band) & (F.length("word") <= _MAX_BROADCAST_WORD_BYTES)
+    frequent = encoded.sparkSession.sparkContext.broadcast(counts.filter(is_frequent).toArrow().combine_chunks())
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text", _CHUNK_BYTES // 2):
-            vocabulary, words = split_words(pc.ascii_lower(batch["text"]))
-            places = pc.index_in(pa.concat_arrays([vocabulary, pa.array([END])]), frequent.value["word"])
-            n = frequent.value["n"].take(places).fill_null(0).to_numpy()
-            gains, rare = np.log10(1 + n / smoothing), np.flatnonzero((n == 0)[words.values])
-            rare_bounds = np.searchsorted(rare, words.bounds)
+        for batch in in_chunks(batches, "ids", _CHUNK_BYTES):
+            vocabulary, tokens = read(batch["ids"])
+            n = frequent.value["n"].take(pc.index_in(vocabulary, frequent.value["word"])).fill_null(0).to_numpy()
+            gains, rare = np.log10(1 + n / smoothing), np.flatnonzero((n == 0)[tokens.values])
+            rare_bounds = np.searchsorted(rare, tokens.bounds)
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
-                    "n_tokens": words.lengths + 1,
-                    "n_known": words.lengths - np.diff(rare_bounds) + (n[-1] > 0),
-                    "gain": np.bincount(owners(words.lengths), gains[words.values], len(batch)) + gains[-1],
-                    "rare": pa.ListArray.from_arrays(rare_bounds, vocabulary.take(words.values[rare])),
+                    "n_tokens": tokens.lengths,
+                    "n_known": tokens.lengths - np.diff(rare_bounds),
+                    "gain": np.add.reduceat(gains[tokens.values], tokens.bounds[:-1]),
+                    "rare": pa.ListArray.from_arrays(rare_bounds, vocabulary.take(tokens.values[rare])),
                 }
             )
 
     # A token's gain is how much higher it scores than one that was never seen.
-    columns = "doc_id long, n_tokens long, n_known long, gain double, rare array<string>"
-    with staged(documents_of(docs).mapInArrow(score_frequent, columns)) as partial:
-        rare = join_skewed(partial.select("doc_id", F.explode("rare").alias("word")), counts, ["word"])
+    columns = "doc_id long, n_tokens long, n_known long, gain double, rare array<binary>"
+    with staged(encoded.select("doc_id", "ids").mapInArrow(score_frequent, columns)) as partial:
+        # Both sides come straight from an exchange, so Spark can still split a word that floods only these texts.
+        rare = partial.select("doc_id", F.explode("rare").alias("word")).join(counts, "word")
         gain = F.log10(1 + F.col("n") / smoothing)
         rest = rare.groupBy("doc_id").agg(F.count("*").alias("n_rare"), F.sum(gain).alias("rare_gain"))
         unseen = F.col("n_tokens") * F.log10(F.lit(smoothing / (n_all + smoothing * (n_distinct + 1))))
