@@ -29,7 +29,7 @@ def test_the_query_equals_plain_matching(spark, sample_folder, tmp_path):
         assert "Python" not in final_plan(result) and "html" not in final_plan(result)
 
 
-@pytest.mark.parametrize("changed", [{}, {"_BROADCAST_BYTES": 0}, {"_PREFIX_BYTES": 0}], ids=["", "shuffled", "colliding"])
+@pytest.mark.parametrize("changed", [{}, {"_BROADCAST_BYTES": 0}, {"_PREFIX_BYTES": 0}], ids=str)
 def test_precedence(spark, monkeypatch, changed):
     for name, value in changed.items():
         monkeypatch.setattr(url_filter, name, value)
