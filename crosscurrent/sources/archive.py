@@ -17,6 +17,9 @@ from crosscurrent.sources.scratch import stage
 # The request parameters that a compacted archive keeps as columns.
 TYPED_PARAMS = ("series_code", "start_period", "end_period", "keyword")
 
+# By default a stream skips files that are a week older than its newest, as restored or moved ones are.
+ANY_FILE_AGE = "365000d"
+
 # Patterns that would leave the folder, break a path or hide a file from Spark, with their escapes.
 _NAME_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\\": "%5C", r"\x00": "%00", r"\A\.": "%2E", r"\A_": "%5F"}
 _MAX_NAME_BYTES = 255
@@ -96,7 +99,7 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 def follow_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Read a folder's non-empty files as a stream, each once: a file that is later replaced isn't read again."""
     reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-    return _as_text(reader.format("binaryFile").option("maxFilesPerTrigger", files_per_batch).load(folder))
+    return _as_text(reader.load(folder, "binaryFile", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE))
 
 
 def _as_text(stored: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from crosscurrent.schema import SCHEMAS, require_columns
 from crosscurrent.sources import files
-from crosscurrent.sources.archive import read_folder, unpack
+from crosscurrent.sources.archive import ANY_FILE_AGE, read_folder, unpack
 from crosscurrent.sources.tables import Table
 
 
@@ -48,4 +48,5 @@ def follow(spark: SparkSession, path: str, name: str, files_per_batch: int = 100
         # A file stream needs a folder or a pattern; this pattern matches the one file.
         folder, slash, file_name = path.rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(path)

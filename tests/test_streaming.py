@@ -1,5 +1,7 @@
 """Streams reach the batch result whatever the order of arrival, also when a batch fails halfway."""
 
+import os
+import time
 from functools import partial
 
 import pytest
@@ -26,7 +28,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("query", JOBS)
-def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward_folder, tmp_path, query):
+def test_shuffled_batches_a_stop_and_a_back_dated_file_change_nothing(spark, awkward_folder, tmp_path, query):
     job, name, kept = JOBS[query]
     if job is figures.maintain_long:
         job = partial(job, registry=load(spark, awkward_folder, "metric_registry"))
@@ -44,6 +46,8 @@ def test_shuffled_batches_and_a_stop_change_nothing(spark, awkward_folder, tmp_p
         run()
     land(2, arrivals[:5])
     land(3, [])
+    a_year_ago = time.time() - 366 * 86400
+    os.utime(tmp_path / "landing" / "2.parquet", (a_year_ago, a_year_ago))
     run()
     verify(query, published(spark, tmp_path / kept).drop("pos", "winners").toArrow(), awkward_folder)
 
@@ -83,5 +87,7 @@ def test_a_refetch_that_changes_nothing_writes_nothing(spark, tmp_path):
     for day, n_months, n_versions in ((1, 2, 1), (2, 2, 1), (3, 3, 2)):
         content = awkward.envelope(awkward.observations(range(n_months)))
         (tmp_path / "raw" / f"a_2025-01-0{day}.json").write_text(content)
+        if day == 3:
+            os.utime(tmp_path / "raw" / "a_2025-01-03.json", (0, 0))
         figures.maintain_long(follow_folder(spark, str(tmp_path / "raw")), registry, str(tmp_path)).awaitTermination()
         assert (long.read().count(), long.version()) == (n_months, n_versions)
