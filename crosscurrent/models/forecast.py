@@ -1,4 +1,4 @@
-"""Forecast a year of monthly volumes from the years before it.
+"""Forecast a year of monthly volumes from all the years before it.
 
 On a log scale each series has a level, a yearly growth and a month-of-year pattern. All three are
 medians, so that a slipped decimal point moves none of them. Growth fades as a channel matures, so
@@ -16,7 +16,6 @@ from crosscurrent.operators.reshape import monthly_totals
 from crosscurrent.schema import ENTITY, RIVALS, Keys
 from crosscurrent.sources.scratch import checkpoint
 
-_HISTORY_YEARS = 6
 # The share of growth expected to persist when no series is long enough to measure it.
 _DEFAULT_PERSISTENCE = 0.8
 
@@ -64,11 +63,11 @@ def _median(values: Column) -> Column:
 def _fit_series(wide: DataFrame, year: int, channels: Sequence[str], by: Keys) -> DataFrame:
     """One row per series: its mid-year level, its last two yearly growths and its twelve months."""
     series = [*by, "channel"]
-    recent = wide.filter(F.col("period").between(f"{year - _HISTORY_YEARS:04}-01-01", f"{year:04}-12-31"))
+    history = wide.filter(F.col("period") <= f"{year:04}-12-31")
     volumes = [F.struct(F.lit(name).alias("channel"), F.col(f"{name}_volume").alias("volume")) for name in channels]
     t, y = F.col("t"), F.col("y")
     monthly = (
-        monthly_totals(recent, [f"{name}_volume" for name in channels], by)
+        monthly_totals(history, [f"{name}_volume" for name in channels], by)
         .select(*by, (F.col("month") - january_of(year)).alias("t"), F.inline(F.array(*volumes)))
         .withColumn("y", F.when((t < 0) & (F.col("volume") > 0), F.log("volume")))
     )
