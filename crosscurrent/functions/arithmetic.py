@@ -36,6 +36,26 @@ def rounded_quotient(numerator: Column, divisor: Column, factor: int, places: in
     return F.rint(settled) / 10**places + 0.0
 
 
+def compare_ratios(one: tuple[Column, Column], other: tuple[Column, Column]) -> Column:
+    """The exact sign of the difference of two ratios, each a numerator and a positive divisor below 1e24.
+
+    The cross products need 60 digits, so they are formed from halves of 15. Once the leading parts of
+    their difference outweigh anything that can follow, only their sign is carried on.
+    """
+    base, decisive = F.lit(10**15), F.lit(10**17)
+
+    def halves(figure: Column) -> tuple[Column, Column]:
+        millionths = (figure.cast("decimal(30,6)") * 10**6).cast("decimal(30,0)")
+        low = millionths % base
+        return ((millionths - low) / base).cast("decimal(15,0)"), low.cast("decimal(15,0)")
+
+    (a1, a0), (b1, b0), (c1, c0), (d1, d0) = map(halves, (*one, *other))
+    difference = a1 * d1 - c1 * b1
+    for part in (a1 * d0 + a0 * d1 - c1 * b0 - c0 * b1, a0 * d0 - c0 * b0):
+        difference = F.least(F.greatest(difference, -decisive), decisive).cast("decimal(18,0)") * base + part
+    return F.signum(difference)
+
+
 def middle_pair_sum(values: Column) -> Column:
     """Twice the median of an array without nulls, which stays exact for decimals; null if it is empty."""
     ordered, size = F.sort_array(values), F.size(values)

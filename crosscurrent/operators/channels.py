@@ -14,21 +14,26 @@ from crosscurrent.schema import ENTITY, Keys
 
 _PAIR = "struct<challenger:string,incumbent:string,n_common:bigint,n_ahead:bigint,first_ahead:date,ahead_now:boolean>"
 
-# Decimal sums of amounts above this could overflow, so such amounts are summed as doubles.
-_EXACT_BELOW = 1e27
+# An amount can have 47 digits and a decimal only 38, so it is held exactly as high * _SPLIT + low.
+_SPLIT = 10**8
 
 
 def _in_base_units(long: DataFrame, metric_units: DataFrame) -> DataFrame:
-    """Add each figure's amount in two parts, ``exact`` and ``huge``, one of which is zero."""
-    rough = F.col("value").cast("double") * F.col("unit_factor")
-    fits = F.abs(rough) < _EXACT_BELOW
-    exact = F.when(fits, F.col("value") * F.col("unit_factor")).otherwise(0)
-    return long.join(metric_units, "metric").withColumns({"exact": exact, "huge": F.when(fits, 0.0).otherwise(rough)})
+    """Add each figure's amount in its two parts, ``high`` and ``low``."""
+    high = F.expr(f"value div {_SPLIT}").cast("decimal(14,0)") * F.col("unit_factor")
+    low = (F.col("value") % _SPLIT).cast("decimal(14,6)") * F.col("unit_factor")
+    return long.join(metric_units, "metric").withColumns({"high": high, "low": low})
 
 
 def _amount_where(column: str, label: str) -> Column:
     """Aggregate: both parts of the amount of the rows with a label."""
-    return F.struct(*[F.sum(F.when(F.col(column) == label, F.col(part))).alias(part) for part in ("exact", "huge")])
+    return F.struct(*[F.sum(F.when(F.col(column) == label, F.col(part))).alias(part) for part in ("high", "low")])
+
+
+def _joined(high: Column, low: Column) -> Column:
+    """An amount as a double with the exact sign. Wherever its parts could cancel, they are added as decimals."""
+    exact = (high.try_cast("decimal(23,0)") * _SPLIT).cast("decimal(37,6)") + low
+    return F.coalesce(exact.cast("double"), high.cast("double") * _SPLIT + low)
 
 
 def channel_mix(long: DataFrame, metric_units: DataFrame, by: Keys = ENTITY) -> DataFrame:
@@ -41,10 +46,10 @@ def channel_mix(long: DataFrame, metric_units: DataFrame, by: Keys = ENTITY) ->
     year = Window.partitionBy(*by, "yr")
 
     def own(kind: str) -> Column:
-        return F.col(f"{kind}.exact") + F.col(f"{kind}.huge")
+        return _joined(F.col(f"{kind}.high"), F.col(f"{kind}.low"))
 
     def share(kind: str) -> Column:
-        whole = F.sum(f"{kind}.exact").over(year) + F.sum(f"{kind}.huge").over(year)
+        whole = _joined(F.sum(f"{kind}.high").over(year), F.sum(f"{kind}.low").over(year))
         return (100 * quotient(own(kind), whole)).alias(f"{kind}_share_pct")
 
     return totals.select(
@@ -71,7 +76,7 @@ def pair_crossovers(long: DataFrame, metric_units: DataFrame, by: Keys = ENTITY)
     amounts = {channel: _amount_where("channel", channel) for channel in channels}
 
     def lead(one: Column, other: Column) -> Column:
-        return F.signum((one["exact"] - other["exact"]) + (one["huge"] - other["huge"])).cast("int")
+        return F.signum(_joined(one["high"] - other["high"], one["low"] - other["low"])).cast("int")
 
     def compare(pair: str, side: int) -> Column:
         outcomes = (

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosscurrent.functions.arithmetic import quotient, rounded_quotient
+from crosscurrent.functions.arithmetic import compare_ratios, quotient, rounded_quotient
 from crosscurrent.functions.months import calendar_year
 from crosscurrent.operators.reshape import annual_totals
 from crosscurrent.schema import ENTITY, RIVALS, TICKET_SCALE, Keys, Rivals, metrics_of
@@ -118,9 +118,14 @@ def divergence(wide: DataFrame, rivals: Rivals = RIVALS, by: Keys = ENTITY) -> D
     usable = _complete_years(wide, rivals, by)
     for metric in rivals.metrics:
         usable = usable.filter(F.col(metric) > 0)
-    old, new = F.col("old"), F.col("new")
-    steps = usable.withColumns({"old": ticket(rivals.incumbent), "new": ticket(rivals.challenger)}).withColumns(
-        {"ratio": old / new, "rose": old > F.lag(old).over(years), "fell": new < F.lag(new).over(years)}
+
+    def change(channel: str) -> Column:
+        value, volume, before = f"{channel}_value", f"{channel}_volume", F.col("before")
+        return compare_ratios((F.col(value), F.col(volume)), (before[value], before[volume]))
+
+    old, new = rivals
+    steps = usable.withColumn("before", F.lag(F.struct(*rivals.metrics)).over(years)).withColumns(
+        {"ratio": ticket(old) / ticket(new), "rose": change(old) > 0, "fell": change(new) < 0}
     )
     return (
         steps.groupBy(*by)
