@@ -73,7 +73,7 @@ def response_spans(files: DataFrame, min_records: int = 0) -> DataFrame:
 
 def truncated(files: DataFrame, cap: int = api.RECORD_CAP) -> DataFrame:
     """The responses that hit the API's cap before the end of their range, and where the rest starts."""
-    capped = response_spans(files, cap).withColumn("next_start", F.date_add(F.last_day("last_period"), 1))
+    capped = response_spans(files, cap).withColumn("next_start", F.date_add("last_period", 1))
     return capped.filter(F.col("next_start") <= F.col("end_period")).select(
         "file_name", "series_code", "n_records", "last_period", "next_start", "end_period"
     )

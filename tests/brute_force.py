@@ -190,8 +190,8 @@ def truncated_responses(tables):
         if name.endswith(".json") and len(records) >= 120 and end:
             periods = [period_of(dig(record, keys_of(records[0])[0])) for record in records]
             last = max(filter(None, periods), default=end)
-            if (last.year, last.month) < (end.year, end.month):
-                following = (last.replace(day=1) + timedelta(31)).replace(day=1)
+            if last < end:
+                following = last + timedelta(1)
                 yield name, dig(envelope, "params", "series_code", kind=str), len(records), last, following, end
 
 
