@@ -7,10 +7,10 @@ doubling instead keeps one row per entity and pass, and needs only log2(depth) p
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.operators.hot_keys import join_summary
+from crosscurrent.operators.hot_keys import join_skewed
 from crosscurrent.operators.reshape import annual_totals, sums
 from crosscurrent.schema import RIVALS, Keys
-from crosscurrent.sources.scratch import stage
+from crosscurrent.sources.scratch import Keep, checkpoint, workspace
 
 # Totals are staged after this many passes, which keeps plans and recomputation short.
 _PASSES_PER_PLAN = 4
@@ -24,29 +24,30 @@ def consolidate(wide: DataFrame, entities: DataFrame, metrics: Keys = tuple(RIVA
     measures = ["n_reporting", *metrics]
     yearly = annual_totals(wide, metrics).join(entities, "entity_id", "left_semi")
     yearly = yearly.withColumn("n_reporting", F.lit(1).cast("long")).select("entity_id", "yr", *measures)
-    strides, endless = _climb(entities)
-    if endless is None:
-        return _push_up(yearly, strides, measures)
+    with workspace(wide.sparkSession) as keep:
+        strides, endless = _climb(entities, keep)
+        if endless is None:
+            return checkpoint(_push_up(yearly, strides, measures, keep))
 
-    yearly = stage(yearly)
-    loops = _name_loops(endless)
-    drains = join_summary(endless, loops.withColumnRenamed("entity_id", "ancestor"), ["ancestor"])
-    loop_totals = yearly.join(drains, "entity_id").groupBy("loop", "yr").agg(*sums(measures))
-    off_loops = _push_up(yearly, strides, measures).join(loops, "entity_id", "left_anti")
-    return off_loops.unionByName(join_summary(loops, loop_totals, ["loop"]).drop("loop"))
+        yearly = keep(yearly)
+        loops = _name_loops(endless, keep)
+        drains = join_skewed(endless, loops.withColumnRenamed("entity_id", "ancestor"), ["ancestor"])
+        loop_totals = yearly.join(drains, "entity_id").groupBy("loop", "yr").agg(*sums(measures))
+        off_loops = _push_up(yearly, strides, measures, keep).join(loops, "entity_id", "left_anti")
+        return checkpoint(off_loops.unionByName(join_skewed(loops, loop_totals, ["loop"]).drop("loop")))
 
 
-def _double(hop: DataFrame) -> DataFrame:
+def _double(hop: DataFrame, keep: Keep) -> DataFrame:
     """From each entity's ``ancestor`` n steps up, and the ``lowest`` id on the way, get those for 2n steps."""
     onward = hop.toDF("ancestor", "further", "further_lowest")
-    return stage(
-        hop.join(onward, "ancestor").select(
+    return keep(
+        join_skewed(hop, onward, ["ancestor"]).select(
             "entity_id", F.col("further").alias("ancestor"), F.least("lowest", "further_lowest").alias("lowest")
         )
     )
 
 
-def _climb(entities: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
+def _climb(entities: DataFrame, keep: Keep) -> tuple[list[DataFrame], DataFrame | None]:
     """The ancestors 1, 2, 4, ... steps up, until every chain has ended or entered a loop.
 
     The second result takes each chain that never ends to an entity on its loop; it is ``None``
@@ -54,7 +55,7 @@ def _climb(entities: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
     """
     links = entities.select("entity_id", F.col("parent_id").alias("ancestor"), F.col("parent_id").alias("lowest"))
     listed = entities.select(F.col("entity_id").alias("ancestor"))
-    hops = [stage(links.join(listed, "ancestor", "left_semi").select(links.columns))]
+    hops = [keep(join_skewed(links, listed, ["ancestor"]).select(links.columns))]
     reached = None
     while True:
         previously, reached = reached, hops[-1].select("ancestor").distinct().count()
@@ -62,24 +63,24 @@ def _climb(entities: DataFrame) -> tuple[list[DataFrame], DataFrame | None]:
             return hops[:-1], None
         if reached == previously:
             return hops[:-2], hops[-1]
-        hops.append(_double(hops[-1]))
+        hops.append(_double(hops[-1], keep))
 
 
-def _name_loops(endless: DataFrame) -> DataFrame:
+def _name_loops(endless: DataFrame, keep: Keep) -> DataFrame:
     """The entities on loops, each with the lowest id on its ``loop``."""
-    members = stage(endless.join(endless.select(F.col("ancestor").alias("entity_id")).distinct(), "entity_id"))
+    members = keep(endless.join(endless.select(F.col("ancestor").alias("entity_id")).distinct(), "entity_id"))
     # An entity sees itself as the lowest only once its stride has gone all the way around.
     all_named = F.count_distinct("lowest") == F.count_if(F.col("lowest") == F.col("entity_id"))
     while not members.agg(all_named).first()[0]:
-        members = _double(members)
+        members = _double(members, keep)
     return members.select("entity_id", F.col("lowest").alias("loop"))
 
 
-def _push_up(totals: DataFrame, strides: list[DataFrame], measures: Keys) -> DataFrame:
+def _push_up(totals: DataFrame, strides: list[DataFrame], measures: Keys, keep: Keep) -> DataFrame:
     """Add every total to the ancestor one stride up, which doubles the depth that the totals cover."""
     for done, stride in enumerate(strides):
         if done and done % _PASSES_PER_PLAN == 0:
-            totals = stage(totals)
+            totals = keep(totals)
         receivers = F.explode(F.array("entity_id", "ancestor"))
         sent = totals.join(stride, "entity_id", "left").withColumn("entity_id", receivers).dropna(subset="entity_id")
         totals = sent.groupBy("entity_id", "yr").agg(*sums(measures))

@@ -6,7 +6,7 @@ A series owns the files named ``PREFIX*_*.json`` for any of its prefixes in the
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crosscurrent.operators.hot_keys import number_rows
+from crosscurrent.operators.hot_keys import join_skewed, number_rows
 from crosscurrent.schema import ENTITY, Keys
 
 
@@ -20,6 +20,7 @@ def owned_files(files: DataFrame, registry: DataFrame, by: Keys = ENTITY) -> Dat
 
     The registry grows with the archive, and ``startswith`` would compare every name with every
     prefix. Each name is instead cut at the few lengths that prefixes have and joined on equality.
+    One short prefix gives most names the same stem, so that join is salted.
     """
     lengths = registry.agg(F.collect_set(F.length("prefix"))).scalar()
     before_last_underscore = F.length("file_name") - F.length(F.substring_index("file_name", "_", -1)) - 1
@@ -31,7 +32,7 @@ def owned_files(files: DataFrame, registry: DataFrame, by: Keys = ENTITY) -> Dat
         .filter(F.col("length") <= F.col("room"))
         .select("file_name", prefix)
     )
-    matches = stems.join(registry, "prefix").groupBy("file_name", *by, "metric")
+    matches = join_skewed(stems, registry, ["prefix"]).groupBy("file_name", *by, "metric")
     return matches.agg(F.max(F.length("prefix")).alias("length")).select("file_name", *by, "metric", prefix)
 
 

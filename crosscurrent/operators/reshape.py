@@ -11,7 +11,7 @@ from crosscurrent.functions.months import calendar_year, month_number
 from crosscurrent.operators.cleaning import figure_keys
 from crosscurrent.operators.hot_keys import MAX_BROADCAST_KEYS, join_salted
 from crosscurrent.schema import ENTITY, Keys
-from crosscurrent.sources.scratch import checkpoint, stage
+from crosscurrent.sources.scratch import checkpoint
 
 
 def sums(columns: Sequence[str]) -> list[Column]:
@@ -74,8 +74,7 @@ def combine(sources: Mapping[str, DataFrame], by: Keys = ENTITY) -> DataFrame:
     tagged = [long.select(*keys, "value", F.lit(flags[name]).alias("found")) for name, long in sources.items()]
     figures = reduce(DataFrame.unionByName, tagged)
     values = checkpoint(figures.groupBy(*keys, "value").agg(F.bit_or("found").alias("found")))
-    conflicts = stage(values.groupBy(*keys).agg(F.count("*").alias("n_values")).filter(F.col("n_values") > 1))
-    # Keys compress so well that Spark, which goes by bytes on disk, would broadcast far too many of them.
+    conflicts = checkpoint(values.groupBy(*keys).agg(F.count("*").alias("n_values")).filter(F.col("n_values") > 1))
     strategy = "merge" if conflicts.count() > MAX_BROADCAST_KEYS else "broadcast"
     return join_salted(values, conflicts, keys, "n_values", "left", hint=strategy).select(
         *keys,

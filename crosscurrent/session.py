@@ -8,6 +8,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh compiles more than the 100 pieces of generated code that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A job's result may rest on a checkpoint. Spark then frees it once nothing refers to the result any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 # These are applied only where spark-submit or spark-defaults.conf says nothing.
