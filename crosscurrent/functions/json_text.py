@@ -1,18 +1,25 @@
 """Strict JSON: no empty text, bare NaN, single quotes or trailing text.
 
-``is_json`` is a plain Spark expression. Looking inside a document takes the Python decoder, since
+``is_json`` leaves nearly all texts to Spark. Looking inside a document takes the Python decoder, since
 Spark's own readers either sort members by name or pass numbers through doubles, and the archive
 gives meaning to both the order of members and every digit.
 """
 
 import json
 import re
+from functools import partial
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's reader gives up at 1,000 levels or digits, so it judges any shorter text rightly.
+_LOWEST_SPARK_LIMIT = 1000
+_SPACE = re.compile(r"[ \t\n\r]*")
+
 # An escaped backslash, or the escape of one character beyond ASCII (a surrogate pair counts as one).
 _ESCAPE = re.compile(r"\\\\|\\u(?i:d[89ab][0-9a-f]{2})\\u(?i:d[c-f][0-9a-f]{2})|\\u(?!00[0-7])(?i:[0-9a-f]{4})")
 _PUNCTUATION = re.compile(r"\s*[{:,}]\s*")
@@ -27,21 +34,80 @@ def is_json(text: Column) -> Column:
 
     Spark stops reading after the first value. The text is therefore put in a list ahead of its own
     hash, which comes out as the second and last element only if nothing else followed the value.
+    Only the refused texts that are long enough to have met one of Spark's limits are read again in Python.
     """
+
+    @F.arrow_udf("boolean")
+    def decodes(texts: pa.Array) -> pa.Array:
+        return pa.array([bool(decode(doubtful)) for doubtful in texts.to_pylist()], pa.bool_())
+
     seal = F.xxhash64(text).cast("string")
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
-    return F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    accepted = F.slice(elements, 2, 2).eqNullSafe(F.array(seal))
+    return decodes(F.when(accepted, "0").when(F.octet_length(text) >= _LOWEST_SPARK_LIMIT, text))
+
+
+def decode(text: str | None, number=Number) -> list:
+    """A list of the one value that a JSON text holds, of any depth; an empty list if it isn't JSON."""
+    if text is None:
+        return []
+    text = unescape(text, "\ufffd")
+    decoder = json.JSONDecoder(parse_int=number, parse_float=number, parse_constant=_refuse)
+    try:
+        value, end = _read(decoder, text, _skip(text, 0))
+    except ValueError:
+        return []
+    return [value] if _skip(text, end) == len(text) else []
 
 
 def decode_envelope(text: str | None, number=Number) -> dict | None:
     """Decode an archived file, or give ``None`` unless it is one JSON object with a ``data`` member."""
-    if text is None:
-        return None
+    return next((found for found in decode(text, number) if isinstance(found, dict) and "data" in found), None)
+
+
+def _skip(text: str, position: int) -> int:
+    return _SPACE.match(text, position).end()
+
+
+def _read(decoder: json.JSONDecoder, text: str, position: int) -> tuple[Any, int]:
+    """The value at a position, and where it ends."""
     try:
-        envelope = json.loads(unescape(text, "\ufffd"), parse_int=number, parse_float=number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    return envelope if isinstance(envelope, dict) and "data" in envelope else None
+        return decoder.raw_decode(text, position)
+    except RecursionError:
+        return _read_without_recursion(decoder, text, position)
+
+
+def _read_without_recursion(decoder: json.JSONDecoder, text: str, position: int) -> tuple[Any, int]:
+    """Keep the open lists and objects on a stack, and leave only scalars to the decoder."""
+
+    def past(mark: str, position: int) -> int:
+        if not text.startswith(mark, position := _skip(text, position)):
+            raise ValueError(f"{mark} is missing at {position}")
+        return _skip(text, position + 1)
+
+    stack, name = [([], "")], None
+    while True:
+        parent = stack[-1][0]
+        if isinstance(parent, dict):
+            past('"', position)
+            name, position = decoder.raw_decode(text, position)
+            position = past(":", position)
+        if opened := text.startswith(("[", "{"), position):
+            stack.append(([], "]") if text[position] == "[" else ({}, "}"))
+            value, position = stack[-1][0], _skip(text, position + 1)
+        else:
+            value, position = decoder.raw_decode(text, position)
+        if isinstance(parent, dict):
+            parent[name] = value
+        else:
+            parent.append(value)
+        while len(stack) > 1 and text.startswith(stack[-1][1], position := _skip(text, position)):
+            stack.pop()
+            position, opened = position + 1, False
+        if len(stack) == 1:
+            return stack[0][0][0], position
+        if not opened:
+            position = past(",", position)
 
 
 def _refuse(constant: str) -> None:
@@ -65,7 +131,7 @@ def unescape(text: str, half_pair: str | None = None) -> str:
 
 def member_source(text: str, name: str) -> str | None:
     """Cut one member's value out of a valid JSON object as written, less its line breaks and indents."""
-    read = json.JSONDecoder(parse_int=str, parse_float=str).raw_decode
+    read = partial(_read, json.JSONDecoder(parse_int=str, parse_float=str))
     source, position = None, _PUNCTUATION.match(text).end()
     while text.startswith('"', position):
         member, position = read(text, position)

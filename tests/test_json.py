@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from crosscurrent.functions.json_text import decode_envelope, is_json, member_source, unescape
+from crosscurrent.functions.json_text import decode, decode_envelope, is_json, member_source, unescape
 from crosscurrent.functions.payloads import locate_records
 from crosscurrent.operators import extraction, responses
 from tests import brute_force
@@ -69,6 +69,22 @@ def test_spark_and_python_agree_on_what_is_json(spark):
         assert verdict == (brute_force.loads(text) is not brute_force.INVALID), text
 
 
+def test_no_limit_of_a_decoder_passes_for_damage(spark):
+    valid = ["[" * 1001 + "]" * 1001, '{"a":' * 50_000 + "1" + "}" * 50_000, "9" * 5000]
+    frame = spark.createDataFrame([(text + ending,) for text in valid for ending in ("", "]")], "text string")
+    assert [verdict for (verdict,) in frame.select(is_json(F.col("text"))).collect()] == [True, False] * 3
+
+
+@pytest.mark.parametrize(
+    "text", ['{"a" : [1, {}, [ ]], "b":"]"}', "[1,]", "[,1]", "[1 2]", '{"a"}', "{1:2}", '{"a":1,}', "[}", "NaN", "[[]"]
+)
+def test_a_value_is_read_alike_at_any_depth(text):
+    found = decode("[" * 30_000 + text + "]" * 30_000)
+    for _ in range(30_000 if found else 0):
+        (found,) = found
+    assert found == decode(text)
+
+
 def test_numbers_keep_every_digit():
     envelope = decode_envelope('{"data": [1.10, 12345678901234567890.123456]}')
     assert envelope["data"] == ["1.10", "12345678901234567890.123456"]
@@ -88,3 +104,10 @@ def test_hostile_files_stop_no_job(spark):
     outcomes = rows(extraction.scan_cells(files), "file_name", "outcome")
     assert outcomes == [("bottomless", "unreadable"), ("deep", "found"), ("half_pair", "found")]
     assert responses.path_profile(files).filter(F.col("json_path") == "$" + "[]" * 1500 + ".value").count() == 1
+
+
+def test_a_very_deep_response_is_compared_and_compacted(spark):
+    body = "[" * 30_000 + "]" * 30_000
+    files = table(spark, "raw_files", [(f"a_2025-01-0{day}.json", f'{{"data":{body}}}') for day in (1, 2)])
+    assert rows(responses.unchanged_fetches(files), "unchanged") == [(False,), (True,)]
+    assert member_source(f'{{"data":{body} }}', "data") == body
