@@ -24,6 +24,11 @@ def unusable_series(series_list: DataFrame) -> DataFrame:
     return series_list.withColumn("reason", _why_unusable()).dropna(subset="reason")
 
 
+def usable_series(series_list: DataFrame) -> DataFrame:
+    """The listed series that have a code and a range."""
+    return series_list.filter(_why_unusable().isNull())
+
+
 def request_windows(series_list: DataFrame, cap: int = api.RECORD_CAP) -> DataFrame:
     """Cut each usable series' range into consecutive windows of at most ``cap`` months.
 
@@ -32,7 +37,7 @@ def request_windows(series_list: DataFrame, cap: int = api.RECORD_CAP) -> DataFr
     """
     months = month_number("end_period") - month_number("start_period")
     windows = (
-        series_list.filter(_why_unusable().isNull())
+        usable_series(series_list)
         .select("*", F.posexplode(F.sequence(F.lit(0), months, F.lit(cap))).alias("index", "offset"))
         .withColumn("window_no", F.col("index") + 1)
         .withColumn("window_start", F.add_months("start_period", "offset"))

@@ -1,20 +1,38 @@
 """The backfill job: fetch the whole range of every listed series, however many responses it takes."""
 
 from datetime import date
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.functions.file_names import file_name_for
-from crosscurrent.operators.requests import observation_requests, request_windows, unusable_series
+from crosscurrent.operators.extraction import scan
+from crosscurrent.operators.requests import observation_requests, request_windows, unusable_series, usable_series
 from crosscurrent.operators.responses import response_spans
 from crosscurrent.plans.ingest import fetch_into_archive, publish_failures, written_files
 from crosscurrent.plans.parallel import together
 from crosscurrent.sources import api
 from crosscurrent.sources.archive import Archive
-from crosscurrent.sources.scratch import new_folder
-from crosscurrent.sources.tables import Table, publish
+from crosscurrent.sources.scratch import checkpoint, workspace
+from crosscurrent.sources.tables import publish
+
+
+def _set_empty_aside(envelopes: DataFrame) -> DataFrame:
+    """Give responses without records a name that no series owns. A window before a series began is no damage."""
+    empty = scan(envelopes).select("file_name", (F.col("outcome") == "none").alias("empty"))
+    name = F.concat("file_name", F.when(F.col("empty"), ".empty").otherwise(""))
+    return envelopes.join(empty, "file_name").withColumn("file_name", name).drop("empty")
+
+
+def _first_requests(series_list: DataFrame, cap: int, in_windows: bool) -> DataFrame:
+    if in_windows:
+        ranges = request_windows(series_list, cap)
+        ranges = ranges.withColumnsRenamed({"window_start": "start_period", "window_end": "end_period"})
+    else:
+        ranges = usable_series(series_list).withColumn("request_name", F.col("dataset"))
+    names = [F.col("request_name").alias(name) for name in ("window", "dataset")]
+    return ranges.select(F.col("dataset").alias("listed_as"), *names, "series_code", "start_period", "end_period")
 
 
 def backfill(
@@ -25,53 +43,52 @@ def backfill(
     output: str,
     cap: int = api.RECORD_CAP,
     wave_size: int | None = None,
+    in_windows: bool = True,
 ) -> DataFrame:
     """Request every window of every series, then follow up capped responses until none is left.
 
     A follow-up starts at the last period delivered, not after it. That loses no record when the cap
-    falls inside a month, and never archives an empty response, which a load would take for damage.
+    falls inside a month. Without ``in_windows``, a series starts with one request for its whole range,
+    under its listed name, as in a daily run.
 
     Returns one row per listed series. Its ``state`` is ``complete``, ``unusable``, or ``incomplete``
     if a request failed or a capped response made no progress.
     """
     spark = series_list.sparkSession
-    pending = request_windows(series_list, cap).select(
-        F.col("dataset").alias("listed_as"),
-        F.col("request_name").alias("window"),
-        F.col("request_name").alias("dataset"),
-        "series_code",
-        F.col("window_start").alias("start_period"),
-        F.col("window_end").alias("end_period"),
-    )
+    pending = _first_requests(series_list, cap, in_windows)
     last = F.col("last_period")
     cut_short = (F.col("n_records") >= cap) & (last.isNull() | (last < F.col("end_period")))
     advanced = (last > F.col("start_period")).eqNullSafe(True)
 
-    sent = Table(spark, new_folder(spark, "backfill"))
-    for step in count():
-        outcomes = fetch_into_archive(observation_requests(pending), source, archive, run_day, wave_size)
-        spans = response_spans(written_files(outcomes)).select("file_name", "n_records", "first_period", last)
-        answered = pending.withColumn("file_name", file_name_for(run_day)).join(spans, "file_name", "left")
-        answered = answered.join(outcomes.drop("dataset", "content"), "file_name").withColumn("step", F.lit(step))
-        unfinished = sent.append(answered, f"step-{step}").read().filter((F.col("step") == step) & cut_short & advanced)
-        if unfinished.isEmpty():
-            break
-        follow_up = {"dataset": F.concat("window", F.lit(f"_f{step + 1:04}")), "start_period": last}
-        pending = unfinished.withColumns(follow_up).select(pending.columns)
+    with workspace(spark) as keep:
+        steps = []
+        for step in count():
+            requests = observation_requests(pending)
+            outcomes = fetch_into_archive(requests, source, archive, run_day, wave_size, rename=_set_empty_aside)
+            spans = response_spans(written_files(outcomes)).select("file_name", "n_records", "first_period", last)
+            answered = pending.join(outcomes.drop("content"), "dataset").join(spans, "file_name", "left")
+            steps.append(keep(answered.withColumn("step", F.lit(step))))
+            unfinished = steps[-1].filter(cut_short & advanced)
+            if unfinished.isEmpty():
+                break
+            follow_up = {"dataset": F.concat("window", F.lit(f"_f{step + 1:04}")), "start_period": last}
+            pending = unfinished.withColumns(follow_up).select(pending.columns)
 
-    together(
-        spark,
-        lambda: publish_failures(sent.read().select(outcomes.drop("content").columns), output),
-        lambda: publish(unusable_series(series_list), f"{output}/unusable_series"),
-    )
-    failed = F.col("outcome") != "ok"
-    progress = sent.read().groupBy(F.col("listed_as").alias("dataset")).agg(
-        F.when(F.bool_or(failed | (cut_short & ~advanced)), "incomplete").otherwise("complete").alias("state"),
-        F.count("*").alias("n_requests"),
-        F.count_if(F.col("step") > 0).alias("n_follow_ups"),
-        F.count_if(failed).alias("n_failed"),
-        F.min("first_period").alias("first_period"),
-        F.max(last).alias("last_period"),
-    )
-    nothing_sent = {"state": "unusable", "n_requests": 0, "n_follow_ups": 0, "n_failed": 0}
-    return series_list.select("dataset", "series_code").join(progress, "dataset", "left").fillna(nothing_sent)
+        sent = reduce(DataFrame.unionByName, steps)
+        together(
+            spark,
+            lambda: publish_failures(sent.select(outcomes.drop("content").columns), output),
+            lambda: publish(unusable_series(series_list), f"{output}/unusable_series"),
+        )
+        failed = F.col("outcome") != "ok"
+        progress = sent.groupBy(F.col("listed_as").alias("dataset")).agg(
+            F.when(F.bool_or(failed | (cut_short & ~advanced)), "incomplete").otherwise("complete").alias("state"),
+            F.count("*").alias("n_requests"),
+            F.count_if(F.col("step") > 0).alias("n_follow_ups"),
+            F.count_if(failed).alias("n_failed"),
+            F.min("first_period").alias("first_period"),
+            F.max(last).alias("last_period"),
+        )
+        nothing_sent = {"state": "unusable", "n_requests": 0, "n_follow_ups": 0, "n_failed": 0}
+        listed = series_list.select("dataset", "series_code")
+        return checkpoint(listed.join(progress, "dataset", "left").fillna(nothing_sent))

@@ -4,6 +4,7 @@ A failed request writes no file and stops no other; it goes to the table ``faile
 """
 
 import math
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.file_names import day_suffix, file_name_for
 from crosscurrent.operators.envelopes import read_envelopes
+from crosscurrent.operators.hot_keys import broadcast_if_few
 from crosscurrent.operators.requests import settle
 from crosscurrent.sources.api import ReplySource
-from crosscurrent.sources.archive import Archive, can_store, envelope_text, shared_names
-from crosscurrent.sources.scratch import checkpoint, new_folder
+from crosscurrent.sources.archive import Archive, envelope_text, shared_names
+from crosscurrent.sources.scratch import checkpoint, temporary_folder
 from crosscurrent.sources.tables import Table, publish
 
 
@@ -46,7 +48,7 @@ def resume(
 
     Returns one row per request with ``state`` done, fetched or failed, and whether it ``repaired`` a file.
     """
-    todays = archive.files().filter(F.col("file_name").endswith(day_suffix(run_day)))
+    todays = archive.files(day_suffix(run_day))
     found = read_envelopes(todays, lambda *file: [{"done": True}], "done boolean", unreadable={"done": False})
     # Stored now, because the files that it describes are about to change.
     planned = checkpoint(requests.withColumn("file_name", file_name_for(run_day)).join(found, "file_name", "left"))
@@ -69,28 +71,32 @@ def fetch_into_archive(
     run_day: date,
     wave_size: int | None = None,
     log: Table | None = None,
+    rename: Callable[[DataFrame], DataFrame] = lambda envelopes: envelopes,
 ) -> DataFrame:
     """Send requests, archive the successes and return how each ended, with the ``content`` of its file.
 
     With ``wave_size``, about that many requests are sent and archived at a time, so a stop loses one
     wave at most. Each wave is recorded in ``log``, and a request that is in it is not sent again.
+    ``rename`` may change the ``file_name`` of envelopes before they are written.
     """
-    spark = requests.sparkSession
-    log = log or Table(spark, new_folder(spark, "requests"))
-    if log.exists():
-        requests = requests.join(log.read(), "dataset", "left_anti")
-    outcome = F.col("outcome")
-    unstorable = (outcome == "ok") & ~can_store(F.col("file_name"))
     envelope = envelope_text(F.lit(run_day.isoformat()), F.col("params"), F.col("body"))
-    for wave in _waves(requests, wave_size):
-        settled = (
-            settle(wave, source(wave))
-            .withColumn("file_name", file_name_for(run_day))
-            .withColumn("outcome", F.when(unstorable, "name_too_long").otherwise(outcome))
-            .withColumn("content", F.when(outcome == "ok", envelope))
-        )
-        log.append(archive.writing(settled.drop("body")), load=f"wave-{log.version()}")
-    return log.read()
+    files = {"file_name": file_name_for(run_day), "content": F.when(F.col("outcome") == "ok", envelope)}
+
+    def send(wave: DataFrame) -> DataFrame:
+        replies = source(wave)
+        if wave_size:
+            replies = replies.join(broadcast_if_few(wave.select("dataset")), "dataset", "left_semi")
+        return archive.writing(rename(settle(wave, replies).withColumns(files).drop("body")))
+
+    if not log and not wave_size:
+        return checkpoint(send(requests))
+    if log and log.exists():
+        requests = requests.join(log.read(), "dataset", "left_anti")
+    with temporary_folder(requests.sparkSession) as folder:
+        sent = log or Table(requests.sparkSession, folder)
+        for wave in _waves(requests, wave_size):
+            sent.append(send(wave), load=f"wave-{sent.version()}")
+        return sent.read() if log else checkpoint(sent.read())
 
 
 def _waves(requests: DataFrame, size: int | None) -> list[DataFrame]:

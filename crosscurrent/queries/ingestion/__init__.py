@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.operators import requests
 from crosscurrent.plans import ingest
+from crosscurrent.plans.backfill import backfill
 from crosscurrent.plans.refresh import refresh
 from crosscurrent.sources.api import ReplySource, recorded
 from crosscurrent.sources.archive import Archive
@@ -55,3 +56,10 @@ def refresh_end_to_end(spark: SparkSession, folder: str, run_day: date = RUN_DAY
     """Go from requests to published analyses and charts, and return each entity's yearly report."""
     output = new_folder(spark, "refresh")
     return refresh(*_recorded_run(spark, folder, output), load(spark, folder, "metric_registry"), run_day, output)
+
+
+def live_api_backfill(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Backfill every series from the replies as recorded. A follow-up that has none leaves its series incomplete."""
+    output, source = new_folder(spark, "backfill"), recorded(load(spark, folder, "api_replies"))
+    archive = Archive(spark, f"{output}/archive")
+    return backfill(load(spark, folder, "series_list"), source, archive, run_day, output, in_windows=False)

@@ -5,6 +5,7 @@ attempt, shaped like the input table ``api_replies``. All later steps work on th
 recorded run and a live one go through the same code.
 """
 
+import re
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
@@ -18,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from crosscurrent.schema import SCHEMAS
-from crosscurrent.sources.scratch import stage
+from crosscurrent.sources.scratch import checkpoint
 
 # The API's endpoints and the most elements that one response holds.
 CATALOG_PATH = "/categorylist/category_list/"
@@ -34,6 +35,9 @@ TIMEOUT_SECONDS = 30
 SHORTEST_WAIT_SECONDS = 2
 LONGEST_WAIT_SECONDS = 30
 
+# The start of a key at the end of a cut-off reply is removed from this length on.
+_SHORTEST_KEY_PART = 4
+
 ReplySource = Callable[[DataFrame], DataFrame]
 Transport = Callable[[str, dict[str, str], float], tuple[int, str]]
 
@@ -82,7 +86,7 @@ class LiveApi:
                     yield pd.DataFrame({"dataset": dataset, **reply} for reply in self._attempts(path, params))
 
         shared = requests.select("dataset", "path", "params").repartition(self.concurrency, "dataset")
-        return stage(shared.mapInPandas(send, SCHEMAS["api_replies"]))
+        return checkpoint(shared.mapInPandas(send, SCHEMAS["api_replies"]))
 
     def _attempts(self, path: str, params: dict[str, str | None]) -> Iterator[dict]:
         query = urlencode({name: value for name, value in params.items() if value is not None})
@@ -97,15 +101,21 @@ class LiveApi:
             except (OSError, HTTPException):
                 status, body = None, None
             final = status is not None and status not in ERROR_STATUSES
-            if body and not (final and body.lstrip().startswith(("{", "["))):
-                # An error page may quote the request's headers.
-                body = body.replace(self.key, "[key]")
             yield {
                 "attempt": attempt,
                 "replied_at": datetime.now(timezone.utc).replace(tzinfo=None),
                 "status": status,
                 "elapsed_ms": int(1000 * (time.monotonic() - started)),
-                "body": body,
+                "body": body and self._without_key(body),
             }
             if final:
                 return
+
+    def _without_key(self, body: str) -> str:
+        """Any reply may quote the request's headers: as they are, escaped for JSON or a URL, or cut off."""
+        spellings = (rf"(?:\\?{re.escape(letter)}|(?i:(?:%|\\u00){ord(letter):02x}))" for letter in self.key)
+        body = re.sub("".join(spellings), "[key]", body)
+        for length in range(len(self.key), _SHORTEST_KEY_PART - 1, -1):
+            if body.endswith(self.key[:length]):
+                return f"{body[:-length]}[key]"
+        return body

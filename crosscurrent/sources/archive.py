@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from crosscurrent.functions.json_text import unescape
 from crosscurrent.schema import SCHEMAS
 from crosscurrent.sources import files
-from crosscurrent.sources.scratch import stage
+from crosscurrent.sources.scratch import checkpoint, stage
 
 # The request parameters that a compacted archive keeps as columns.
 TYPED_PARAMS = ("series_code", "start_period", "end_period", "keyword")
@@ -22,7 +23,13 @@ ANY_FILE_AGE = "365000d"
 
 # Patterns that would leave the folder, break a path or hide a file from Spark, with their escapes.
 _NAME_ESCAPES = {"%": "%25", "/": "%2F", ":": "%3A", r"\\": "%5C", r"\x00": "%00", r"\A\.": "%2E", r"\A_": "%5F"}
+
+# A longer name is stored as this mark, a digest and its dated ending. The file then opens with its true name.
 _MAX_NAME_BYTES = 255
+_DIGEST_MARK = "%%"
+_DATED_ENDING = r"_[0-9]{4}-[0-9]{2}-[0-9]{2}\.[a-z.]{1,20}\z"
+_NAME_MEMBER = r'\A\{"file_name": "([^"]*)",'
+
 _BYTES_PER_TASK = 16 << 20
 
 
@@ -38,14 +45,15 @@ class Archive:
     folder: str
     packed: DataFrame | None = None
 
-    def files(self) -> DataFrame:
-        """Every file that the archive holds now."""
-        if self.packed is not None and not files.exists(self.spark, self.folder):
-            return self.packed
-        loose = read_folder(self.spark, self.folder)
+    def files(self, ending: str = "") -> DataFrame:
+        """Every file that the archive holds now, or only those with a dated ``ending``; no other is then opened."""
         if self.packed is None:
-            return loose
-        return self.packed.join(shared_names(self.packed, loose), "file_name", "left_anti").unionByName(loose)
+            return read_folder(self.spark, self.folder, ending)
+        packed = self.packed.filter(F.col("file_name").endswith(ending)) if ending else self.packed
+        if not files.exists(self.spark, self.folder):
+            return packed
+        loose = read_folder(self.spark, self.folder, ending)
+        return packed.join(shared_names(packed, loose), "file_name", "left_anti").unionByName(loose)
 
     def writing(self, envelopes: DataFrame) -> DataFrame:
         """Pass rows through tasks that write each non-null ``content`` to the file ``file_name``.
@@ -61,8 +69,10 @@ class Archive:
             draft = f"{folder}/.{uuid4().hex}.draft"
             for batch in batches:
                 texts = [text and unescape(text) for text in batch["content"].to_pylist()]
-                for name, text in zip(batch["stored_name"].to_pylist(), texts):
+                for name, true_name, text in zip(batch["stored_name"].to_pylist(), batch["file_name"], texts):
                     if text is not None:
+                        if name.startswith(_DIGEST_MARK):
+                            text = f'{{"file_name": "{quote(true_name.as_py())}",{text.removeprefix("{")}'
                         with system.open_output_stream(draft) as stream:
                             stream.write(text.encode())
                         system.move(draft, f"{folder}/{name}")
@@ -81,19 +91,25 @@ def shared_names(older: DataFrame, newer: DataFrame) -> DataFrame:
     return stage(older.select("file_name").join(newer.select("file_name"), "file_name"))
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read each visible file of a folder whole. A file that isn't UTF-8 has null ``content``."""
+def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame:
+    """Read each visible file with the ending whole. A file that isn't UTF-8 has null ``content``."""
     if not files.exists(spark, folder):
         return spark.createDataFrame([], SCHEMAS["raw_files"])
-    system, path = _open(files.qualified(spark, folder))
-    sizes = {entry.base_name: entry.size for entry in system.get_file_info(fs.FileSelector(path)) if entry.is_file}
+    uri = files.qualified(spark, folder)
+
+    def find_empty(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = _open(uri)
+        empty = (entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if entry.size == 0)
+        names = [name for name in empty if name.endswith(ending) and not name.startswith((".", "_"))]
+        yield pa.record_batch({"path": pa.array(names, pa.string())})
+
+    stored = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{ending}")
     # Spark counts every file as several MB, and would start a task for each few dozen of them.
-    tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _BYTES_PER_TASK)
-    stored = spark.read.format("binaryFile").load(folder).coalesce(tasks).select("path", "content")
+    size = int(stored._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    stored = stored.coalesce(max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK))
     # Spark skips empty files, but they are damage that the checks have to see.
-    if empty := [(name, b"") for name, size in sizes.items() if not size and not name.startswith((".", "_"))]:
-        stored = stored.unionByName(spark.createDataFrame(empty, stored.schema))
-    return _as_text(stored)
+    empty = checkpoint(spark.range(1, numPartitions=1).mapInArrow(find_empty, "path string"))
+    return _as_text(stored.select("path", "content").unionByName(empty.withColumn("content", F.lit(b""))))
 
 
 def follow_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -103,10 +119,12 @@ def follow_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_0
 
 
 def _as_text(stored: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
+    name, text = F.substring_index("path", "/", -1), F.try_validate_utf8(F.col("content").cast("string"))
+    by_digest = name.startswith(_DIGEST_MARK) & text.rlike(_NAME_MEMBER)
+    name = F.when(by_digest, F.regexp_extract(text, _NAME_MEMBER, 1)).otherwise(name)
     return stored.select(
         F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name).alias("file_name"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        F.when(by_digest, F.regexp_replace(text, _NAME_MEMBER, "{")).otherwise(text).alias("content"),
     )
 
 
@@ -127,15 +145,12 @@ def unpack(responses: DataFrame) -> DataFrame:
     return responses.select("file_name", content.alias("content"))
 
 
-def can_store(file_name: Column) -> Column:
-    """Whether a name is short enough for a file system."""
-    return F.octet_length(_stored_name(file_name)) <= _MAX_NAME_BYTES
-
-
 def _stored_name(file_name: Column) -> Column:
+    escaped = file_name
     for pattern, escape in _NAME_ESCAPES.items():
-        file_name = F.regexp_replace(file_name, pattern, escape)
-    return file_name
+        escaped = F.regexp_replace(escaped, pattern, escape)
+    by_digest = F.concat(F.lit(_DIGEST_MARK), F.sha2(file_name, 256), F.regexp_extract(file_name, _DATED_ENDING, 0))
+    return F.when(F.octet_length(escaped) <= _MAX_NAME_BYTES, escaped).otherwise(by_digest)
 
 
 def _open(uri: str) -> tuple[fs.FileSystem, str]:

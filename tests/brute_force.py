@@ -320,3 +320,20 @@ def refresh_end_to_end(tables):
         growth = [figure for i in (0, 2) for figure in (sums[i], rounded(sums[i], before[i], 100, 2, offset=1))]
         tickets = [rounded(sums[i + 1], sums[i], 10**6, 0) for i in (0, 2)]
         yield entity, year, len(rows), *growth, *tickets, crossovers.get(entity)
+
+
+def live_api_backfill(tables):
+    replies = {name: (outcome, body) for name, _, outcome, *_, body in requests(tables)}
+    for row in tables["series_list"]:
+        name, code, start, end = row.values()
+        if None in (code, start, end) or start > end:
+            yield name, code, "unusable", 0, 0, 0, None, None
+            continue
+        failed = replies[name][0] != "ok"
+        records = [] if failed else records_of({"data": loads(replies[name][1])})[1]
+        periods = [period for record in records if (period := period_of(dig(record, keys_of(records[0])[0])))]
+        first, last = min(periods, default=None), max(periods, default=None)
+        cut = len(records) >= 120 and (last is None or last < end)
+        follow_ups = int(cut and last is not None and last > start)
+        state = "incomplete" if failed or cut else "complete"
+        yield name, code, state, 1 + follow_ups, follow_ups, failed + follow_ups, first, last

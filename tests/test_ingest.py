@@ -50,14 +50,14 @@ def searches(spark, names):
 
 
 def test_each_success_becomes_a_file_and_each_failure_a_row(spark, archive, folder, tmp_path):
-    source = Source({"good": '{"z": "\\u0e02", "a": 1.10}', "html": "<html>", "x" * 300: "{}"})
+    source = Source({"good": '{"z": "\\u0e02", "a": 1.10}', "html": "<html>"})
     ingest.ingest(searches(spark, [*source.bodies, "down"]), source, archive, DAY, str(tmp_path))
     (file,) = folder.iterdir()
     text = file.read_text(encoding="utf-8")
     assert file.name == "good_2026-07-01.json" and '{"z": "ข", "a": 1.10}' in text and "ก" in text
     assert json.loads(text) == {"fetched_at": "2026-07-01", "params": {"keyword": "ก"}, "data": {"z": "ข", "a": 1.1}}
     failures = rows(published(spark, tmp_path / "failed_requests"), "dataset", "outcome")
-    assert failures == [("down", "exhausted"), ("html", "not_json"), ("x" * 300, "name_too_long")]
+    assert failures == [("down", "exhausted"), ("html", "not_json")]
 
 
 def test_a_rerun_replaces_its_own_day_only(spark, archive, tmp_path):
@@ -71,11 +71,30 @@ def test_a_rerun_replaces_its_own_day_only(spark, archive, tmp_path):
 
 def test_any_dataset_name_stays_inside_the_folder_and_reads_back(spark, archive, folder, tmp_path):
     names = ["../up", "a/b:c", "_hidden", ".dot", "100%2F+ ก", "", "back\\slash", "[*]{a,b}?#", "line\nbreak\0"]
+    names += ["ก" * 80, "ก" * 80 + '+ "/', "%%"]
     ingest.ingest(searches(spark, names), Source(dict.fromkeys(names, "{}")), archive, DAY, str(tmp_path))
     assert rows(archive.files(), "file_name") == sorted((f"{name}_2026-07-01.json",) for name in names)
     assert [file.is_file() for file in folder.iterdir()] == [True] * len(names)
 
 
+def test_a_name_too_long_for_a_file_is_archived_and_resumed_like_any_other(spark, archive, tmp_path):
+    requests, source = searches(spark, ["ก" * 80]), Source({"ก" * 80: "[1]"})
+    written = ingest.ingest(requests, source, archive, DAY, str(tmp_path))
+    assert rows(written, "file_name", "content") == rows(archive.files())
+    assert rows(ingest.resume(requests, source, archive, DAY, str(tmp_path)), "state") == [("done",)]
+
+
+def test_an_echoed_key_reaches_no_file_log_or_excerpt(spark, archive, folder):
+    def transport(url, headers, timeout):
+        echo = json.dumps(headers)
+        return 200, {"whole": echo, "escaped": echo.replace("/", "\\/"), "cut": echo[:29]}[url.rpartition("=")[2]]
+
+    source = LiveApi("https://statistics.invalid", "made-up/key", 1, transport)
+    log = ingest.fetch_into_archive(searches(spark, ["whole", "escaped", "cut"]), source, archive, DAY)
+    stored = [*(file.read_text() for file in folder.iterdir()), *map(str, log.collect())]
+    assert len(stored) == 5 and all("[key]" in text and "made-up" not in text for text in stored)
+
+
 def test_a_task_that_dies_after_writing_leaves_each_file_once(spark, archive, folder):
     def die_once(batches):
         written = list(batches)
@@ -94,6 +113,8 @@ def test_resuming_requests_only_what_is_missing_or_half_written(spark, archive,
     for name, content in {"done": whole, "cut": whole[:9], "empty": b"", "latin": b'{"data":"\xe9"}'}.items():
         (folder / f"{name}_2026-07-01.json").write_bytes(content)
     (folder / "stale_2026-06-30.json").write_bytes(whole)
+    opened = archive.files("_2026-07-01.json").inputFiles()
+    assert opened and all(name.endswith("_2026-07-01.json") for name in opened)
     names = ["cut", "done", "empty", "latin", "stale"]
     requests, first, second = searches(spark, [*names, "down"]), Source(dict.fromkeys(names, "{}")), Source({})
 
@@ -149,6 +170,20 @@ def test_a_backfill_follows_capped_responses_until_every_record_is_archived(spar
     assert rows(published(spark, tmp_path / "unusable_series"), "dataset", "reason") == [("unnamed", "no_series_code")]
 
 
+def test_a_series_that_starts_late_is_backfilled_and_then_published(spark, archive, tmp_path):
+    def transport(url, headers, timeout):
+        asked = dict(parse_qsl(urlsplit(url).query))
+        in_range = asked["start_period"] <= "2017-01-01" <= asked["end_period"]
+        return 200, json.dumps({"observations": [{"period": "2017-01", "value": 5}] * in_range})
+
+    series = table(spark, "series_list", [("late", "S", "2004-01-01", "2023-12-31")])
+    source = LiveApi("https://statistics.invalid", "made-up-key", 2, transport)
+    assert rows(backfill(series, source, archive, DAY, str(tmp_path)), "state", "n_requests") == [("complete", 2)]
+    registry = table(spark, "metric_registry", [("late", 1, "mobile_value")])
+    assert rows(clean.rebuild(archive.files(), registry, str(tmp_path), strict=True), "mobile_value") == [(5,)]
+    assert archive.files().count() == 2
+
+
 def test_a_refresh_resumes_at_the_first_unfinished_stage(spark, archive, tmp_path):
     source = Source({metric: json.dumps(observations(range(24), lambda t: 1 + t // 12)) for metric in METRICS})
     registry = table(spark, "metric_registry", [(metric, 1, metric) for metric in METRICS])
