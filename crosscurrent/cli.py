@@ -16,7 +16,7 @@ from crosscurrent.session import get_session
 from crosscurrent.sources.api import LiveApi, ReplySource, recorded
 from crosscurrent.sources.archive import Archive, follow_folder
 from crosscurrent.sources.inputs import follow, read_input
-from crosscurrent.sources.tables import BY_YEAR, Table, publish
+from crosscurrent.sources.tables import BUCKETS, BY_YEAR, Table, by_entity, publish
 from crosscurrent.streaming import alerts, figures, monitors
 
 KEY_VARIABLE = "CROSSCURRENT_API_KEY"
@@ -52,6 +52,7 @@ _OPTIONS = {
     "--long": {"required": True, "help": "the long table"},
     "--records": {"required": True, "help": "newly fetched records"},
     "--revise": {"action": "store_true", "help": "let later revisions replace stored figures"},
+    "--buckets": {"type": int, "default": BUCKETS, "help": "entity buckets of a new table (default: %(default)s)"},
     "job": {"choices": list(STREAMS)},
     "--landing": {"required": True, "help": "where Parquet files arrive, or envelope files for the job 'long'"},
     "--with-registry": {"metavar": "REGISTRY", "help": "the registry, for the job 'long'"},
@@ -160,12 +161,12 @@ def _merge_wide(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _totals(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep the table annual_totals current with new records."""
-    long = read_input(spark, args.long, "observations_long")
-    totals = Table(spark, f"{args.output}/annual_totals", BY_YEAR)
-    if not totals.exists():
-        totals.replace(series_annual_totals(long))
-    _show_counts(updates.refresh_totals(totals, long, read_input(spark, args.records, "raw_records")), "changed")
+    """Revise the published long table by new records and keep the table annual_totals in step."""
+    long, path = Table.open(spark, args.long), f"{args.output}/annual_totals"
+    if not Table(spark, path).exists():
+        publish(series_annual_totals(long.read()), path, by_entity(args.buckets, within=BY_YEAR))
+    records = read_input(spark, args.records, "raw_records")
+    _show_counts(updates.refresh_totals(Table.open(spark, path), long, records, args.output), "changed")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,7 +176,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         inputs = [follow_folder(spark, args.landing), read_input(spark, args.with_registry, "metric_registry")]
     else:
         inputs = [follow(spark, args.landing, name)]
-    job(*inputs, args.output, args.every).awaitTermination()
+    options = {} if job.__module__ == monitors.__name__ else {"buckets": args.buckets}
+    job(*inputs, args.output, args.every, **options).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -196,8 +198,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], S
     "compact": (_compact, ["--archive", "--output", "--packed"]),
     "merge-long": (_merge_long, ["--long", "--records", "--output", "--revise"]),
     "merge-wide": (_merge_wide, ["--wide", "--records", "--output"]),
-    "totals": (_totals, ["--long", "--records", "--output"]),
-    "stream": (_stream, ["job", "--landing", "--output", "--with-registry", "--every"]),
+    "totals": (_totals, ["--long", "--records", "--output", "--buckets"]),
+    "stream": (_stream, ["job", "--landing", "--output", "--with-registry", "--every", "--buckets"]),
     "query": (_query, ["name", "--data", "--save"]),
 }
 

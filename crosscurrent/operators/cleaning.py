@@ -55,11 +55,11 @@ def keep_first(valid: DataFrame, by: Keys = ENTITY) -> DataFrame:
     return kept.select(*keys, "kept.value", "kept.source", "kept.pos")
 
 
-def keep_latest(valid: DataFrame, by: Keys = ENTITY) -> DataFrame:
-    """Each figure as it was last fetched, which follows the publisher's revisions."""
+def keep_latest(valid: DataFrame, by: Keys = ENTITY, origin: Keys = ()) -> DataFrame:
+    """Each figure as it was last fetched, which follows revisions. ``origin`` may name ``source`` and ``pos``."""
     keys = figure_keys(by)
     kept = valid.groupBy(*keys).agg(F.min(newest_first()).alias("kept"))
-    return kept.select(*keys, "kept.value", "kept.fetched_at")
+    return kept.select(*keys, "kept.value", "kept.fetched_at", *[f"kept.{name}" for name in origin])
 
 
 def keep_first_counting_rejects(records: DataFrame, by: Keys = ENTITY) -> DataFrame:

@@ -8,11 +8,11 @@ from crosscurrent.plans import updates
 from crosscurrent.schema import CHANNELS, RIVALS, metrics_of
 from crosscurrent.sources.inputs import load
 from crosscurrent.sources.scratch import new_folder
-from crosscurrent.sources.tables import BY_PERIOD_YEAR, BY_YEAR, Table, publish
+from crosscurrent.sources.tables import BY_PERIOD_YEAR, BY_YEAR, Table, by_entity, figure_partitioning, publish
 
 
 def _working_copy(spark: SparkSession, folder: str, name: str, output: str) -> Table:
-    return Table(spark, f"{output}/{name}", BY_PERIOD_YEAR).replace(load(spark, folder, name))
+    return Table(spark, f"{output}/{name}", by_entity(within=BY_PERIOD_YEAR)).replace(load(spark, folder, name))
 
 
 def long_table_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,10 +38,11 @@ def payments_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def annual_totals_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the long table's annual totals, then refresh the years that fetched figures change."""
-    long = load(spark, folder, "observations_long")
-    totals = Table(spark, f"{new_folder(spark, 'totals')}/annual_totals", BY_YEAR)
-    totals.replace(reshape.series_annual_totals(long))
-    return updates.refresh_totals(totals, long, load(spark, folder, "raw_records"))
+    output = new_folder(spark, "totals")
+    long = _working_copy(spark, folder, "observations_long", output)
+    totals = Table(spark, f"{output}/annual_totals", by_entity(within=BY_YEAR))
+    totals.replace(reshape.series_annual_totals(load(spark, folder, "observations_long")))
+    return updates.refresh_totals(totals, long, load(spark, folder, "raw_records"), output)
 
 
 def combine_long_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,8 +58,9 @@ def combine_long_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def pivot_long_to_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a wide table with the volume and value of every channel, and read it back."""
-    wide = reshape.to_wide(load(spark, folder, "observations_long"), metrics_of(CHANNELS))
-    return publish(wide, f"{new_folder(spark, 'pivot')}/payments")
+    long = load(spark, folder, "observations_long")
+    wide = reshape.to_wide(long, metrics_of(CHANNELS))
+    return publish(wide, f"{new_folder(spark, 'pivot')}/payments", figure_partitioning(long.count()))
 
 
 def coverage_summary(spark: SparkSession, folder: str) -> DataFrame:

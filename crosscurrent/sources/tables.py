@@ -15,15 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crosscurrent.schema import Keys
+from crosscurrent.schema import ENTITY, Keys
 from crosscurrent.sources import files
 
-# An upsert gathers a partition into one part once it has this many.
+# A partition's parts are gathered into one once it has this many.
 _MAX_PARTS = 32
 
+# The entity buckets of a table that grows by updates, and the rows per bucket of one whose size is known.
+BUCKETS = 8
+_BUCKET_ROWS = 5_000_000
+
 
 class Partitioning(NamedTuple):
-    """A split by calendar unit, so that the list of partitions stays short whatever they hold."""
+    """A split by calendar unit or hash bucket, so that the list of partitions stays short whatever they hold."""
 
     name: str
     expression: str
@@ -43,6 +47,19 @@ BY_FETCH_DAY = Partitioning("fetch_day", "fetched_at")
 BY_FETCH_MONTH = Partitioning("fetch_month", "trunc(fetched_at, 'month')")
 
 
+def by_entity(buckets: int = BUCKETS, by: Keys = ENTITY, within: Partitioning | None = None) -> Partitioning:
+    """A split by a hash of the entity, so that a load of a few series leaves most of a table alone."""
+    bucket = f"pmod(xxhash64({', '.join(f'string(`{name}`)' for name in by)}), {buckets})" if by else "0"
+    if not within:
+        return Partitioning("bucket", bucket)
+    return Partitioning(f"{within.name}_bucket", f"concat(string({within.expression}), '-', string({bucket}))")
+
+
+def figure_partitioning(n_rows: int, by: Keys = ENTITY) -> Partitioning:
+    """The split of a long or wide table that is written in full: by year and as many buckets as it needs."""
+    return by_entity(n_rows // _BUCKET_ROWS + 1, by, BY_PERIOD_YEAR)
+
+
 class Part(NamedTuple):
     """One folder of a table, with the partition that it holds and the load that appended it."""
 
@@ -58,6 +75,7 @@ class Table:
         self.spark = spark
         self.path = path
         self.partitioning = partitioning
+        self._view: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "Table":
@@ -89,6 +107,12 @@ class Table:
         folders = [f"{self.path}/{part.folder}" for part in parts if partitions is None or part.partition in partitions]
         return self.spark.read.schema(StructType.fromJson(current["schema"])).parquet(*folders)
 
+    def expose(self, name: str) -> "Table":
+        """Let the session's SQL open the table by name. The name follows every write made through this object."""
+        self._view = name
+        self.read().createOrReplaceTempView(name)
+        return self
+
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the whole table."""
         return self.prepare(rows)()
@@ -101,17 +125,23 @@ class Table:
         parts = self._write(rows)
         return lambda: self._commit(rows, parts)
 
-    def replace_partitions(self, rows: DataFrame) -> "Table":
-        """Replace the partitions that ``rows`` fall in and keep the others."""
+    def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> "Table":
+        """Replace the partitions that ``rows`` fall in and those named in ``also``, and keep the others."""
         earlier = self._parts_fitting(rows)
         written = self._write(rows)
-        replaced = {part.partition for part in written}
+        replaced = {*also, *(part.partition for part in written)}
         return self._commit(rows, [part for part in earlier if part.partition not in replaced] + written)
 
     def append(self, rows: DataFrame, load: str) -> "Table":
-        """Add the rows of a named load. Appending a load again replaces it, so a retry doubles nothing."""
-        earlier = [part for part in self._parts_fitting(rows) if part.load != load]
-        return self._commit(rows, earlier + self._write(rows, load))
+        """Add the rows of a named load. Appending the latest load again replaces it, so a retry doubles nothing.
+
+        An empty load adds no part and no version, and earlier loads are gathered as they pile up.
+        """
+        current = self._parts_fitting(rows)
+        earlier, written = [part for part in current if part.load != load], self._write(rows, load)
+        if self.exists() and earlier + written == current:
+            return self
+        return self._commit(rows, self._gathered(earlier, rows.schema) + written)
 
     def upsert(self, rows: DataFrame, keys: Keys) -> "Table":
         """Insert ``rows`` over any with the same keys. They are read more than once, so pass them staged.
@@ -161,11 +191,21 @@ class Table:
             raise ValueError(f"{self.path} has other columns or another partitioning; replace it in full")
         return [Part(*part) for part in current["parts"]]
 
+    def _gathered(self, parts: list[Part], schema: StructType) -> list[Part]:
+        """Merge piled-up loads. Parts that were merged before form piles of their own, so few rows move twice."""
+        piles = Counter((part.partition, bool(part.load)) for part in parts)
+        piled = {part for part in parts if piles[part.partition, bool(part.load)] >= _MAX_PARTS}
+        if not piled:
+            return parts
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{part.folder}" for part in piled])
+        return [part for part in parts if part not in piled] + self._write(rows)
+
     def _write(self, rows: DataFrame, load: str | None = None) -> list[Part]:
         folder = f"data-{uuid4().hex}"
         if not self.partitioning:
             rows.write.parquet(f"{self.path}/{folder}")
-            return [Part(folder, None, load)]
+            empty = self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}").isEmpty() if load else False
+            return [] if empty else [Part(folder, None, load)]
         name = self.partitioning.name
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         balanced = rows.withColumn(name, self.partitioning.column()).hint("rebalance", name)
@@ -176,7 +216,7 @@ class Table:
     def _commit(self, rows: DataFrame, parts: list[Part]) -> "Table":
         description = {"schema": rows.schema.jsonValue(), "partitioning": self.partitioning, "parts": parts}
         files.create_text(self.spark, self._version_file(self.version() + 1), json.dumps(description))
-        return self
+        return self.expose(self._view) if self._view else self
 
 
 def _overlay(stored: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame:

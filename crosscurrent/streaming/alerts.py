@@ -7,36 +7,40 @@ from pyspark.sql.streaming import StreamingQuery
 from crosscurrent.operators.cleaning import in_file_order, valid_records
 from crosscurrent.operators.crossovers import first_months_ahead
 from crosscurrent.schema import RIVALS, Rivals
-from crosscurrent.sources.scratch import staged
-from crosscurrent.sources.tables import BY_PERIOD_YEAR, Table
+from crosscurrent.sources.tables import BUCKETS, Table, by_entity
 from crosscurrent.streaming.batches import fold, start
 
 
 def maintain_crossover_alerts(
-    records: DataFrame, output: str, every: str | None = None, rivals: Rivals = RIVALS
+    records: DataFrame, output: str, every: str | None = None, rivals: Rivals = RIVALS, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep in ``alerts`` each entity's first period with the challenger's value ahead.
 
     ``paired_values`` holds both channels' first valid records per period, however far apart they
     arrive. A late record can undo a lead, so the alerts of the entities in a batch are derived anew.
+    Both tables are split into ``buckets`` by entity, and a batch opens only those of its own entities.
     """
     spark, keys = records.sparkSession, ["entity_id", "period"]
-    pairs, alerts = Table(spark, f"{output}/paired_values", BY_PERIOD_YEAR), Table(spark, f"{output}/alerts")
+    pairs = Table(spark, f"{output}/paired_values", by_entity(buckets))
+    alerts = Table(spark, f"{output}/alerts", pairs.partitioning)
 
     def first(rows: DataFrame, candidates: list[Column]) -> DataFrame:
         firsts = [F.min(candidate).alias(metric) for metric, candidate in zip(rivals.values, candidates)]
         return rows.groupBy(*keys).agg(*firsts)
 
+    def renew_alerts(arrived: DataFrame, touched: list[str]) -> None:
+        histories = pairs.read(touched).join(arrived, "entity_id", "left_semi")
+        values = histories.withColumns({metric: F.col(metric)["value"] for metric in rivals.values})
+        renewed = first_months_ahead(values, 1, rivals)
+        if not alerts.exists():
+            alerts.replace(renewed)
+        elif touched:
+            others = alerts.read(touched).join(arrived, "entity_id", "left_anti")
+            alerts.replace_partitions(others.unionByName(renewed), also=touched)
+
     def apply(batch: DataFrame, number: int) -> None:
         fetched = [F.when(F.col("metric") == metric, in_file_order()) for metric in rivals.values]
         stored = [F.col(metric) for metric in rivals.values]
-        fold(pairs, first(valid_records(batch), fetched), keys, lambda rows: first(rows, stored))
-        values = pairs.read().withColumns({metric: F.col(metric)["value"] for metric in rivals.values})
-        if not alerts.exists():
-            alerts.replace(first_months_ahead(values, 1, rivals))
-            return
-        with staged(batch.select("entity_id").distinct()) as heard_from:
-            renewed = first_months_ahead(values.join(heard_from, "entity_id", "left_semi"), 1, rivals)
-            alerts.replace(alerts.read().join(heard_from, "entity_id", "left_anti").unionByName(renewed))
+        fold(pairs, first(valid_records(batch), fetched), keys, lambda rows: first(rows, stored), renew_alerts)
 
     return start(records.filter(F.col("metric").isin(rivals.values)), apply, output, every)

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crosscurrent.schema import Keys
 from crosscurrent.sources.scratch import staged
-from crosscurrent.sources.tables import Table
+from crosscurrent.sources.tables import Partitioning, Table
 
 
 def start(
@@ -23,20 +23,33 @@ def start(
     return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
-def fold(table: Table, fresh: DataFrame, keys: Keys, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Merge a batch's rows, one per key, into a table, and return the partitions that they fall in.
+def kept_table(spark: SparkSession, path: str, partitioning: Partitioning) -> Table:
+    """A stream's table: split as given if it is new, and as it was written otherwise."""
+    return Table.open(spark, path) if Table(spark, path).exists() else Table(spark, path, partitioning)
+
+
+def fold(
+    table: Table,
+    fresh: DataFrame,
+    keys: Keys,
+    combine: Callable[[DataFrame], DataFrame],
+    derive: Callable[[DataFrame, list[str]], None] | None = None,
+) -> None:
+    """Merge a batch's rows, one per key, into a table. Then pass them and their partitions to ``derive``.
 
     ``combine`` reduces the stored and the fresh row of a key to one. If it is a minimum, a maximum
     or a bitwise or, then replays and the order of arrival don't matter. The table thus serves as
     the stream's state, and executors hold none between batches.
     """
-    if not table.exists():
-        return table.replace(fresh).read()
     with staged(fresh) as arrived:
         touched = table.partitioning.values_in(arrived)
-        stored = table.read(touched).join(arrived, list(keys), "left_semi")
-        upsert_changes(table, combine(stored.unionByName(arrived)), stored, keys)
-    return table.read(touched)
+        if table.exists():
+            stored = table.read(touched).join(arrived, list(keys), "left_semi")
+            upsert_changes(table, combine(stored.unionByName(arrived)), stored, keys)
+        else:
+            table.replace(arrived)
+        if derive:
+            derive(arrived, touched)
 
 
 def upsert_changes(table: Table, current: DataFrame, stored: DataFrame, keys: Keys) -> None:

@@ -13,12 +13,17 @@ from crosscurrent.operators.reshape import series_annual_totals
 from crosscurrent.plans.parallel import together
 from crosscurrent.schema import ENTITY, RIVALS, Keys
 from crosscurrent.sources.scratch import staged
-from crosscurrent.sources.tables import BY_PERIOD_YEAR, BY_YEAR, Table
-from crosscurrent.streaming.batches import fold, start, upsert_changes
+from crosscurrent.sources.tables import BUCKETS, BY_PERIOD_YEAR, Table, by_entity
+from crosscurrent.streaming.batches import fold, kept_table, start, upsert_changes
 
 
 def maintain_long(
-    files: DataFrame, registry: DataFrame, output: str, every: str | None = None, by: Keys = ENTITY
+    files: DataFrame,
+    registry: DataFrame,
+    output: str,
+    every: str | None = None,
+    by: Keys = ENTITY,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Load envelope files into ``observations_long`` as they land, under the keep-first rule.
 
@@ -26,7 +31,7 @@ def maintain_long(
     cannot be loaded goes to ``quarantined_files`` and ``rejected_records``.
     """
     spark = files.sparkSession
-    long = Table(spark, f"{output}/observations_long", BY_PERIOD_YEAR)
+    long = kept_table(spark, f"{output}/observations_long", by_entity(buckets, by, BY_PERIOD_YEAR))
     bad_files, bad_records = Table(spark, f"{output}/quarantined_files"), Table(spark, f"{output}/rejected_records")
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -52,6 +57,7 @@ def maintain_wide(
     every: str | None = None,
     metrics: Sequence[str] = tuple(RIVALS.metrics),
     by: Keys = ENTITY,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Keep ``payments`` at the publisher's latest figures; invalid records go to ``rejected_records``.
 
@@ -59,7 +65,8 @@ def maintain_wide(
     arrives late can fill a blank but never overwrite a newer figure.
     """
     spark, keys = records.sparkSession, [*by, "period"]
-    wide, bad_records = Table(spark, f"{output}/payments", BY_PERIOD_YEAR), Table(spark, f"{output}/rejected_records")
+    wide = kept_table(spark, f"{output}/payments", by_entity(buckets, by, BY_PERIOD_YEAR))
+    bad_records = Table(spark, f"{output}/rejected_records")
 
     def latest(rows: DataFrame, candidates: dict[str, Column]) -> DataFrame:
         winners = F.struct(*[F.min(candidate).alias(metric) for metric, candidate in candidates.items()])
@@ -89,7 +96,7 @@ def maintain_wide(
 
 
 def maintain_annual_growth(
-    figures: DataFrame, output: str, every: str | None = None, by: Keys = ENTITY
+    figures: DataFrame, output: str, every: str | None = None, by: Keys = ENTITY, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep each series' yearly totals and growth in ``annual_growth`` as cleaned figures arrive.
 
@@ -98,7 +105,7 @@ def maintain_annual_growth(
     """
     series = [*by, "metric"]
     keys = [*series, "yr"]
-    annual = Table(figures.sparkSession, f"{output}/annual_growth", BY_YEAR)
+    annual = Table(figures.sparkSession, f"{output}/annual_growth", by_entity(buckets, by))
 
     def with_growth(totals: DataFrame) -> DataFrame:
         return with_yearly_change(totals, {"yoy_pct": "total"}, series)
@@ -108,7 +115,7 @@ def maintain_annual_growth(
             annual.replace(with_growth(batch))
             return
         with staged(batch) as changed:
-            stored = annual.read().join(changed, series, "left_semi")
+            stored = annual.read(annual.partitioning.values_in(changed)).join(changed, series, "left_semi")
             totals = stored.drop("yoy_pct").join(changed, keys, "left_anti").unionByName(changed)
             upsert_changes(annual, with_growth(totals), stored, keys)
 

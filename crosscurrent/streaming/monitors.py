@@ -8,10 +8,17 @@ from crosscurrent.functions.bitsets import bit, block, total_bits
 from crosscurrent.operators.cleaning import parse
 from crosscurrent.operators.requests import is_error
 from crosscurrent.schema import ENTITY, Keys
-from crosscurrent.sources.tables import BY_FETCH_MONTH, Partitioning, Table
+from crosscurrent.sources.scratch import staged
+from crosscurrent.sources.tables import BY_FETCH_DAY, BY_FETCH_MONTH, Partitioning, Table
 from crosscurrent.streaming.batches import fold, start
 
 
+def _update(report: Table, counts: DataFrame, keys: Keys) -> None:
+    with staged(counts) as recounted:
+        if not report.exists() or not recounted.isEmpty():
+            report.upsert(recounted, keys)
+
+
 def maintain_load_audit(records: DataFrame, output: str, every: str | None = None, by: Keys = ENTITY) -> StreamingQuery:
     """Keep in ``daily_audit`` the number of records, bad cells and late rows per fetch day and metric.
 
@@ -33,12 +40,16 @@ def maintain_load_audit(records: DataFrame, output: str, every: str | None = Non
     def combine(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*response, "block").agg(*[F.bit_or(name).alias(name) for name in conditions], last_loaded)
 
+    def recount_days(arrived: DataFrame, months: list[str]) -> None:
+        days = [F.lit(text).cast("date") for text in BY_FETCH_DAY.values_in(arrived)]
+        touched = seen.read(months).filter(F.col("fetched_at").isin(days))
+        counts = touched.groupBy(*day).agg(*[total_bits(name).alias(name) for name in conditions], last_loaded)
+        _update(audit, counts, day)
+
     def apply(batch: DataFrame, number: int) -> None:
         bits = [F.when(condition, bit("pos")).alias(name) for name, condition in conditions.items()]
         marks = parse(batch).select(*response, block("pos"), *bits, F.col("loaded_at").alias("last_loaded_at"))
-        touched = fold(seen, combine(marks), [*response, "block"], combine)
-        counts = touched.groupBy(*day).agg(*[total_bits(name).alias(name) for name in conditions], last_loaded)
-        audit.replace_partitions(counts)
+        fold(seen, combine(marks), [*response, "block"], combine, recount_days)
 
     return start(records, apply, output, every)
 
@@ -53,10 +64,14 @@ def maintain_fetch_health(replies: DataFrame, output: str, every: str | None = N
     seen = Table(spark, f"{output}/seen_replies", Partitioning("reply_day", "date(replied_at)"))
     health = Table(spark, f"{output}/fetch_health", Partitioning("reply_day", "date(window_start)"))
 
-    def apply(batch: DataFrame, number: int) -> None:
-        # The time belongs to the key because dataset names and attempt numbers recur from run to run.
-        touched = fold(seen, batch.distinct(), ["dataset", "attempt", "replied_at"], lambda rows: rows.distinct())
-        windows = touched.groupBy(F.window("replied_at", "10 minutes")["start"].alias("window_start")).agg(
+    def windowed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("window_start", F.window("replied_at", "10 minutes")["start"])
+
+    def recount_windows(arrived: DataFrame, days: list[str]) -> None:
+        # At most 144 rows for each of the days.
+        starts = windowed(arrived).select("window_start").distinct()
+        touched = windowed(seen.read(days)).join(F.broadcast(starts), "window_start", "left_semi")
+        windows = touched.groupBy("window_start").agg(
             F.count("*").alias("n_replies"),
             F.count_if(F.isnull("status")).alias("n_timeouts"),
             F.count_if(is_error(F.col("status"))).alias("n_errors"),
@@ -64,6 +79,11 @@ def maintain_fetch_health(replies: DataFrame, output: str, every: str | None = N
             F.avg("elapsed_ms").alias("mean_ms"),
             F.max("elapsed_ms").alias("max_ms"),
         )
-        health.replace_partitions(windows)
+        _update(health, windows, ["window_start"])
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # The time belongs to the key because dataset names and attempt numbers recur from run to run.
+        keys = ["dataset", "attempt", "replied_at"]
+        fold(seen, batch.distinct(), keys, lambda rows: rows.distinct(), recount_windows)
 
     return start(replies.drop("body"), apply, output, every)
