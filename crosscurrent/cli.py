@@ -4,17 +4,20 @@ import argparse
 import os
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosscurrent.functions.payloads import Layout
 from crosscurrent.operators.requests import all_requests
 from crosscurrent.operators.reshape import series_annual_totals
-from crosscurrent.plans import analysis, backfill, clean, compaction, ingest, refresh, updates
+from crosscurrent.plans import analysis, backfill, clean, compaction, gate, ingest, refresh, scripts, updates
 from crosscurrent.queries import catalog
 from crosscurrent.schema import SCHEMAS
 from crosscurrent.session import get_session
 from crosscurrent.sources.api import LiveApi, ReplySource, recorded
 from crosscurrent.sources.archive import Archive, follow_folder
+from crosscurrent.sources.files import names_in
 from crosscurrent.sources.inputs import follow, read_input
 from crosscurrent.sources.tables import BUCKETS, BY_YEAR, Table, by_entity, publish
 from crosscurrent.streaming import alerts, figures, monitors
@@ -48,6 +51,13 @@ _OPTIONS = {
         "default": "withhold",
         "help": "leave out the entity (default), publish no figures, or leave out only the files at fault",
     },
+    "--strict": {"action": "store_true", "help": "end with a non-zero status if any request failed"},
+    "--record-paths": {"required": True, "nargs": "+", "help": "where records lie, such as result.pages[0].rows"},
+    "--period-fields": {"required": True, "nargs": "+", "help": "the names of the period field, in order of choice"},
+    "--value-fields": {"required": True, "nargs": "+", "help": "the names of the value field, in order of choice"},
+    "script": {"type": Path, "help": "file of queries, separated by semicolons"},
+    "--tables": {"required": True, "help": "folder of published tables, which the script opens by name"},
+    "--results": {"help": "folder in which to publish the whole results as query_1, query_2, ..."},
     "--wide": {"required": True, "help": "the wide table"},
     "--long": {"required": True, "help": "the long table"},
     "--records": {"required": True, "help": "newly fetched records"},
@@ -62,6 +72,7 @@ _OPTIONS = {
     "--save": {"metavar": "TABLE", "help": "publish the whole result here"},
 }
 _FETCHING = ("--series", "--archive", "--output", "--day", "--base-url", "--replies", "--concurrency", "--wave-size")
+_LAYOUT = ("--record-paths", "--period-fields", "--value-fields")
 
 
 def _source(spark: SparkSession, args: argparse.Namespace) -> ReplySource:
@@ -107,6 +118,15 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_counts(result, "state")
 
 
+def _strict_run(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Ingest, and rebuild the tables only if no request failed and no file is broken."""
+    registry = read_input(spark, args.registry, "metric_registry")
+    report = gate.strict_run(*_daily_run(spark, args), registry, args.day, args.output, args.wave_size)
+    _show_counts(report, "verdict")
+    if not report.filter(~report["run_passed"]).isEmpty():
+        raise SystemExit(f"the run failed and published no figures; see {args.output}/run_report")
+
+
 def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the archive's structural issues."""
     registry = read_input(spark, args.registry, "metric_registry")
@@ -123,6 +143,23 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
         Table(spark, f"{args.output}/coverage").read().show()
 
 
+def _load_declared(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the long table, reading the archive by the given record paths and field names."""
+    layout = Layout(args.record_paths, args.period_fields, args.value_fields)
+    registry = read_input(spark, args.registry, "metric_registry")
+    _show_counts(clean.load_declared(_files(spark, args), registry, layout, args.output), "metric")
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a script of queries against the current versions of the published tables."""
+    found = {name: Table(spark, f"{args.tables}/{name}") for name in names_in(spark, args.tables)}
+    tables = {name: table for name, table in found.items() if name.isidentifier() and table.exists()}
+    for number, result in enumerate(scripts.run_script(spark, tables, args.script.read_text(encoding="utf-8")), 1):
+        if args.results:
+            publish(result, f"{args.results}/query_{number}")
+        result.show(30)
+
+
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish annual growth, average tickets, volume indexes and crossover months."""
     for name in analysis.analyse(read_input(spark, args.wide, "payments"), args.output):
@@ -187,11 +224,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]]] = {
-    "ingest": (_ingest, [*_FETCHING, "--keywords", "--packed"]),
-    "resume": (_resume, [*_FETCHING, "--keywords", "--packed"]),
-    "backfill": (_backfill, _FETCHING),
+    "ingest": (_ingest, [*_FETCHING, "--keywords", "--packed", "--strict"]),
+    "resume": (_resume, [*_FETCHING, "--keywords", "--packed", "--strict"]),
+    "backfill": (_backfill, [*_FETCHING, "--strict"]),
+    "strict-run": (_strict_run, [*_FETCHING, "--registry", "--keywords", "--packed"]),
     "validate": (_validate, ["--archive", "--registry", "--output", "--packed"]),
     "clean": (_clean, ["--archive", "--registry", "--output", "--packed", "--on-issue"]),
+    "load-declared": (_load_declared, ["--archive", "--registry", "--output", "--packed", *_LAYOUT]),
+    "sql": (_sql, ["script", "--tables", "--results"]),
     "analyse": (_analyse, ["--wide", "--output"]),
     "charts": (_charts, ["--wide", "--output"]),
     "refresh": (_refresh, [*_FETCHING, "--registry", "--keywords", "--packed"]),
@@ -229,4 +269,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, on the given session or on a new one."""
     args = _parse(argv)
-    args.run(spark or get_session(f"crosscurrent {args.command}"), args)
+    spark = spark or get_session(f"crosscurrent {args.command}")
+    args.run(spark, args)
+    if getattr(args, "strict", False) and not Table(spark, f"{args.output}/failed_requests").read().isEmpty():
+        raise SystemExit(f"some requests failed; see {args.output}/failed_requests")

@@ -1,6 +1,8 @@
 """Look inside one decoded response, whose shape the API does not document."""
 
-from typing import Any
+import re
+from collections.abc import Sequence
+from typing import Any, NamedTuple
 
 # The member that holds a response's records, and the words that mark a record's two fields.
 RECORD_LIST = "observations"
@@ -51,3 +53,27 @@ def locate_records(data: Any) -> tuple[str | None, list]:
 def cells(records: list, key: str | None) -> list[str | None]:
     """Each record's member ``key`` if it is a string or a number, else ``None``."""
     return [cell if type(record) is dict and isinstance(cell := record.get(key), str) else None for record in records]
+
+
+class Layout(NamedTuple):
+    """Where a user says that records lie, such as ``result.pages[0].rows``, and what their fields are called.
+
+    Each list is tried in order, and names match exactly.
+    """
+
+    record_paths: Sequence[str]
+    period_names: Sequence[str]
+    value_names: Sequence[str]
+
+    def read(self, data: Any) -> list[tuple[str | None, str | None]]:
+        """The period and value cell of each record in the first non-empty declared list."""
+        for path in self.record_paths:
+            steps = [name or int(index) for index, name in re.findall(r"\[([0-9]+)\]|([^.\[]+)", path)]
+            if records := at(data, *steps, kind=list):
+                return [(_first_cell(one, self.period_names), _first_cell(one, self.value_names)) for one in records]
+        return []
+
+
+def _first_cell(record: Any, names: Sequence[str]) -> str | None:
+    cell = next((record[name] for name in names if name in record), None) if type(record) is dict else None
+    return cell if isinstance(cell, str) else None

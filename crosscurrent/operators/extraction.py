@@ -11,7 +11,15 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.functions.payloads import PERIOD_WORD, VALUE_WORD, cells, could_be_key, key_for, locate_records
+from crosscurrent.functions.payloads import (
+    PERIOD_WORD,
+    VALUE_WORD,
+    Layout,
+    cells,
+    could_be_key,
+    key_for,
+    locate_records,
+)
 from crosscurrent.operators.envelopes import read_envelopes
 from crosscurrent.operators.hot_keys import join_salted
 from crosscurrent.operators.ownership import could_be_owned, owned_files
@@ -51,6 +59,17 @@ def scan_cells(files: DataFrame) -> DataFrame:
     return _scan(files, f"{_SCAN_COLUMNS}, cells map<string,array<string>>", columns)
 
 
+def scan_declared(files: DataFrame, layout: Layout) -> DataFrame:
+    """One row per file: its unparsed ``records`` under a declared layout, or the ``issue`` that it has none for."""
+
+    def read(envelope: dict, text: str) -> Iterator[dict]:
+        records = layout.read(envelope["data"])
+        yield {"records": records} if records else {"issue": "no_declared_path"}
+
+    columns = "issue string, records array<struct<period_raw:string,value_raw:string>>"
+    return read_envelopes(files, read, columns, unreadable={"issue": "unreadable"})
+
+
 def _scan_layouts(files: DataFrame) -> DataFrame:
     """As ``scan``, with ``layouts``: how many records have each combination of member names."""
 

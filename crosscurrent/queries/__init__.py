@@ -9,14 +9,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crosscurrent.queries import analysis, archive, comparisons, ingestion, models, records, streams, updates
+from crosscurrent.queries import analysis, archive, catalogs, comparisons, ingestion, models, records, streams, updates
 
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every query by name."""
     return {
         name: member
-        for module in (ingestion, archive, records, updates, analysis, comparisons, models, streams)
+        for module in (ingestion, archive, catalogs, records, updates, analysis, comparisons, models, streams)
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -2,12 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crosscurrent.functions.payloads import Layout
 from crosscurrent.operators import extraction, ownership, responses
 from crosscurrent.plans import clean
 from crosscurrent.plans.compaction import compact
 from crosscurrent.sources.inputs import load
 from crosscurrent.sources.scratch import new_folder
 
+# The record paths, period fields and value fields that the API is known to use.
+KNOWN_LAYOUT = Layout(
+    (
+        "result.series[0].observations",
+        "result.series[0].rows",
+        "result.sheet.rows",
+        "result.pages[0][0].table",
+        "result.rows",
+    ),
+    ("period_start", "PERIOD", "ref_period", "date"),
+    ("value", "Obs_Value", "obs_value", "amount"),
+)
+
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
     return load(spark, folder, "raw_files")
@@ -80,3 +94,8 @@ def clean_rebuild_tables(spark: SparkSession, folder: str) -> DataFrame:
 def clean_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Load the long table around damaged files and records, with the origin of every figure."""
     return clean.salvage(*_files_and_registry(spark, folder), new_folder(spark, "salvage"))
+
+
+def clean_declared_layouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the long table by declared record paths and field names, for responses that detection misreads."""
+    return clean.load_declared(*_files_and_registry(spark, folder), KNOWN_LAYOUT, new_folder(spark, "declared"))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from crosscurrent.operators import requests
-from crosscurrent.plans import ingest
+from crosscurrent.plans import gate, ingest
 from crosscurrent.plans.backfill import backfill
 from crosscurrent.plans.refresh import refresh
 from crosscurrent.sources.api import ReplySource, recorded
@@ -63,3 +63,9 @@ def live_api_backfill(spark: SparkSession, folder: str, run_day: date = RUN_DAY)
     output, source = new_folder(spark, "backfill"), recorded(load(spark, folder, "api_replies"))
     archive = Archive(spark, f"{output}/archive")
     return backfill(load(spark, folder, "series_list"), source, archive, run_day, output, in_windows=False)
+
+
+def strict_run_gate(spark: SparkSession, folder: str, run_day: date = RUN_DAY) -> DataFrame:
+    """Ingest, publish figures only if nothing failed, and report which entities hold the run up."""
+    output, registry = new_folder(spark, "strict"), load(spark, folder, "metric_registry")
+    return gate.strict_run(*_recorded_run(spark, folder, output), registry, run_day, output)

@@ -1,15 +1,30 @@
 """Reshape, check and update the stored tables. Updates work on a copy and leave the input as it is."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crosscurrent.operators import quality, reshape
 from crosscurrent.operators.cleaning import valid_records
 from crosscurrent.plans import updates
+from crosscurrent.plans.scripts import run_script
 from crosscurrent.schema import CHANNELS, RIVALS, metrics_of
 from crosscurrent.sources.inputs import load
 from crosscurrent.sources.scratch import new_folder
 from crosscurrent.sources.tables import BY_PERIOD_YEAR, BY_YEAR, Table, by_entity, figure_partitioning, publish
 
+# A script as a user would write it: it knows the two tables only by name.
+FIGURE_SUMMARY_SCRIPT = """
+SELECT 'observations_long' AS table_name, entity_id, metric,
+       count(*) AS n_figures, sum(value) AS total, min(period) AS first_month, max(period) AS last_month
+FROM observations_long
+GROUP BY entity_id, metric;
+
+SELECT 'payments' AS table_name, entity_id, metric,
+       count(*) AS n_figures, sum(value) AS total, min(period) AS first_month, max(period) AS last_month
+FROM payments UNPIVOT (value FOR metric IN (cheque_volume, cheque_value, mobile_volume, mobile_value))
+GROUP BY entity_id, metric;
+"""
+
 
 def _working_copy(spark: SparkSession, folder: str, name: str, output: str) -> Table:
     return Table(spark, f"{output}/{name}", by_entity(within=BY_PERIOD_YEAR)).replace(load(spark, folder, name))
@@ -45,6 +60,21 @@ def annual_totals_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return updates.refresh_totals(totals, long, load(spark, folder, "raw_records"), output)
 
 
+def sql_on_published_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise the published long and wide tables by one SQL script, before and after merging new records."""
+    output, records = new_folder(spark, "sql"), load(spark, folder, "raw_records")
+    tables = {name: _working_copy(spark, folder, name, output) for name in ("observations_long", "payments")}
+
+    def summary(load_no: int) -> DataFrame:
+        of_long, of_wide = run_script(spark, tables, FIGURE_SUMMARY_SCRIPT)
+        return of_long.union(of_wide).select(F.lit(load_no).alias("load_no"), "*")
+
+    before = summary(1)
+    updates.merge_long(tables["observations_long"], records, output)
+    updates.merge_wide(tables["payments"], records, output)
+    return before.union(summary(2))
+
+
 def combine_long_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The figures of the long table, the wide table and the records together, with their disagreements."""
     return reshape.combine(

@@ -62,6 +62,7 @@ SCHEMAS = {
     "api_replies": "dataset string, attempt int, replied_at timestamp_ntz, status int, elapsed_ms int, body string",
     "metric_registry": "prefix string, entity_id bigint, metric string",
     "raw_files": "file_name string, content string",
+    "catalog_responses": "entity_id bigint, fetched_at date, body string",
     "raw_records": (
         "entity_id bigint, metric string, source string, fetched_at date, pos int, "
         "period_raw string, value_raw string, loaded_at timestamp_ntz"

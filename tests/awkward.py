@@ -56,6 +56,7 @@ def tables(seed: int = 0) -> dict[str, list[tuple]]:
     built = {
         "entities": entities(chance),
         "metric_units": metric_units(),
+        "catalog_responses": catalog_responses(random.Random(seed)),
         "payments": payments(chance),
         "observations_long": observations_long(chance),
         "raw_records": raw_records(chance),
@@ -263,6 +264,7 @@ def requests(chance):
         ("no_date", "S2", None, end),
     ]
     keywords = [("clash", 'a "b" & \\c'), ("series_catalog", " ก "), ("search_null", None), ("search_empty", "")]
+    keywords += [(f"search_{n}", word) for n, word in enumerate(["CHÈQUE", "chèque ", "s cleared", "%", "😀x", "\t"])]
     bodies = [None, "", " ", "null", "0", '"\\u0e01 \\\\u0e01"', '{"b":1.10,"a":[1e400]}', '{"a":1,"a":1}']
     bodies += ["{'a':1}", "NaN", '{"a":1} x', '{"a":1}]', "1,2", '1,"x":2', '{"a":', "<html>" + "\U0001f600" * 600]
 
@@ -278,3 +280,26 @@ def requests(chance):
             status = chance.choice([200, 200, 302, 399, 400, 599, 600, None])
             replies += reply(name, attempt, status, chance.choice(bodies))
     return {"series_list": series_list, "search_keywords": keywords, "api_replies": replies}
+
+
+def catalog_responses(chance):
+    titles = [None, "", 7, " Chèques cleared", "CHÈQUES  cleared", "100% ก", 'A "b" & \\c', "a\n😀x\t"]
+
+    def categories(depth):
+        nodes = [
+            {
+                "category": chance.choice([None, 3, "", *"ABCDEFGH"]),
+                "title": chance.choice(titles),
+                chance.choice(["children", "children", "Children"]): categories(depth - 1) if depth else {"title": "x"},
+            }
+            for _ in range(chance.randint(0, 3))
+        ]
+        return chance.choice([nodes, [None, *nodes, [{"category": "decoy"}]]])
+
+    unusable = [None, "", '{"result": {"categories": [', '{"result": {"categories": {}}}', '{"error": 1}']
+    responses = []
+    for entity in range(1, 9):
+        trees = [json.dumps({"result": {"categories": categories(3)}}) for _ in range(3)]
+        for day in range(1, 8):
+            responses += [(entity, date(2025, 1, day), chance.choice(trees * 3 + unusable))] * chance.choice([1, 2])
+    return responses

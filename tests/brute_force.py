@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import ROUND_HALF_UP, Context, Decimal
 from fractions import Fraction
+from itertools import pairwise
 
 DAY = "2026-07-01"
 WIDE = ["cheque_volume", "cheque_value", "mobile_volume", "mobile_value"]
@@ -337,3 +338,87 @@ def live_api_backfill(tables):
         follow_ups = int(cut and last is not None and last > start)
         state = "incomplete" if failed or cut else "complete"
         yield name, code, state, 1 + follow_ups, follow_ups, failed + follow_ups, first, last
+
+
+def strict_run_gate(tables):
+    files = [{"file_name": name, "content": file[2]} for name, file in archive_after_ingest(tables).items()]
+    issues = Counter(issue[0] for issue in structural_issues({**tables, "raw_files": files}))
+    sent = {f"{dataset}_{DAY}.json": (dataset, outcome) for dataset, _, outcome, *_ in requests(tables)}
+    asked = defaultdict(set)
+    for (entity, _), names in owners({**tables, "raw_files": [{"file_name": name} for name in sent]}).items():
+        asked[entity].update(names)
+    if unowned := set(sent).difference(*asked.values()):
+        asked[None] = unowned
+    passed = not issues and all(outcome == "ok" for _, outcome in sent.values())
+    for entity, names in asked.items():
+        failed = [dataset for dataset, outcome in map(sent.get, names) if outcome != "ok"]
+        verdict = "fetch_failed" if failed else "broken" if issues[entity] else "ready"
+        yield entity, len(names), len(failed), min(failed, default=None), issues[entity], verdict, passed
+
+
+def clean_declared_layouts(tables):
+    paths = [("series", 0, "observations"), ("series", 0, "rows"), ("sheet", "rows"), ("pages", 0, 0, "table")]
+    paths.append(("rows",))
+    envelopes, figures = readable(tables["raw_files"]), {}
+
+    def cell(record, names):
+        return ([record[name] for name in names.split() if isinstance(record, dict) and name in record] + [None])[0]
+
+    for series, names in owners(tables).items():
+        for name in names:
+            lists = (dig(envelopes.get(name), "data", "result", *path, kind=list) for path in paths)
+            for pos, record in enumerate(next(filter(None, lists), [])):
+                period = period_of(cell(record, "period_start PERIOD ref_period date"))
+                value = value_of(cell(record, "value Obs_Value obs_value amount"))
+                if period and value is not None:
+                    figures.setdefault((*series, period), (value, name, pos))
+    return [(*key, *figure) for key, figure in figures.items()]
+
+
+def category_trees(tables):
+    """Per entity and day in order, each category of a usable response as the chain that leads to it."""
+
+    def chains(listed, above):
+        for index, node in children(listed):
+            if isinstance(node, dict):
+                chain = [*above, (str(index + 1), dig(node, "category", kind=str), dig(node, "title", kind=str))]
+                yield chain
+                yield from chains(dig(node, "children", kind=list), chain)
+
+    trees = defaultdict(dict)
+    for row in sorted(tables["catalog_responses"], key=lambda row: row["fetched_at"]):
+        if (listed := dig(loads(row["body"]), "result", "categories", kind=list)) is not None:
+            trees[row["entity_id"]][row["fetched_at"]] = [tuple(zip(*chain)) for chain in chains(listed, [])]
+    return trees
+
+
+def catalog_categories(tables):
+    for entity, days in category_trees(tables).items():
+        day = max(days)
+        n_children = Counter(numbers[:-1] for numbers, _, _ in days[day])
+        for numbers, codes, titles in days[day]:
+            own = ".".join(numbers), codes[-1], titles[-1], (None, *codes)[-2], len(numbers)
+            yield entity, day, *own, " > ".join(title or "" for title in titles), n_children[numbers]
+
+
+def catalog_changes(tables):
+    kinds = {(True, False): "renamed", (False, True): "moved", (True, True): "renamed_and_moved"}
+    for entity, days in category_trees(tables).items():
+        for before, day in pairwise(days):
+            old, new = (
+                {codes[-1]: (titles[-1], (None, *codes)[-2]) for _, codes, titles in reversed(days[side])}
+                for side in (before, day)
+            )
+            for code in (old.keys() | new.keys()) - {None}:
+                titles, parents = zip(old.get(code, (None, None)), new.get(code, (None, None)))
+                change = kinds.get((titles[0] != titles[1], parents[0] != parents[1]))
+                if change := "added" if code not in old else "removed" if code not in new else change:
+                    yield entity, day, code, before, change, *titles, *parents
+
+
+def keyword_catalog_matches(tables):
+    titled = [(row[6], row[4], row[0]) for row in catalog_categories(tables) if row[4] is not None]
+    for row in tables["search_keywords"]:
+        needle = (row["keyword"] or "").strip(" ").lower()
+        hits = [hit for hit in titled if needle and needle in hit[1].lower()]
+        yield *row.values(), len(hits), len({hit[2] for hit in hits}), *min(hits, default=(None, None))[:2]

@@ -26,8 +26,15 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_folder(data_folder):
+    return os.path.join(data_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

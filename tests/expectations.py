@@ -12,6 +12,7 @@ from crosscurrent.schema import SCHEMAS
 from tests import brute_force, guarantees
 
 ARCHIVE_TABLES = ("raw_files", "metric_registry", "metric_units", "series_list", "search_keywords", "api_replies")
+ARCHIVE_TABLES += ("catalog_responses",)
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:

@@ -6,6 +6,7 @@ from datetime import datetime
 import pytest
 
 from crosscurrent.cli import KEY_VARIABLE, main
+from crosscurrent.sources.tables import Table
 from tests import awkward
 from tests.support import published, rows
 
@@ -61,3 +62,42 @@ def test_a_mistyped_archive_replaces_no_table(run, awkward_folder, tmp_path):
     with pytest.raises(FileNotFoundError):
         run(f"clean --archive @nowhere --registry {awkward_folder}/metric_registry.parquet --output @out")
     assert not list(tmp_path.iterdir())
+
+
+def test_a_strict_run_fails_on_a_refused_key_and_leaves_the_tables_alone(spark, run, tmp_path):
+    (tmp_path / "series.csv").write_text("dataset,series_code,start_period,end_period\na,S,2014-01-01,2014-12-31")
+    (tmp_path / "registry.csv").write_text("prefix,entity_id,metric\na,1,cheque_value")
+    body = json.dumps(awkward.observations(range(3), lambda t: 2))
+    for name, status in (("served", 200), ("refused", 401)):
+        replies = [(dataset, 1, datetime(2026, 7, 1), status, 1, body) for dataset in ("a", "series_catalog")]
+        awkward.write_table(tmp_path / f"{name}.parquet", "api_replies", replies)
+    options = "--series @series.csv --archive @raw --output @out"
+
+    run(f"strict-run {options} --registry @registry.csv --replies @served.parquet")
+    with pytest.raises(SystemExit, match="run_report"):
+        run(f"strict-run {options} --registry @registry.csv --replies @refused.parquet")
+    with pytest.raises(SystemExit, match="failed_requests"):
+        run(f"ingest {options} --replies @refused.parquet --strict")
+    wide = Table(spark, str(tmp_path / "out/payments"))
+    assert (wide.version(), wide.read().count()) == (1, 3)
+
+
+def test_a_series_with_an_amount_field_is_loaded_and_queried_by_name(spark, run, tmp_path):
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw/a_.json").write_text(awkward.envelope({"pages": [[{"when": "2020-01", "amount": 5}]]}))
+    (tmp_path / "registry.csv").write_text("prefix,entity_id,metric\na,1,cheque_value")
+    layout = "--record-paths rows pages[0] --period-fields when --value-fields amount"
+    run(f"load-declared --archive @raw --registry @registry.csv --output @out {layout}")
+
+    script = tmp_path / "script.sql"
+    script.write_text("-- it's the first; of two\nSELECT ';' AS mark; SELECT value FROM observations_long; /* ; */")
+    run("sql @script.sql --tables @out --results @results")
+    assert [rows(published(spark, tmp_path / f"results/query_{number}")) for number in (1, 2)] == [[(";",)], [(5,)]]
+    for statement in (
+        "DROP VIEW observations_long",
+        "WITH few AS (SELECT 1) INSERT OVERWRITE observations_long SELECT * FROM few",
+        "SELECT reflect('java.lang.System', 'gc')",
+    ):
+        script.write_text(f"SELECT 1; {statement}")
+        with pytest.raises(ValueError, match="only queries"):
+            run("sql @script.sql --tables @out")
