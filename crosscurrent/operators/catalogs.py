@@ -131,7 +131,8 @@ def _occurrences(needles: DataFrame, titles: DataFrame) -> DataFrame:
     indexed = (
         titles.select("title", longest.alias("longest"), lengths.alias("lengths"))
         .withColumn("length", F.explode("lengths"))
-        .select("title", F.explode(fragments).alias("fragment"))
+        .select("title", "length", F.explode(fragments).alias("fragment"))
+        .filter(F.length("fragment") == F.col("length"))
     )
     met = join_skewed(indexed, starts, ["fragment"])
     return met.filter(F.lower("title").contains(F.col("needle"))).select("needle", "title")

@@ -182,7 +182,16 @@ def unchanged_fetches(files: DataFrame) -> DataFrame:
         return exact.normalize(exact.plus(exact.create_decimal(number)))
 
     def digest(envelope: dict, text: str) -> Iterator[dict]:
-        yield {"digest": hashlib.sha256(repr(envelope["data"]).encode()).digest()}
+        # Level by level, since a response may be too deep for recursion. Containers leave only their shape.
+        nodes = [envelope["data"]]
+        for place, node in enumerate(nodes):
+            if type(node) is dict:
+                nodes[place] = tuple(node)
+                nodes += node.values()
+            elif type(node) is list:
+                nodes[place] = [len(node)]
+                nodes += node
+        yield {"digest": hashlib.sha256(repr(nodes).encode()).digest()}
 
     history = Window.partitionBy("dataset").orderBy("fetched_at")
     return (

@@ -90,7 +90,8 @@ def test_an_echoed_key_reaches_no_file_log_or_excerpt(spark, archive, folder):
         return 200, {"whole": echo, "escaped": echo.replace("/", "\\/"), "cut": echo[:29]}[url.rpartition("=")[2]]
 
     source = LiveApi("https://statistics.invalid", "made-up/key", 1, transport)
-    log = ingest.fetch_into_archive(searches(spark, ["whole", "escaped", "cut"]), source, archive, DAY)
+    keywords = table(spark, "search_keywords", [(name, name) for name in ("whole", "escaped", "cut")])
+    log = ingest.fetch_into_archive(search_requests(keywords), source, archive, DAY)
     stored = [*(file.read_text() for file in folder.iterdir()), *map(str, log.collect())]
     assert len(stored) == 5 and all("[key]" in text and "made-up" not in text for text in stored)
 

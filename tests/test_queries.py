@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from crosscurrent.queries import catalog
+from crosscurrent.queries import catalog, models
 from tests.expectations import verify
 
 
@@ -15,7 +15,7 @@ def runs(spark, request):
     def run(query, folder):
         return query(spark, folder).toArrow(), folder
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_result]
     with ThreadPoolExecutor(4) as pool:
         return {
             (case["data"], case["query"]): pool.submit(run, case["query"], request.getfixturevalue(case["data"]))
@@ -27,3 +27,8 @@ def runs(spark, request):
 @pytest.mark.parametrize("data", ["sample_folder", "awkward_folder", "empty_folder"])
 def test_result(runs, data, query):
     verify(query, *runs[data, query].result())
+
+
+@pytest.mark.parametrize("query", [models.crossover_likelihood, models.volume_forecast])
+def test_models_meet_their_held_out_bounds_where_there_are_enough_cases(spark, data_folder, query):
+    verify(query, query(spark, f"{data_folder}/sf0.1").toArrow(), f"{data_folder}/sf0.1")
