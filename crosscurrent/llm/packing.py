@@ -89,7 +89,9 @@ def cut_pieces(docs: DataFrame, tokenizer: JsonTokenizer, capacity: int = CAPACI
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_chunks(batches, "text"):
+        # Workers are reused, and what an earlier job left in Arrow's pool is of no use to the word cache.
+        pa.default_memory_pool().release_unused()
+        for batch in in_chunks(batches, "text", 1 << 20):
             ids = shared.value.encode(batch["text"])
             counts = -(-ids.lengths // capacity)
             row, start = owners(counts), ranges(0, counts) * capacity

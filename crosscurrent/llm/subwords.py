@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from crosscurrent.llm.words import Ragged, bounds_of, split_words
 
 # The memory of a worker's word cache is bounded by the number and the length of the words in it.
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 _CACHED_LENGTH = 64
 
 # A plain word has only the letters of Latin-1, which are already in normal form, and at most one closing mark.
