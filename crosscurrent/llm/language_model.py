@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.llm.attention import AttentionModel, Vocabulary
 from crosscurrent.llm.rows import documents_of
-from crosscurrent.llm.subwords import RankTokenizer
+from crosscurrent.llm.subwords import RankTokenizer, task_encoder
 from crosscurrent.llm.words import Ragged, in_chunks
 
 _WAVE_GROWTH = 16
@@ -28,11 +28,11 @@ def encode(docs: DataFrame, tokenizer: RankTokenizer) -> DataFrame:
 
     Training reads these rows several times, so store them first.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    ids_of = task_encoder(docs.sparkSession, tokenizer)
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_chunks(batches, "text", 12 << 20):
-            ids = shared.value.encode(pc.ascii_lower(batch["text"]))
+            ids = ids_of(pc.ascii_lower(batch["text"]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids.to_binary()})
 
     return documents_of(docs).mapInArrow(encode_texts, "doc_id long, ids binary")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.llm.rows import text_of
-from crosscurrent.llm.subwords import JsonTokenizer
+from crosscurrent.llm.subwords import JsonTokenizer, task_encoder
 from crosscurrent.llm.words import Ragged, bounds_of, in_chunks, owners, ranges
 
 CAPACITY = 2048
@@ -86,13 +86,13 @@ def cut_pieces(docs: DataFrame, tokenizer: JsonTokenizer, capacity: int = CAPACI
     n_pieces, most_repeats = by_id.agg(F.zeroifnull(F.sum("n_pieces")), F.zeroifnull(F.max("n_rows"))).first()
     # Rows that share an id share a shard, unless they would flood it. Then their position tells them apart.
     salt = F.monotonically_increasing_id() if most_repeats > _SHARD_PIECES // 16 else F.lit(0)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    ids_of = task_encoder(docs.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Workers are reused, and what an earlier job left in Arrow's pool is of no use to the word cache.
         pa.default_memory_pool().release_unused()
         for batch in in_chunks(batches, "text", 1 << 20):
-            ids = shared.value.encode(batch["text"])
+            ids = ids_of(batch["text"])
             counts = -(-ids.lengths // capacity)
             row, start = owners(counts), ranges(0, counts) * capacity
             length = np.minimum(ids.lengths[row] - start, capacity)

@@ -10,11 +10,14 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from crosscurrent.llm.words import Ragged, bounds_of, split_words
@@ -129,3 +132,15 @@ class RankTokenizer:
         ids = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(self.id_type)
         bounds = np.append(np.flatnonzero(self.opens_word[ids]), len(ids))
         return _assemble(Ragged(ids, bounds), words, self.end_id)
+
+
+def task_encoder(spark: SparkSession, tokenizer: JsonTokenizer | RankTokenizer) -> Callable[[pa.StringArray], Ragged]:
+    """The tokenizer's ``encode`` for use in tasks. It travels with its code, so executors need no installed copy."""
+    shared = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(tokenizer)})
+
+    def encode(texts: pa.StringArray) -> Ragged:
+        if "tokenizer" not in shared.value:
+            shared.value["tokenizer"] = cloudpickle.loads(shared.value["pickled"])
+        return shared.value["tokenizer"].encode(texts)
+
+    return encode
