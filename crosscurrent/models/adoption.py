@@ -24,7 +24,10 @@ _MAX_CELLS = 1 << 15
 
 
 def adoption_curves(wide: DataFrame, rivals: Rivals = RIVALS, min_months: int = 24, by: Keys = ENTITY) -> DataFrame:
-    """The bounded least-squares curve of every entity with both values positive in ``min_months`` months."""
+    """The bounded least-squares curve of every entity with both values positive in ``min_months`` months.
+
+    ``converged`` is false for a fit that was still improving at its last step.
+    """
     incumbent, challenger = (F.col(name) for name in rivals.values)
     points = wide.filter((incumbent > 0) & (challenger > 0)).select(
         *by, month_number().alias("month"), quotient(challenger, challenger + incumbent).alias("share")
@@ -35,7 +38,7 @@ def adoption_curves(wide: DataFrame, rivals: Rivals = RIVALS, min_months: int =
         .agg(F.count("*").alias("n_points"), F.sort_array(F.collect_list(F.struct("month", "share"))).alias("points"))
         .filter(F.size(F.array_distinct("points.month")) >= min_months)
     )
-    fit = F.arrow_udf(_fit_batch, ", ".join(f"{name} double" for name in _FIT_COLUMNS))
+    fit = F.arrow_udf(_fit_batch, ", ".join(f"{name} double" for name in _FIT_COLUMNS) + ", converged boolean")
     return entities.withColumn("fit", fit("points")).select(*by, "n_points", "fit.*")
 
 
@@ -52,9 +55,10 @@ def _fit_batch(entities: pa.Array) -> pa.Array:
     weights, totals = np.zeros((2, len(entities), len(months)))
     np.add.at(weights, (row, column), 1)
     np.add.at(totals, (row, column), shares)
-    curves = _refine(_best_on_grid(months, weights, totals), months, weights, totals)
+    curves, converged = _refine(_best_on_grid(months, weights, totals), months, weights, totals)
     misses = shares - (curves[:, :1] * _shape(curves, months))[row, column]
-    return pa.StructArray.from_arrays([*curves.T, np.sqrt(np.bincount(row, misses**2) / sizes)], _FIT_COLUMNS)
+    rmse = np.sqrt(np.bincount(row, misses**2) / sizes)
+    return pa.StructArray.from_arrays([*curves.T, rmse, converged], [*_FIT_COLUMNS, "converged"])
 
 
 def _shape(curves: np.ndarray, months: np.ndarray) -> np.ndarray:
@@ -78,7 +82,7 @@ def _best_on_grid(months: np.ndarray, weights: np.ndarray, totals: np.ndarray) -
     return best
 
 
-def _refine(curves: np.ndarray, months: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> np.ndarray:
+def _refine(curves: np.ndarray, months: np.ndarray, weights: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, ...]:
     """Improve the curves by Levenberg-Marquardt steps, holding any parameter that presses on its bound."""
     means = totals / np.maximum(weights, 1)
     damping, active = np.full(len(curves), 1e-3), np.arange(len(curves))
@@ -102,4 +106,4 @@ def _refine(curves: np.ndarray, months: np.ndarray, weights: np.ndarray, totals:
         active = active[np.abs(gain) > 1e-7 * loss + 1e-16]
         if not len(active):
             break
-    return curves
+    return curves, ~np.isin(np.arange(len(curves)), active)

@@ -36,7 +36,7 @@ def trend_break(spark: SparkSession, folder: str) -> DataFrame:
 
 def adoption_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The ceiling, speed and midpoint of each entity's shift to mobile."""
-    return adoption_curves(_payments(spark, folder))
+    return adoption_curves(_payments(spark, folder)).drop("converged")
 
 
 def substitution_panel_fit(spark: SparkSession, folder: str) -> DataFrame:
