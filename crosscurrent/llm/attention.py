@@ -84,7 +84,6 @@ class _Pass:
     """One forward pass over a batch of windows, holding what the backward pass needs.
 
     ``places`` are the flat positions to predict from, and ``subgroups`` what really follows there.
-    ``lifts`` says how many times likelier than its frequency the model finds each.
     """
 
     def __init__(
@@ -104,8 +103,8 @@ class _Pass:
 
         # Sorted by group, the positions that share a second softmax lie together.
         groups = subgroups // _BRANCHES
-        order = np.argsort(groups, kind="stable")
-        self.places, self.group_sizes = places[order], np.bincount(groups, minlength=_BRANCHES)
+        self.order = np.argsort(groups, kind="stable")
+        self.places, self.group_sizes = places.take(self.order), np.bincount(groups, minlength=_BRANCHES)
         residual = self.context @ weights.value
         residual += flat
         self.hidden = residual.clip(_FLOOR, np.inf, out=residual).take(self.places, axis=0)
@@ -117,10 +116,15 @@ class _Pass:
         self.odds, self.totals = _exp(logits), np.empty(logits.shape[:2], flat.dtype)
         for head, (level, span) in enumerate(self.spans):
             np.dot(self.odds[level, span], priors[head], out=self.totals[level, span])
-        branches = np.stack([groups, subgroups - groups * _BRANCHES]).take(order, axis=1)
+        branches = np.stack([groups, subgroups - groups * _BRANCHES]).take(self.order, axis=1)
         self.chosen = np.arange(0, self.odds.size, _BRANCHES) + branches.ravel()
-        self.lifts = np.empty(len(places))
-        self.lifts[order] = np.multiply(*self.odds.take(self.chosen).reshape(2, -1).astype(float) / self.totals)
+
+    @property
+    def lifts(self) -> np.ndarray:
+        """At each place, how many times likelier than its frequency the model finds what follows."""
+        lifts = np.empty(len(self.places))
+        lifts[self.order] = np.multiply(*self.odds.take(self.chosen).reshape(2, -1).astype(float) / self.totals)
+        return lifts
 
     def backward(self, slopes: Weights) -> np.ndarray:
         """Write the gradient of the negative log-likelihood into ``slopes``; return that of the inputs."""
@@ -129,12 +133,16 @@ class _Pass:
         errors *= (1 / self.totals)[..., None]
         errors *= np.repeat(self.priors, [len(self.places), *self.group_sizes], axis=0).reshape(errors.shape)
         errors.ravel()[self.chosen] -= 1
-        by_level = np.empty((2, *self.hidden.shape), errors.dtype)
+        # A last row of zeros serves the positions that predict nothing.
+        padded = np.zeros((2, len(self.places) + 1, shape[2]), errors.dtype)
+        by_level, rows = padded[:, :-1], np.full(len(self.context), len(self.places))
         for head, (level, span) in enumerate(self.spans):
             np.dot(errors[level, span].T, self.hidden[span], out=slopes.heads[head])
             np.dot(errors[level, span], weights.heads[head], out=by_level[level, span])
-        residual = np.zeros_like(self.context)
-        residual[self.places] = np.add(*by_level) * (self.hidden > _FLOOR)
+        by_level[0] += by_level[1]
+        by_level[0] *= self.hidden > _FLOOR
+        rows[self.places] = np.arange(len(self.places))
+        residual = padded[0].take(rows, axis=0)
 
         slopes.value[:] = self.context.T @ residual
         context = (residual @ weights.value.T).reshape(shape)

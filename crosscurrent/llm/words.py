@@ -41,8 +41,8 @@ class Ragged(NamedTuple):
 
     def take(self, chosen: np.ndarray) -> "Ragged":
         """The chosen runs, in the order given."""
-        lengths = self.lengths[chosen]
-        return Ragged(self.values[ranges(self.bounds[chosen], lengths)], bounds_of(lengths))
+        lengths = self.lengths.take(chosen)
+        return Ragged(self.values.take(ranges(self.bounds.take(chosen), lengths)), bounds_of(lengths))
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -58,7 +58,9 @@ def owners(lengths: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for every pair, laid end to end."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    positions = np.repeat(starts - bounds[:-1], lengths)
+    positions += np.arange(bounds[-1])
+    return positions
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
