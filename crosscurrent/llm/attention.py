@@ -2,7 +2,7 @@
 
 Each id and its position are embedded, one head attends to the window so far, and a rectified residual
 sum predicts the next id. A softmax over the whole vocabulary would cost a thousand times as much as all
-the rest, so ids are sorted into groups and subgroups of about equal frequency. The model picks the group
+the rest, so ids are sorted into groups and subgroups by their contexts. The model picks the group
 and then the subgroup by two small softmaxes; within a subgroup, ids keep their corpus frequencies.
 The probabilities of all ids add up to one, and before training they are just those frequencies.
 """
@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+from crosscurrent.llm.vocabulary import BRANCHES, Vocabulary
 from crosscurrent.llm.words import Ragged, bounds_of, owners, ranges
 
-_BRANCHES = 16
 _LEARNING_RATE = 0.2
 
 # A short stream is learnt in smaller batches, so that it still makes enough steps.
@@ -29,27 +29,6 @@ _MAX_LOGIT = 60
 _FLOOR = -1
 
 
-class Vocabulary(NamedTuple):
-    """Each id's ``log_frequency`` and ``subgroup``, and the ``priors`` of the groups and within each group."""
-
-    log_frequency: np.ndarray
-    subgroup: np.ndarray
-    priors: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: np.ndarray, opens_word: np.ndarray, smoothing: float = 0.1) -> "Vocabulary":
-        """Ids that open a word stay apart from those that continue one, as context tells these best."""
-        frequency = (counts + smoothing) / (counts + smoothing).sum()
-        order = np.lexsort((-frequency, opens_word))
-        mass = counts[order] ** 0.75 + 1e-9
-        subgroup = np.empty(len(counts), np.uint8)
-        subgroup[order] = np.minimum((np.cumsum(mass) - mass) / mass.sum() * _BRANCHES**2, _BRANCHES**2 - 1)
-        shares = np.bincount(subgroup, frequency, _BRANCHES**2).reshape(_BRANCHES, _BRANCHES)
-        groups = shares.sum(axis=1)
-        priors = np.vstack([groups, shares / np.maximum(groups, 1e-300)[:, None]])
-        return cls(np.log(frequency), subgroup, priors.astype(np.float32))
-
-
 class Weights(NamedTuple):
     """Views of one table with a column per model dimension. ``match`` is the product of query and key maps."""
 
@@ -62,9 +41,9 @@ class Weights(NamedTuple):
     @classmethod
     def within(cls, table: np.ndarray, window: int) -> "Weights":
         width = table.shape[1]
-        sizes = [window, width, width, (1 + _BRANCHES) * _BRANCHES]
+        sizes = [window, width, width, (1 + BRANCHES) * BRANCHES]
         *others, heads = (table[a:b] for a, b in pairwise(accumulate([0, len(table) - sum(sizes), *sizes])))
-        return cls(*others, heads.reshape(1 + _BRANCHES, _BRANCHES, width))
+        return cls(*others, heads.reshape(1 + BRANCHES, BRANCHES, width))
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
@@ -102,22 +81,22 @@ class _Pass:
         self.context = (self.attention @ self.inputs).reshape(flat.shape)
 
         # Sorted by group, the positions that share a second softmax lie together.
-        groups = subgroups // _BRANCHES
+        groups = subgroups // BRANCHES
         self.order = np.argsort(groups, kind="stable")
-        self.places, self.group_sizes = places.take(self.order), np.bincount(groups, minlength=_BRANCHES)
+        self.places, self.group_sizes = places.take(self.order), np.bincount(groups, minlength=BRANCHES)
         residual = self.context @ weights.value
         residual += flat
         self.hidden = residual.clip(_FLOOR, np.inf, out=residual).take(self.places, axis=0)
         # For each softmax head, its level and the sorted positions that it serves.
         self.spans = [(0, slice(None)), *[(1, slice(*ends)) for ends in pairwise(bounds_of(self.group_sizes).tolist())]]
-        logits = np.empty((2, len(places), _BRANCHES), flat.dtype)
+        logits = np.empty((2, len(places), BRANCHES), flat.dtype)
         for head, (level, span) in enumerate(self.spans):
             np.dot(self.hidden[span], weights.heads[head].T, out=logits[level, span])
         self.odds, self.totals = _exp(logits), np.empty(logits.shape[:2], flat.dtype)
         for head, (level, span) in enumerate(self.spans):
             np.dot(self.odds[level, span], priors[head], out=self.totals[level, span])
-        branches = np.stack([groups, subgroups - groups * _BRANCHES]).take(self.order, axis=1)
-        self.chosen = np.arange(0, self.odds.size, _BRANCHES) + branches.ravel()
+        branches = np.stack([groups, subgroups - groups * BRANCHES]).take(self.order, axis=1)
+        self.chosen = np.arange(0, self.odds.size, BRANCHES) + branches.ravel()
 
     @property
     def lifts(self) -> np.ndarray:
@@ -168,7 +147,7 @@ class AttentionModel(NamedTuple):
 
     @classmethod
     def untrained(cls, vocabulary: Vocabulary, width: int, window: int, seed: int) -> "AttentionModel":
-        n_rows = len(vocabulary.subgroup) + window + 2 * width + (1 + _BRANCHES) * _BRANCHES
+        n_rows = len(vocabulary.subgroup) + window + 2 * width + (1 + BRANCHES) * BRANCHES
         table = np.random.default_rng(seed).normal(0, 0.1, (n_rows, width)).astype(np.float32)
         Weights.within(table, window).heads[:] = 0
         return cls(vocabulary, table, window)

@@ -15,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.llm.attention import AttentionModel, Vocabulary
+from crosscurrent.llm.attention import AttentionModel
 from crosscurrent.llm.rows import documents_of
 from crosscurrent.llm.subwords import RankTokenizer, task_encoder
+from crosscurrent.llm.vocabulary import CONTEXTS, Vocabulary
 from crosscurrent.llm.words import Ragged, in_chunks
 
 _WAVE_GROWTH = 16
@@ -38,15 +39,20 @@ def encode(docs: DataFrame, tokenizer: RankTokenizer) -> DataFrame:
     return documents_of(docs).mapInArrow(encode_texts, "doc_id long, ids binary")
 
 
-def _id_counts(encoded: DataFrame, n_ids: int, id_type: str) -> np.ndarray:
+def _context_counts(encoded: DataFrame, n_ids: int, id_type: str) -> np.ndarray:
+    """How often each id occurs in each context, over all rows."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_ids, np.int64)
-        for batch in in_chunks(batches, "ids"):
-            counts += np.bincount(Ragged.from_binary(batch["ids"], id_type).values, minlength=n_ids)
-        yield pa.record_batch({"id": np.flatnonzero(counts), "n": counts[counts > 0]})
+        counts = np.zeros(n_ids * CONTEXTS, np.int64)
+        for batch in in_chunks(batches, "ids", 256 << 10):
+            # Every text closes with the end id, so every text's first id follows it, however rows are batched.
+            ids = Ragged.from_binary(batch["ids"], id_type).values
+            np.add.at(counts, ids.astype(np.int64) * CONTEXTS + np.roll(ids, 1) % CONTEXTS, 1)
+        cells = np.flatnonzero(counts > 0)
+        yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
-    totals = encoded.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n")).toArrow()
-    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), n_ids)
+    totals = encoded.select("ids").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n")).toArrow()
+    return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), n_ids * CONTEXTS).reshape(n_ids, CONTEXTS)
 
 
 def _after_wave(model: AttentionModel, shards: DataFrame, id_type: str, seed: int) -> AttentionModel:
@@ -76,10 +82,10 @@ def train(
     """Learn from all rows of ``encode``. The model depends on neither their order nor their partitioning.
 
     The default ``width`` and ``window`` cost about a microsecond per id, to learn and to score together.
-    Only the weights, whose number is fixed, are ever collected. Without rows, all ids are equally likely.
+    Only counts and weights, whose number is fixed, are collected. Without rows, all ids are equally likely.
     """
-    counts = _id_counts(encoded, tokenizer.end_id + 1, tokenizer.id_type)
-    model = AttentionModel.untrained(Vocabulary.from_counts(counts, tokenizer.opens_word), width, window, seed)
+    counts = _context_counts(encoded, tokenizer.end_id + 1, tokenizer.id_type)
+    model = AttentionModel.untrained(Vocabulary.from_counts(counts), width, window, seed)
     n_shards, lot = math.ceil(counts.sum() / shard_ids), F.xxhash64("doc_id", F.lit(seed))
     dealt = encoded.select("ids", lot.alias("lot"), F.pmod(lot, max(n_shards, 1)).alias("shard"))
     done, upto = 0, 1
