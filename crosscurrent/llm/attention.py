@@ -7,7 +7,6 @@ and then the subgroup by two small softmaxes; within a subgroup, ids keep their
 The probabilities of all ids add up to one, and before training they are just those frequencies.
 """
 
-import math
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -16,14 +15,14 @@ import numpy as np
 from crosscurrent.llm.vocabulary import BRANCHES, Vocabulary
 from crosscurrent.llm.words import Ragged, bounds_of, owners, ranges
 
-_LEARNING_RATE = 0.2
+_LEARNING_RATE = 0.25
 
 # A short stream is learnt in smaller batches, so that it still makes enough steps.
 _TOKENS_PER_STEP = 16_384
 _LEAST_STEPS = 200
 
 # Logits are held within this, so that single precision neither overflows nor sums to zero.
-_MAX_LOGIT = 60
+_MAX_LOGIT = 80
 
 # The rectifier's floor lies below the small values that training starts from, so no unit starts out dead.
 _FLOOR = -1
@@ -47,16 +46,16 @@ class Weights(NamedTuple):
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:
-    """Schraudolph's exponential, which writes a logit into a float's exponent at a fifth of the cost.
+    """Schraudolph's exponential to base two, which writes a logit into a float's exponent, in place.
 
-    It is within 6% of the true one. Every softmax divides by its own sum, so probabilities stay exact.
+    It is within 7% of the true one. Every softmax divides by its own sum, so probabilities stay exact.
     """
-    values = logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits).reshape(-1)
-    values *= 2**23 / math.log(2)
-    bits = values.view(np.int32)
-    np.copyto(bits, values, casting="unsafe")
-    bits += 127 << 23
-    return values.reshape(logits.shape)
+    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    # Above 2**9, the first nine bits of the mantissa are a whole number: the logit plus the exponent's bias.
+    logits += 2**9 + 127
+    bits = logits.view(np.uint32)
+    bits <<= 9
+    return logits
 
 
 class _Pass:
@@ -81,43 +80,45 @@ class _Pass:
         self.context = (self.attention @ self.inputs).reshape(flat.shape)
 
         # Sorted by group, the positions that share a second softmax lie together.
-        groups = subgroups // BRANCHES
-        self.order = np.argsort(groups, kind="stable")
-        self.places, self.group_sizes = places.take(self.order), np.bincount(groups, minlength=BRANCHES)
+        self.order = np.argsort(subgroups // BRANCHES, kind="stable")
+        self.places, following = places.take(self.order), subgroups.take(self.order)
+        ends = np.searchsorted(following // BRANCHES, np.arange(BRANCHES + 1, dtype=following.dtype))
         residual = self.context @ weights.value
         residual += flat
         self.hidden = residual.clip(_FLOOR, np.inf, out=residual).take(self.places, axis=0)
         # For each softmax head, its level and the sorted positions that it serves.
-        self.spans = [(0, slice(None)), *[(1, slice(*ends)) for ends in pairwise(bounds_of(self.group_sizes).tolist())]]
-        logits = np.empty((2, len(places), BRANCHES), flat.dtype)
+        self.spans = [(0, slice(None)), *[(1, slice(*pair)) for pair in pairwise(ends.tolist())]]
+        # Positions run along the last axis, where NumPy's loops are long.
+        logits = np.empty((2, BRANCHES, len(places)), flat.dtype)
         for head, (level, span) in enumerate(self.spans):
-            np.dot(self.hidden[span], weights.heads[head].T, out=logits[level, span])
-        self.odds, self.totals = _exp(logits), np.empty(logits.shape[:2], flat.dtype)
+            np.matmul(weights.heads[head], self.hidden[span].T, out=logits[level, :, span])
+        self.odds, self.totals = _exp(logits), np.empty((2, len(places)), flat.dtype)
         for head, (level, span) in enumerate(self.spans):
-            np.dot(self.odds[level, span], priors[head], out=self.totals[level, span])
-        branches = np.stack([groups, subgroups - groups * BRANCHES]).take(self.order, axis=1)
-        self.chosen = np.arange(0, self.odds.size, BRANCHES) + branches.ravel()
+            np.matmul(priors[head], self.odds[level, :, span], out=self.totals[level, span])
+        branches = np.stack([following // BRANCHES, BRANCHES + (following & (BRANCHES - 1))], dtype=np.int64)
+        self.chosen = branches * len(places) + np.arange(len(places))
 
     @property
     def lifts(self) -> np.ndarray:
         """At each place, how many times likelier than its frequency the model finds what follows."""
         lifts = np.empty(len(self.places))
-        lifts[self.order] = np.multiply(*self.odds.take(self.chosen).reshape(2, -1).astype(float) / self.totals)
+        lifts[self.order] = np.multiply(*self.odds.take(self.chosen).astype(float) / self.totals)
         return lifts
 
     def backward(self, slopes: Weights) -> np.ndarray:
         """Write the gradient of the negative log-likelihood into ``slopes``; return that of the inputs."""
         weights, shape = self.weights, self.inputs.shape
         errors = self.odds
-        errors *= (1 / self.totals)[..., None]
-        errors *= np.repeat(self.priors, [len(self.places), *self.group_sizes], axis=0).reshape(errors.shape)
+        errors *= (1 / self.totals)[:, None]
+        for head, (level, span) in enumerate(self.spans):
+            errors[level, :, span] *= self.priors[head, :, None]
         errors.ravel()[self.chosen] -= 1
         # A last row of zeros serves the positions that predict nothing.
         padded = np.zeros((2, len(self.places) + 1, shape[2]), errors.dtype)
         by_level, rows = padded[:, :-1], np.full(len(self.context), len(self.places))
         for head, (level, span) in enumerate(self.spans):
-            np.dot(errors[level, span].T, self.hidden[span], out=slopes.heads[head])
-            np.dot(errors[level, span], weights.heads[head], out=by_level[level, span])
+            np.matmul(errors[level, :, span], self.hidden[span], out=slopes.heads[head])
+            np.matmul(errors[level, :, span].T, weights.heads[head], out=by_level[level, span])
         by_level[0] += by_level[1]
         by_level[0] *= self.hidden > _FLOOR
         rows[self.places] = np.arange(len(self.places))
