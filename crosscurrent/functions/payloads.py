@@ -9,6 +9,9 @@ RECORD_LIST = "observations"
 PERIOD_WORD = "period"
 VALUE_WORD = "value"
 
+# Up to this many candidate keys, reading each from every record is faster than skipping its gaps.
+_FEW_KEYS = 8
+
 
 def at(node: Any, *path: str | int, kind: type = str) -> Any:
     """The value at a path of member names and indexes if it is exactly of type ``kind``, else ``None``."""
@@ -55,6 +58,23 @@ def cells(records: list, key: str | None) -> list[str | None]:
     return [cell if type(record) is dict and isinstance(cell := record.get(key), str) else None for record in records]
 
 
+def key_cells(records: list) -> dict[str, list[tuple[int, list[str | None]]]]:
+    """The ``cells`` of every member that could be a key, as runs of (records skipped, cells that follow).
+
+    The result grows with the members present, even if every record has names of its own.
+    """
+    names = sorted(filter(could_be_key, set().union(*[record for record in records if type(record) is dict])))
+    if len(names) <= _FEW_KEYS:
+        return {name: [(0, cells(records, name))] for name in names}
+    runs, covered = {name: [] for name in names}, dict.fromkeys(names, 0)
+    for position, record in enumerate(records):
+        for name in record if type(record) is dict else ():
+            if name in runs:
+                runs[name].append((position - covered[name], cells([record], name)))
+                covered[name] = position + 1
+    return runs
+
+
 class Layout(NamedTuple):
     """Where a user says that records lie, such as ``result.pages[0].rows``, and what their fields are called.
 

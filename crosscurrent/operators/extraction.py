@@ -11,15 +11,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crosscurrent.functions.payloads import (
-    PERIOD_WORD,
-    VALUE_WORD,
-    Layout,
-    cells,
-    could_be_key,
-    key_for,
-    locate_records,
-)
+from crosscurrent.functions.payloads import PERIOD_WORD, VALUE_WORD, Layout, key_cells, key_for, locate_records
 from crosscurrent.operators.envelopes import read_envelopes
 from crosscurrent.operators.hot_keys import join_salted
 from crosscurrent.operators.ownership import could_be_owned, owned_files
@@ -50,13 +42,9 @@ def scan(files: DataFrame) -> DataFrame:
 
 
 def scan_cells(files: DataFrame) -> DataFrame:
-    """As ``scan``, with ``cells``: for each member that could be a key, its text in every record."""
-
-    def columns(records: list) -> dict:
-        names = set().union(*[record for record in records if type(record) is dict])
-        return {"cells": [(name, cells(records, name)) for name in sorted(filter(could_be_key, names))]}
-
-    return _scan(files, f"{_SCAN_COLUMNS}, cells map<string,array<string>>", columns)
+    """As ``scan``, with ``cells``: for each member that could be a key, its runs of texts in the records."""
+    columns = f"{_SCAN_COLUMNS}, cells map<string,array<struct<skipped:int,texts:array<string>>>>"
+    return _scan(files, columns, lambda records: {"cells": list(key_cells(records).items())})
 
 
 def scan_declared(files: DataFrame, layout: Layout) -> DataFrame:
@@ -116,15 +104,22 @@ def structural_issues(series_files: DataFrame, summary: DataFrame, registry: Dat
 
 def flatten(keyed_files: DataFrame, by: Keys = ENTITY) -> DataFrame:
     """One unparsed record per element of each row's ``cells``, read with that row's keys."""
-    absent = F.array_repeat(F.lit(None).cast("string"), F.col("n_records").cast("int"))
-    columns = [
-        F.coalesce(F.try_element_at("cells", F.col(f"{field}_key")), absent).alias(f"{field}_raw")
-        for field in ("period", "value")
-    ]
+
+    def nulls(count: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("string"), count.cast("int"))
+
+    def texts(field: str) -> Column:
+        runs = F.try_element_at("cells", F.col(f"{field}_key"))
+        joined = F.flatten(F.transform(runs, lambda run: F.concat(nulls(run["skipped"]), run["texts"])))
+        return F.coalesce(joined, nulls(F.lit(0))).alias(f"{field}_raw")
+
+    # Zipping pads to the longest list, which gives the records after the last run their rows.
+    records = F.arrays_zip("period_raw", "value_raw", nulls(F.col("n_records")))
     return (
         keyed_files.filter(has_keys())
-        .select(*by, "metric", "file_name", F.posexplode(F.arrays_zip(*columns)).alias("pos", "record"))
-        .select(*by, "metric", F.col("file_name").alias("source"), "pos", "record.*")
+        .select(*by, "metric", F.col("file_name").alias("source"), "n_records", texts("period"), texts("value"))
+        .select(*by, "metric", "source", F.posexplode(records).alias("pos", "record"))
+        .select(*by, "metric", "source", "pos", "record.period_raw", "record.value_raw")
     )
 
 
