@@ -7,7 +7,7 @@ Readers see the old rows or the new ones, and a job may read the very table that
 
 import json
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -68,6 +68,17 @@ class Part(NamedTuple):
     load: str | None
 
 
+class Draft(NamedTuple):
+    """A written replacement for a whole table, which readers don't see before ``switch_together``."""
+
+    table: "Table"
+    rows: DataFrame
+    parts: list[Part]
+
+    def read(self) -> DataFrame:
+        return self.table._read_parts(self.parts, self.rows.schema)
+
+
 class Table:
     """A table in the folder ``path``, for one writer at a time. Earlier versions are never removed."""
 
@@ -84,7 +95,7 @@ class Table:
         return cls(spark, path, partitioning and Partitioning(*partitioning))
 
     def version(self) -> int:
-        """The number of completed writes. A stream makes many, so they are searched rather than listed."""
+        """The number of the newest version file. A stream makes many, so they are searched rather than listed."""
         version, stride = 0, 1
         while stride:
             if self._has_version(version + stride):
@@ -94,7 +105,7 @@ class Table:
         return version
 
     def exists(self) -> bool:
-        return self._has_version(1)
+        return self._current() is not None
 
     def partitions(self) -> set[str]:
         """The partitions that hold rows."""
@@ -104,8 +115,8 @@ class Table:
         """The current rows, of all partitions or of the given ones. Later writes don't affect the result."""
         current = self._describe()
         parts = [Part(*part) for part in current["parts"]]
-        folders = [f"{self.path}/{part.folder}" for part in parts if partitions is None or part.partition in partitions]
-        return self.spark.read.schema(StructType.fromJson(current["schema"])).parquet(*folders)
+        chosen = [part for part in parts if partitions is None or part.partition in partitions]
+        return self._read_parts(chosen, StructType.fromJson(current["schema"]))
 
     def expose(self, name: str) -> "Table":
         """Let the session's SQL open the table by name. The name follows every write made through this object."""
@@ -115,15 +126,11 @@ class Table:
 
     def replace(self, rows: DataFrame) -> "Table":
         """Replace the whole table."""
-        return self.prepare(rows)()
-
-    def prepare(self, rows: DataFrame) -> Callable[[], "Table"]:
-        """Write a replacement for the whole table and return the step that switches over to it.
+        return self._commit(rows, self._write(rows))
 
-        A job that prepares all its tables before it switches any doesn't leave them out of step if a write fails.
-        """
-        parts = self._write(rows)
-        return lambda: self._commit(rows, parts)
+    def prepare(self, rows: DataFrame) -> Draft:
+        """Write a replacement for the whole table without switching over to it."""
+        return Draft(self, rows, self._write(rows))
 
     def replace_partitions(self, rows: DataFrame, also: Collection[str] = ()) -> "Table":
         """Replace the partitions that ``rows`` fall in and those named in ``also``, and keep the others."""
@@ -166,11 +173,25 @@ class Table:
         names = files.names_in(self.spark, self.path)
         return [f"{self.path}/{name}" for name in names if name.startswith("data-") and name not in used]
 
+    def _current(self) -> dict | None:
+        """The newest version, but for those of a joint switch that was never completed."""
+        for version in range(self.version(), 0, -1):
+            description = json.loads(files.read_text(self.spark, self._version_file(version)))
+            marker = description.get("awaits")
+            if not marker or files.exists(self.spark, self._own_copy(marker)) or files.exists(self.spark, marker):
+                return description
+        return None
+
+    def _own_copy(self, marker: str) -> str:
+        return f"{self.path}/_versions/{marker.rpartition('/')[2]}"
+
     def _describe(self) -> dict:
-        version = self.version()
-        if not version:
+        if not (description := self._current()):
             raise FileNotFoundError(f"no table has been published in {self.path}")
-        return json.loads(files.read_text(self.spark, self._version_file(version)))
+        return description
+
+    def _read_parts(self, parts: Collection[Part], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{part.folder}" for part in parts])
 
     def _has_version(self, version: int) -> bool:
         return files.exists(self.spark, self._version_file(version))
@@ -197,8 +218,7 @@ class Table:
         piled = {part for part in parts if piles[part.partition, bool(part.load)] >= _MAX_PARTS}
         if not piled:
             return parts
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{part.folder}" for part in piled])
-        return [part for part in parts if part not in piled] + self._write(rows)
+        return [part for part in parts if part not in piled] + self._write(self._read_parts(piled, schema))
 
     def _write(self, rows: DataFrame, load: str | None = None) -> list[Part]:
         folder = f"data-{uuid4().hex}"
@@ -213,8 +233,8 @@ class Table:
         entries = files.names_in(self.spark, f"{self.path}/{folder}")
         return [Part(f"{folder}/{entry}", entry.removeprefix(f"{name}="), load) for entry in entries]
 
-    def _commit(self, rows: DataFrame, parts: list[Part]) -> "Table":
-        description = {"schema": rows.schema.jsonValue(), "partitioning": self.partitioning, "parts": parts}
+    def _commit(self, rows: DataFrame, parts: list[Part], awaits: str | None = None) -> "Table":
+        description = dict(schema=rows.schema.jsonValue(), partitioning=self.partitioning, parts=parts, awaits=awaits)
         files.create_text(self.spark, self._version_file(self.version() + 1), json.dumps(description))
         return self.expose(self._view) if self._view else self
 
@@ -223,6 +243,20 @@ def _overlay(stored: DataFrame, rows: DataFrame, keys: Keys) -> DataFrame:
     return stored.join(rows, list(keys), "left_anti").unionByName(rows).select(stored.columns)
 
 
+def switch_together(*drafts: Draft) -> None:
+    """Switch several tables at one instant, so that no stop leaves a new one beside an old one.
+
+    Their new versions all await one marker file. Each table then gets a copy, so that it can be moved alone.
+    """
+    first, *others = (draft.table for draft in drafts)
+    marker = f"{first.path}/_versions/switch-{uuid4().hex}"
+    for table, rows, parts in drafts:
+        table._commit(rows, parts, files.absolute(first.spark, marker))
+    files.create_text(first.spark, marker, "")
+    for table in others:
+        files.create_text(table.spark, table._own_copy(marker), "")
+
+
 def publish(rows: DataFrame, path: str, partitioning: Partitioning | None = None) -> DataFrame:
     """Replace the table in ``path`` with ``rows`` and return it as read back."""
     return Table(rows.sparkSession, path, partitioning).replace(rows).read()

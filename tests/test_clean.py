@@ -1,14 +1,17 @@
 """The clean and compaction jobs. The damaged files are made up for the tests."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from crosscurrent.functions.payloads import key_cells
 from crosscurrent.operators import auditing, cleaning
 from crosscurrent.plans import clean
 from crosscurrent.plans.compaction import compact
 from crosscurrent.sources.archive import read_folder
+from crosscurrent.sources.tables import Table, switch_together
 from tests.awkward import envelope, response
 from tests.support import published, rows, stop_at_commit, table
 
@@ -68,12 +71,44 @@ def test_failed_rebuilds_leave_the_previous_tables_readable(spark, registry, tmp
     clean.rebuild(files, registry, str(tmp_path))
     with pytest.raises(clean.BrokenArchive):
         clean.rebuild(table(spark, "raw_files", [("cheque_.json", "{")]), registry, str(tmp_path), strict=True)
-    with stop_at_commit("observations_long"):
-        clean.rebuild(files.limit(1), registry, str(tmp_path))
+    for name in ("observations_long", "payments"):
+        with stop_at_commit(name):
+            clean.rebuild(files.limit(1), registry, str(tmp_path))
     assert rows(published(spark, tmp_path / "observations_long"), "period", "value") == KEPT
     assert rows(published(spark, tmp_path / "payments"), "period", "cheque_value") == KEPT
 
 
+def test_tables_switch_together_wherever_the_job_stops(spark, tmp_path):
+    tables = [Table(spark, f"{tmp_path}/with space/{name}") for name in ("one", "other")]
+    first, second = ([one.prepare(spark.range(n, n + 1)) for one in tables] for n in (1, 2))
+    with stop_at_commit("other"):
+        switch_together(*first)
+    assert not any(one.exists() for one in tables)
+    switch_together(*first)
+    for name in ("one", "other"):
+        with stop_at_commit(name):
+            switch_together(*second)
+        assert [rows(one.read()) for one in tables] == [[(1,)]] * 2
+    switch_together(*second)
+    assert [rows(one.read()) for one in tables] == [[(2,)]] * 2
+    # A stop just after the switch leaves a table without its own copy of the marker.
+    stopped = shutil.copytree(tables[1].path, tmp_path / "stopped", ignore=shutil.ignore_patterns("switch-*"))
+    assert rows(published(spark, stopped)) == [(2,)]
+    moved = (tmp_path / "with space").rename(tmp_path / "moved")
+    assert rows(published(spark, moved / "other")) == [(2,)]
+
+
+def test_records_with_names_of_their_own_cost_only_their_own_cells(spark, registry, tmp_path):
+    records = [{f"value_{n}": "9"} for n in range(3000)]
+    records[0], records[7] = {"period": "2020-01", "value": "1"}, {"period": "2020-02", "value": "2"}
+    records[3:5] = [{"period": "2020-03", "value": None}, "text"]
+    assert sum(len(texts) for runs in key_cells(records).values() for _, texts in runs) == 3002
+    files = table(spark, "raw_files", [("cheque_.json", envelope(response(records)))])
+    assert rows(clean.salvage(files, registry, str(tmp_path)), "pos", "value") == [(0, 1), (7, 2)]
+    rejected = rows(published(spark, tmp_path / "rejected_records"), "pos", "reject_reason")
+    assert rejected == [(pos, "value" if pos == 3 else "both") for pos in range(1, 3000) if pos != 7]
+
+
 def test_salvaging_sets_bad_files_and_records_aside(spark, registry, tmp_path):
     files = table(spark, "raw_files", [*FILES.items(), ("cheque_a_.json", "{"), ("cheque_b_.json", envelope([]))])
     assert rows(clean.salvage(files, registry, str(tmp_path)), "period", "value") == KEPT
