@@ -1,10 +1,13 @@
 """A small causal self-attention model over subword ids, with its gradients, in NumPy.
 
-Each id and its position are embedded, one head attends to the window so far, and a rectified residual
-sum predicts the next id. A softmax over the whole vocabulary would cost a thousand times as much as all
-the rest, so ids are sorted into groups and subgroups by their contexts. The model picks the group
-and then the subgroup by two small softmaxes; within a subgroup, ids keep their corpus frequencies.
-The probabilities of all ids add up to one, and before training they are just those frequencies.
+An input is the sum of three embeddings: of an id, of the pair that it forms with the id before it, and of
+its position. The pairs let a narrow model remember how words are spelt. One head attends to the window
+so far, and a rectified residual sum predicts the next id.
+
+A softmax over the whole vocabulary would cost a thousand times as much as all the rest, so ids are sorted
+into groups and subgroups by their contexts. The model picks the group and then the subgroup by two small
+softmaxes; within a subgroup, ids keep their corpus frequencies. The probabilities of all ids add up to
+one, and before training they are just those frequencies.
 """
 
 from itertools import accumulate, pairwise
@@ -27,6 +30,10 @@ _MAX_LOGIT = 80
 # The rectifier's floor lies below the small values that training starts from, so no unit starts out dead.
 _FLOOR = -1
 
+# Pairs of ids share this many embeddings by Fibonacci hashing, whose factor is their number over the golden ratio.
+_PAIRS = 1 << 16
+_PAIR_FACTOR = 40_503
+
 
 class Weights(NamedTuple):
     """Views of one table with a column per model dimension. ``match`` is the product of query and key maps."""
@@ -58,18 +65,26 @@ def _exp(logits: np.ndarray) -> np.ndarray:
     return logits
 
 
+def _put_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] = values``, moving each row as one item, which is faster for short rows."""
+    whole_row = f"V{table.strides[0]}"
+    table.view(whole_row).put(rows, values.view(whole_row))
+
+
 class _Pass:
     """One forward pass over a batch of windows, holding what the backward pass needs.
 
-    ``places`` are the flat positions to predict from, and ``subgroups`` what really follows there.
+    ``windows`` holds the embedding rows of the ids and then those of their pairs. ``places`` are the flat
+    positions to predict from, and ``subgroups`` what really follows there.
     """
 
     def __init__(
         self, weights: Weights, priors: np.ndarray, windows: np.ndarray, places: np.ndarray, subgroups: np.ndarray
     ):
-        self.weights, self.priors = weights, priors
+        self.weights, self.priors, self.windows = weights, priors, windows
         window, width = weights.position.shape
-        self.inputs = weights.embedding.take(windows, axis=0)
+        self.inputs = weights.embedding.take(windows[0], axis=0)
+        self.inputs += weights.embedding.take(windows[1], axis=0)
         self.inputs += weights.position
         flat = self.inputs.reshape(-1, width)
         self.queries = (flat @ weights.match).reshape(self.inputs.shape)
@@ -148,9 +163,10 @@ class AttentionModel(NamedTuple):
 
     @classmethod
     def untrained(cls, vocabulary: Vocabulary, width: int, window: int, seed: int) -> "AttentionModel":
-        n_rows = len(vocabulary.subgroup) + window + 2 * width + (1 + BRANCHES) * BRANCHES
+        n_rows = len(vocabulary.subgroup) + _PAIRS + window + 2 * width + (1 + BRANCHES) * BRANCHES
         table = np.random.default_rng(seed).normal(0, 0.1, (n_rows, width)).astype(np.float32)
-        Weights.within(table, window).heads[:] = 0
+        weights = Weights.within(table, window)
+        weights.heads[:] = weights.embedding[-_PAIRS:] = 0
         return cls(vocabulary, table, window)
 
     def _preceding(self, ids: np.ndarray, starts: np.ndarray | int = 0) -> np.ndarray:
@@ -158,34 +174,46 @@ class AttentionModel(NamedTuple):
         preceding[starts] = len(self.vocabulary.subgroup) - 1
         return preceding
 
+    def _pair_rows(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """The embedding row of each pair of ids. No pair reaches back across the end of a text."""
+        n_ids = len(self.vocabulary.subgroup)
+        hashed = firsts * (seconds != n_ids - 1) * np.uint32(_PAIR_FACTOR) + seconds
+        return n_ids + (hashed & (_PAIRS - 1))
+
     def _run(self, ids: np.ndarray, preceding: np.ndarray, spots: np.ndarray, scored: np.ndarray) -> _Pass:
         """A pass over windows of positions in the ids, predicting the ids at those that are ``scored``."""
-        places, windows = np.flatnonzero(scored), preceding.take(spots, mode="clip")
+        places, latest = np.flatnonzero(scored), preceding.take(spots, mode="clip")
+        windows = np.stack([latest, self._pair_rows(preceding.take(spots - 1, mode="clip"), latest)], dtype=np.int64)
         subgroups = self.vocabulary.subgroup.take(ids.take(spots.take(places)))
         return _Pass(Weights.within(self.table, self.window), self.vocabulary.priors, windows, places, subgroups)
 
     def trained_on(self, ids: np.ndarray, seed: int) -> "AttentionModel":
         """The model after one pass of AdaGrad over all windows of a stream of texts, in a seeded order."""
         model, preceding = self._replace(table=self.table.copy()), self._preceding(ids)
-        n_ids, width = len(self.vocabulary.subgroup), self.table.shape[1]
+        n_embeddings, width = Weights.within(self.table, self.window).embedding.shape
         starts = np.random.default_rng(seed).permutation(np.arange(0, len(ids), self.window))
         batches = np.array_split(starts, min(max(len(ids) // _TOKENS_PER_STEP, _LEAST_STEPS), len(starts)))
-        squares, shared = np.ones_like(self.table), np.empty_like(self.table[n_ids:])
-        slopes, shared_rows = Weights.within(shared, self.window), np.arange(n_ids, len(self.table))
-        slots = np.empty(n_ids, np.int64)
+        squares, shared = np.ones_like(self.table), np.empty_like(self.table[n_embeddings:])
+        slopes, slots = Weights.within(shared, self.window), np.empty(len(self.table), np.int64)
+        always_present = np.arange(len(self.table)) >= n_embeddings
         for step, batch in enumerate(batches):
             spots = batch[:, None] + np.arange(self.window)
-            inputs = model._run(ids, preceding, spots, spots < len(ids)).backward(slopes).reshape(-1, width)
-            # Only the embeddings of the ids in the batch have a gradient.
-            seen, present = preceding.take(spots.ravel(), mode="clip"), np.zeros(n_ids, bool)
-            present[seen] = True
-            used = np.flatnonzero(present)
-            slots[used] = np.arange(len(used))
-            slot = slots.take(seen)
-            embedding = np.stack([np.bincount(slot, column) for column in inputs.T], axis=1, dtype=shared.dtype)
-            rows, gradient = np.concatenate([used, shared_rows]), np.vstack([embedding, shared])
-            squares[rows] = summed = squares.take(rows, axis=0) + gradient**2
-            model.table[rows] -= _LEARNING_RATE * (1 - step / len(batches)) ** 0.5 * gradient / np.sqrt(summed)
+            run = model._run(ids, preceding, spots, spots < len(ids))
+            inputs = run.backward(slopes).reshape(-1, width)
+            # Only the embeddings of the ids and pairs in the batch have a gradient.
+            present = always_present.copy()
+            present[run.windows.ravel()] = True
+            rows = np.flatnonzero(present)
+            slots[rows] = np.arange(len(rows))
+            singles, pairs = slots.take(run.windows.reshape(2, -1))
+            gradient = np.empty((len(rows), width), shared.dtype)
+            for total, column in zip(gradient.T, inputs.T.astype(float, order="C")):
+                total[:] = np.bincount(singles, column, len(rows)) + np.bincount(pairs, column, len(rows))
+            gradient[-len(shared) :] = shared
+            summed = squares.take(rows, axis=0) + gradient**2
+            gradient *= _LEARNING_RATE * (1 - step / len(batches)) ** 0.5 / np.sqrt(summed)
+            _put_rows(squares, rows, summed)
+            _put_rows(model.table, rows, model.table.take(rows, axis=0) - gradient)
         return model
 
     def log_probabilities(self, texts: Ragged, overlap: int) -> np.ndarray:

@@ -56,18 +56,20 @@ def _context_counts(encoded: DataFrame, n_ids: int, id_type: str) -> np.ndarray:
 
 
 def _after_wave(model: AttentionModel, shards: DataFrame, id_type: str, seed: int) -> AttentionModel:
-    """Train on every shard and average each weight over the shards that changed it."""
+    """Train on every shard and average each row of weights over the shards that changed it."""
+    names = [f"weight_{column}" for column in range(model.table.shape[1])]
 
     def learn(shard: pa.Table) -> pa.Table:
         ids = Ragged.from_binary(shard.sort_by("lot")["ids"].combine_chunks(), id_type).values
         table = model.trained_on(ids, seed).table
-        changed = np.flatnonzero(table != model.table)
-        return pa.table({"cell": changed, "weight": table.take(changed)})
+        changed = np.flatnonzero((table != model.table).any(axis=1))
+        return pa.table([changed, *table[changed].T], ["row", *names])
 
-    learnt = shards.groupBy("shard").applyInArrow(learn, "cell long, weight float")
-    cells, weights = learnt.groupBy("cell").agg(F.avg("weight")).toArrow().columns
+    learnt = shards.groupBy("shard").applyInArrow(learn, ", ".join(["row long", *[f"{name} float" for name in names]]))
+    means = [(F.sum(name) / F.count("*")).cast("float") for name in names]
+    rows, *weights = learnt.groupBy("row").agg(*means).toArrow().columns
     averaged = model.table.copy()
-    averaged.put(cells.to_numpy(), weights.to_numpy())
+    averaged[rows.to_numpy()] = np.column_stack(weights)
     return model._replace(table=averaged)
 
 
