@@ -9,6 +9,7 @@ import zlib
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import zstandard
@@ -19,6 +20,8 @@ _ESCAPE = re.compile(
     r"|&#(?P<decimal>[0-9]{1,7});|\\(?P<quoted>[\"'/\\])"
     # Full-width forms of ASCII, and characters without width.
     "|(?P<wide>[\uff01-\uff5e])|(?P<invisible>[\u00ad\u200b-\u200d\u2060\ufeff])"
+    # The UTF-8 bytes of both, as URL escapes and binary content leave them.
+    r"|(?P<bytes>\xef[\xbc\xbd][\x80-\xbf]|\xc2\xad|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf)"
 )
 
 # Sixteen characters of either base64 alphabet are the fewest that can hold a secret.
@@ -28,14 +31,26 @@ _STANDARD_ALPHABET = str.maketrans("-_", "+/", "=\r\n")
 _READABLE = re.compile(rb"[\t\n\r -~]{12}|\xef[\xbb-\xbd]|\xe2\x80|\xc2\xad")
 _UTF16 = re.compile(rb"(?:[\t\n\r -~]\x00){11}")
 
-# The first bytes of gzip and zlib, bzip2, xz and Zstandard streams.
-_DEFLATE, _BZIP2, _XZ, _ZSTD = (b"\x1f\x8b", b"x\x01", b"x^", b"x\x9c", b"x\xda"), b"BZh", b"\xfd7zXZ", b"(\xb5/\xfd"
+# The first bytes of gzip and zlib, bzip2, xz and Zstandard streams. "x^" is also common in formulas, so it
+# counts only at the start of a layer.
+_STREAM = re.compile(
+    rb"(?P<deflate>\x1f\x8b|x[\x01\x9c\xda]|\Ax\^)|(?P<bzip2>BZh)|(?P<xz>\xfd7zXZ)|(?P<zstd>\(\xb5/\xfd)"
+)
+_DECOMPRESSORS = {
+    "deflate": lambda: zlib.decompressobj(zlib.MAX_WBITS | 32),
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
+
+# Streams are fed in steps of this many bytes. Zstandard takes no limit on its output, but a step gives at most 8 MiB.
+_STEP_BYTES = 256
 
 # Mapping a span back takes a step per level, which is charged like this many decoded characters.
 _LAYER_COST = 16
 
 # A text that matches none of these patterns has no layer below it.
-PATTERNS = (_ESCAPE.pattern, _BASE64.pattern)
+PATTERNS = (_ESCAPE.pattern, _BASE64.pattern, _STREAM.pattern.decode())
 
 
 class Layer(NamedTuple):
@@ -80,6 +95,8 @@ class Layer(NamedTuple):
 
 def _character(escape: re.Match) -> str:
     form, content = escape.lastgroup, escape[escape.lastindex]
+    if form == "bytes":
+        return content.encode("latin-1").decode()
     if form in ("quoted", "wide", "invisible"):
         return "" if form == "invisible" else unicodedata.normalize("NFKC", content)
     point = int(content, 10 if form == "decimal" else 16)
@@ -113,12 +130,12 @@ def _from_base64(layer: Layer) -> Iterator[Layer]:
             data = base64.b64decode(aligned + "==")
             if not _is_compressed(data) and _UTF16.search(data):
                 data = data.replace(b"\0", b"")
-            if _is_compressed(data) or _READABLE.search(data):
+            if _READABLE.search(data) or _STREAM.search(data):
                 yield layer.child(_as_text(data), "base64", *run.span())
 
 
 def _is_compressed(data: bytes) -> bool:
-    return data.startswith((*_DEFLATE, _BZIP2, _XZ, _ZSTD))
+    return bool(_STREAM.match(data))
 
 
 def _as_text(data: bytes) -> str:
@@ -126,23 +143,29 @@ def _as_text(data: bytes) -> str:
     return text if len(text.encode()) == len(data) and not _is_compressed(data) else data.decode("latin-1")
 
 
+def _read_stream(opening: re.Match, limit: int) -> tuple[bytes, int, bool]:
+    """A stream's content, its end and whether it is complete. Reading stops at damage, or beyond ``limit``."""
+    packed, position, data = opening.string, opening.start(), bytearray()
+    decompressor = _DECOMPRESSORS[opening.lastgroup]()
+    with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
+        while not decompressor.eof and len(data) <= limit and (step := packed[position : position + _STEP_BYTES]):
+            room = () if opening.lastgroup == "zstd" else (limit + 1 - len(data),)
+            data += decompressor.decompress(step, *room)
+            position += len(step) - len(decompressor.unused_data)
+    return bytes(data), position, decompressor.eof
+
+
 def _decompressed(layer: Layer, limit: int) -> Iterator[Layer]:
-    """The content of a layer that is a compressed stream, as far as that goes."""
-    if not _is_compressed(layer.text[:5].encode("latin-1", "replace")):
-        return
-    packed = layer.text.encode("latin-1", "replace")
-    try:
-        if packed.startswith(_ZSTD):
-            data = zstandard.ZstdDecompressor().stream_reader(packed).read(limit + 1)
-        elif packed.startswith(_DEFLATE):
-            data = zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(packed, limit + 1)
-        else:
-            decoder = bz2.BZ2Decompressor() if packed.startswith(_BZIP2) else lzma.LZMADecompressor()
-            data = decoder.decompress(packed, limit + 1)
-    except (zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
-        return
-    if data:
-        yield layer.child(None if len(data) > limit else _as_text(data), "compressed", 0, len(layer.text))
+    """The content of every compressed stream in a layer. One beyond the limit makes the rest of the layer opaque."""
+    packed, position = layer.text.encode("latin-1", "replace"), 0
+    while opening := _STREAM.search(packed, position):
+        data, end, complete = _read_stream(opening, limit)
+        if len(data) > limit:
+            yield layer.child(None, "compressed", opening.start(), len(packed))
+            return
+        if data:
+            yield layer.child(_as_text(data), "compressed" if complete else "truncated", opening.start(), end)
+        position, limit = end if data else opening.end(), limit - len(data)
 
 
 def layers(text: str, allowance: int) -> Iterator[Layer]:
@@ -166,8 +189,21 @@ def layers(text: str, allowance: int) -> Iterator[Layer]:
                 worklist.append(below)
 
 
+def _without_streams(layer: Layer, streams: list[Layer]) -> Layer:
+    """The layer with spaces for the streams that were read whole, which other decoders would only garble."""
+    parts, position = [], 0
+    for stream in streams:
+        if stream.text and stream.encoding == "compressed":
+            ((_, _, start, end),) = stream.edits
+            parts += [layer.text[position:start], " " * (end - start)]
+            position = end
+    return layer._replace(text="".join([*parts, layer.text[position:]]))
+
+
 def _layers_below(layer: Layer, allowance: int) -> Iterator[Layer]:
-    yield from _decompressed(layer, allowance)
+    streams = list(_decompressed(layer, allowance))
+    yield from streams
+    layer = _without_streams(layer, streams)
     unescaped = _unescaped(layer)
     for below in (*([unescaped] if unescaped and unescaped.text else []), *_from_base64(layer)):
         yield below if allowance else layer.child(None, below.encoding, *_encoded_words(layer.text, below.edits))

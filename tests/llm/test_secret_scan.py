@@ -4,6 +4,7 @@ import bz2
 import gzip
 import hashlib
 import lzma
+import random
 import re
 import zlib
 from functools import reduce
@@ -41,6 +42,8 @@ ENCODERS = {
     "bzip2": lambda text: b64(bz2.compress(text.encode())),
     "xz": lambda text: b64(lzma.compress(text.encode())),
     "zstandard": lambda text: b64(zstandard.compress(text.encode())),
+    "gzip in a url": lambda text: quote(gzip.compress(text.encode(), mtime=0), safe=""),
+    "zstandard in a url": lambda text: quote(zstandard.compress(text.encode()), safe=""),
 }
 
 
@@ -78,6 +81,10 @@ def test_any_nesting_is_unwrapped_and_mapped_into_what_encodes_it(names):
         ("https://host.", "example/v1/" + b64(f" {ACCESS} ".encode()), "?x", ["base64"]),
         ("mail:\n", base64.encodebytes(f"{'x ' * 24}{ACCESS}".encode()).decode().strip(), "\n\n", ["base64"]),
         ("", ENCODERS["all url"](ENCODERS["gzip"](SECRET)), " end", ["url", "base64", "compressed"]),
+        (quote("ｔｏｋｅｎ＝"), quote("ab\u200bcdeｆ"), "&b=1", ["url", "unicode", "unicode"]),
+        ("😀 ?a=", quote(zlib.compress(SECRET.encode())), "&b=%20", ["url", "compressed"]),
+        ("😀 ?a=", quote(bz2.compress(SECRET.encode())), "&b=%20", ["url", "compressed"]),
+        ("", b64(b"v1:" + gzip.compress(SECRET.encode(), mtime=0)), "", ["base64", "compressed"]),
     ],
 )
 def test_spans_map_back_exactly(before, secret, after, layers):
@@ -85,6 +92,20 @@ def test_spans_map_back_exactly(before, secret, after, layers):
     assert (finding.start, finding.end, finding.layers) == (len(before), len(before + secret), layers)
 
 
+@pytest.mark.parametrize("codec", [gzip, zlib, bz2, lzma, zstandard])
+def test_a_stream_that_follows_a_long_harmless_one_is_read_too(codec):
+    harmless = str(random.Random(0).sample(range(3000), 3000)).encode()
+    joined = b64(codec.compress(harmless) + codec.compress(SECRET.encode() * 9))
+    layers = decoding.layers(joined, 10**6)
+    assert any(layer.text == SECRET * 9 and layer.encodings() == ["base64", "compressed"] for layer in layers)
+    assert [finding[:4] for finding in findings_in(joined)] == [("encoded", 0, len(joined), "assign")]
+
+
+def test_a_stream_that_is_cut_off_is_read_as_far_as_it_goes():
+    cut = b64(gzip.compress(f"{SECRET} {list(range(3000))}".encode())[:999])
+    assert findings_in(cut) == [("encoded", 0, len(cut), "assign", ["base64", "truncated"])]
+
+
 def test_depth_has_no_limit():
     (finding,) = findings_in(reduce(lambda text, _: ENCODERS["zlib"](text), range(40), SECRET))
     assert finding.layers == ["base64", "compressed"] * 40
