@@ -54,7 +54,7 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 24),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -148,6 +148,14 @@ def test_the_query_equals_the_plain_rules(spark, tmp_path):
     assert final_plan(result).count("scan_texts(") == 1
 
 
+def test_the_query_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    documents(spark, [f"😀 Token = '{'ab12' * 6}' secret%3Dabcdef"]).write.parquet(f"{tmp_path}/documents.parquet")
+    (row,) = queries.secret_spans(spark, str(tmp_path)).collect()
+    assert (row.n_assign, row.n_access, row.n_hex) == (1, 0, 1)
+    assert row.spans == "assign:2:35,hex:11:35,encoded:37:52"
+    assert row.base_sha256 == hashlib.sha256(b"assign:2:35,hex:11:35").hexdigest()
+
+
 def test_redaction_removes_every_finding_and_nothing_else(spark):
     secrets = [f"a token={'0f' * 16} b {ENCODERS['xz'](ACCESS)} c", SECRET, SECRET]
     docs = documents(spark, ODD_TEXTS + secrets).withColumn("doc_id", F.lit(None).cast("long"))
