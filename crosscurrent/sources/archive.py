@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.json_text import unescape
+from crosscurrent.functions.slices import in_slices
 from crosscurrent.schema import SCHEMAS
 from crosscurrent.sources import files
 from crosscurrent.sources.scratch import checkpoint, stage
@@ -67,7 +68,7 @@ class Archive:
             system, folder = _open(uri)
             system.create_dir(folder)
             draft = f"{folder}/.{uuid4().hex}.draft"
-            for batch in batches:
+            for batch in in_slices(batches, "content"):
                 texts = [text and unescape(text) for text in batch["content"].to_pylist()]
                 for name, true_name, text in zip(batch["stored_name"].to_pylist(), batch["file_name"], texts):
                     if text is not None:
