@@ -1,7 +1,9 @@
 """The raw archive: one JSON envelope per dataset and fetch day, kept as an audit trail."""
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -32,6 +34,7 @@ _DATED_ENDING = r"_[0-9]{4}-[0-9]{2}-[0-9]{2}\.[a-z.]{1,20}\z"
 _NAME_MEMBER = r'\A\{"file_name": "([^"]*)",'
 
 _BYTES_PER_TASK = 16 << 20
+_NAMES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -99,10 +102,9 @@ def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame
     uri = files.qualified(spark, folder)
 
     def find_empty(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, path = _open(uri)
-        empty = (entry.base_name for entry in system.get_file_info(fs.FileSelector(path)) if entry.size == 0)
-        names = [name for name in empty if name.endswith(ending) and not name.startswith((".", "_"))]
-        yield pa.record_batch({"path": pa.array(names, pa.string())})
+        found = _empty_files(uri, ending)
+        while names := list(islice(found, _NAMES_PER_BATCH)):
+            yield pa.record_batch({"path": pa.array(names, pa.string())})
 
     stored = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{ending}")
     # Spark counts every file as several MB, and would start a task for each few dozen of them.
@@ -113,6 +115,21 @@ def read_folder(spark: SparkSession, folder: str, ending: str = "") -> DataFrame
     return _as_text(stored.select("path", "content").unionByName(empty.withColumn("content", F.lit(b""))))
 
 
+def _empty_files(uri: str, ending: str) -> Iterator[str]:
+    """The names of the visible empty files. Arrow lists a folder whole, so a mounted one is walked without it."""
+
+    def wanted(name: str) -> bool:
+        return name.endswith(ending) and not name.startswith((".", "_"))
+
+    system, path = _open(uri)
+    if isinstance(system, fs.LocalFileSystem):
+        with os.scandir(path) as entries:
+            yield from (one.name for one in entries if wanted(one.name) and one.is_file() and not one.stat().st_size)
+    else:
+        entries = system.get_file_info(fs.FileSelector(path))
+        yield from (one.base_name for one in entries if one.size == 0 and wanted(one.base_name))
+
+
 def follow_folder(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """Read a folder's non-empty files as a stream, each once: a file that is later replaced isn't read again."""
     reader = spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")

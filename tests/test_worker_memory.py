@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.json_text import is_json
 from crosscurrent.functions.slices import in_slices
-from crosscurrent.sources.archive import Archive
+from crosscurrent.sources.archive import Archive, read_folder
 from tests.support import table
 
 MIB = 1 << 20
@@ -61,3 +61,14 @@ def test_doubtful_replies_are_judged_one_at_a_time(spark, monkeypatch):
     bodies = pa.array([cut_off, f"{cut_off}]", None] * 250)
     with holding_at_most(8 * MIB):
         assert judge(bodies).to_pylist() == [False, True, False] * 250
+
+
+def test_empty_files_are_found_without_holding_the_listing(spark, tmp_path, task_functions):
+    for name in ("empty.json", "empty.bak", ".hidden.json", "_hidden.json"):
+        (tmp_path / name).touch()
+    read_folder(spark, str(tmp_path), ".json")
+    (tmp_path / "folder.json").mkdir()
+    for number in range(5000):
+        (tmp_path / f"{number}.json").write_text("{}")
+    with holding_at_most(MIB // 8):
+        assert [batch["path"].to_pylist() for batch in task_functions[-1]([])] == [["empty.json"]]
