@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crosscurrent.functions.cells import parse_period, parse_value, surely_valid
+from crosscurrent.operators.hot_keys import group_evenly
 from crosscurrent.schema import ENTITY, Keys
 
 
@@ -66,7 +67,7 @@ def keep_first_counting_rejects(records: DataFrame, by: Keys = ENTITY) -> DataFr
     """The figures of ``keep_first`` and, from the same pass, each series' ``n_dropped`` under a null period."""
     keys = figure_keys(by)
     parsed = parse(records).withColumn("period", F.when(F.isnull("reject_reason"), F.col("period")))
-    return parsed.groupBy(*keys).agg(
+    return group_evenly(parsed, keys).agg(
         F.min(in_file_order())["value"].alias("value"), F.count_if(F.isnull("period")).alias("n_dropped")
     )
 

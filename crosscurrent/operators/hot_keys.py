@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from crosscurrent.schema import Keys
@@ -22,6 +22,16 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return keys.hint("broadcast" if keys.count() <= MAX_BROADCAST_KEYS else "merge")
 
 
+def group_evenly(rows: DataFrame, keys: Keys) -> GroupedData:
+    """As ``groupBy``, for nearly as many groups as rows: tasks stay small however large the input's splits are.
+
+    A plain grouping first sorts or hashes each whole split, and a split of compressed records holds many
+    millions. Here the rows stream into a shuffle, which adaptive execution cuts into tasks of its advisory
+    size. They are dealt by a hash of the keys, not by the keys, so that Spark may still split a hot group.
+    """
+    return rows.withColumn("_share", F.hash(*keys)).hint("rebalance", "_share").groupBy(*keys)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Keys, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate of their own group, letting Spark split the hot groups.
 
