@@ -52,14 +52,14 @@ def newest_first() -> Column:
 def keep_first(valid: DataFrame, by: Keys = ENTITY) -> DataFrame:
     """Each figure's first record in file order: later files fill blanks but never revise."""
     keys = figure_keys(by)
-    kept = valid.groupBy(*keys).agg(F.min(in_file_order()).alias("kept"))
+    kept = group_evenly(valid, keys).agg(F.min(in_file_order()).alias("kept"))
     return kept.select(*keys, "kept.value", "kept.source", "kept.pos")
 
 
 def keep_latest(valid: DataFrame, by: Keys = ENTITY, origin: Keys = ()) -> DataFrame:
     """Each figure as it was last fetched, which follows revisions. ``origin`` may name ``source`` and ``pos``."""
     keys = figure_keys(by)
-    kept = valid.groupBy(*keys).agg(F.min(newest_first()).alias("kept"))
+    kept = group_evenly(valid, keys).agg(F.min(newest_first()).alias("kept"))
     return kept.select(*keys, "kept.value", "kept.fetched_at", *[f"kept.{name}" for name in origin])
 
 

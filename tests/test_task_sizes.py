@@ -45,3 +45,10 @@ def test_a_rebuild_tallies_figures_without_holding_a_split(records):
     tallied = cleaning.keep_first_counting_rejects(records)
     assert not holds_a_whole_split(tallied)
     assert rows(tallied) == [(entity, "cheque_volume", MONTH, entity, 0) for entity in range(1000)]
+
+
+@pytest.mark.parametrize(("keep", "revision"), [(cleaning.keep_first, 0), (cleaning.keep_latest, 1000)])
+def test_survivors_are_chosen_without_holding_a_split(records, keep, revision):
+    kept = keep(cleaning.valid_records(records))
+    assert not holds_a_whole_split(kept)
+    assert rows(kept, "entity_id", "value") == [(entity, entity + revision) for entity in range(1000)]
