@@ -6,9 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from crosscurrent.operators import cleaning
+from crosscurrent.operators import cleaning, merging
 from crosscurrent.operators.hot_keys import group_evenly
-from tests.support import configured, final_plan, rows
+from tests.support import configured, final_plan, rows, table
 
 MONTH = date(2020, 1, 1)
 
@@ -52,3 +52,10 @@ def test_survivors_are_chosen_without_holding_a_split(records, keep, revision):
     kept = keep(cleaning.valid_records(records))
     assert not holds_a_whole_split(kept)
     assert rows(kept, "entity_id", "value") == [(entity, entity + revision) for entity in range(1000)]
+
+
+def test_blanks_are_filled_without_holding_a_split(spark, records):
+    wide = table(spark, "payments", [(0, MONTH, 7, None, None, None), (1, MONTH, None, None, None, None)])
+    merged = merging.fill_blanks(wide, records, ["cheque_volume"])
+    assert not holds_a_whole_split(merged)
+    assert rows(merged, "entity_id", "cheque_volume") == [(entity, entity or 7) for entity in range(1000)]
