@@ -1,5 +1,6 @@
 """What a Python worker holds does not grow with its batch. All files here are made up."""
 
+import json
 import tracemalloc
 from contextlib import contextmanager
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.json_text import is_json
 from crosscurrent.functions.slices import in_slices
+from crosscurrent.operators.extraction import scan_cells
 from crosscurrent.sources.archive import Archive, read_folder
 from tests.support import table
 
@@ -72,3 +74,13 @@ def test_empty_files_are_found_without_holding_the_listing(spark, tmp_path, task
         (tmp_path / f"{number}.json").write_text("{}")
     with holding_at_most(MIB // 8):
         assert [batch["path"].to_pylist() for batch in task_functions[-1]([])] == [["empty.json"]]
+
+
+def test_a_large_batch_is_decoded_a_few_files_at_a_time(spark, task_functions):
+    scan_cells(table(spark, "raw_files", []))
+    text = json.dumps({"data": [{"period": "2020-01", "value": "9" * 200}] * 100})
+    batch = pa.record_batch({"file_name": [f"{number}.json" for number in range(600)], "content": [text] * 600})
+    with holding_at_most(8 * MIB):
+        scanned = pa.Table.from_batches(task_functions[-1]([batch]))
+    assert scanned["file_name"].to_pylist() == batch["file_name"].to_pylist()
+    assert scanned["n_records"].to_pylist() == [100] * 600
