@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crosscurrent.functions.months import calendar_year, month_number
 from crosscurrent.operators.cleaning import figure_keys
-from crosscurrent.operators.hot_keys import MAX_BROADCAST_KEYS, join_salted
+from crosscurrent.operators.hot_keys import MAX_BROADCAST_KEYS, group_evenly, join_salted
 from crosscurrent.schema import ENTITY, Keys
 from crosscurrent.sources.scratch import checkpoint
 
@@ -73,7 +73,7 @@ def combine(sources: Mapping[str, DataFrame], by: Keys = ENTITY) -> DataFrame:
     flags = {name: 1 << number for number, name in enumerate(sources)}
     tagged = [long.select(*keys, "value", F.lit(flags[name]).alias("found")) for name, long in sources.items()]
     figures = reduce(DataFrame.unionByName, tagged)
-    values = checkpoint(figures.groupBy(*keys, "value").agg(F.bit_or("found").alias("found")))
+    values = checkpoint(group_evenly(figures, [*keys, "value"]).agg(F.bit_or("found").alias("found")))
     conflicts = checkpoint(values.groupBy(*keys).agg(F.count("*").alias("n_values")).filter(F.col("n_values") > 1))
     strategy = "merge" if conflicts.count() > MAX_BROADCAST_KEYS else "broadcast"
     return join_salted(values, conflicts, keys, "n_values", "left", hint=strategy).select(

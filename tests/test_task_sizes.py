@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import DataFrame
 
-from crosscurrent.operators import cleaning, merging
+from crosscurrent.operators import cleaning, merging, reshape
 from crosscurrent.operators.hot_keys import group_evenly
 from tests.support import configured, final_plan, rows, table
 
@@ -59,3 +59,11 @@ def test_blanks_are_filled_without_holding_a_split(spark, records):
     merged = merging.fill_blanks(wide, records, ["cheque_volume"])
     assert not holds_a_whole_split(merged)
     assert rows(merged, "entity_id", "cheque_volume") == [(entity, entity or 7) for entity in range(1000)]
+
+
+def test_sources_are_combined_without_holding_a_split(records, monkeypatch):
+    stored, checkpoint = [], reshape.checkpoint
+    monkeypatch.setattr(reshape, "checkpoint", lambda frame: stored.append(frame) or checkpoint(frame))
+    combined = reshape.combine({"records": cleaning.valid_records(records)})
+    assert not holds_a_whole_split(stored[0])
+    assert rows(combined, "value", "n_values") == [(value, 2) for value in range(2000)]
