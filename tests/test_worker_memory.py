@@ -5,6 +5,7 @@ import tracemalloc
 from contextlib import contextmanager
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,9 @@ from crosscurrent.functions.json_text import is_json
 from crosscurrent.functions.slices import in_slices
 from crosscurrent.operators.extraction import scan_cells
 from crosscurrent.sources.archive import Archive, read_folder
-from tests.support import table
+from crosscurrent.sources.inputs import follow
+from crosscurrent.streaming.figures import maintain_long
+from tests.support import published, rows, table
 
 MIB = 1 << 20
 
@@ -84,3 +87,16 @@ def test_a_large_batch_is_decoded_a_few_files_at_a_time(spark, task_functions):
         scanned = pa.Table.from_batches(task_functions[-1]([batch]))
     assert scanned["file_name"].to_pylist() == batch["file_name"].to_pylist()
     assert scanned["n_records"].to_pylist() == [100] * 600
+
+
+def test_a_stream_loads_a_large_batch_a_few_files_at_a_time(spark, tmp_path, task_functions):
+    records = [{"period": f"2020-{n // 50 + 1:02}", "value": n, "value_note": "x" * 40_000} for n in range(500)]
+    names, texts = [f"a_{n:03}.json" for n in range(500)], [json.dumps({"data": [record]}) for record in records]
+    batch, landed = pa.record_batch({"file_name": names, "content": texts}), f"{tmp_path}/landed.parquet"
+    pq.write_table(pa.table(batch), landed)
+    registry = table(spark, "metric_registry", [("a", 1, "m")])
+    maintain_long(follow(spark, landed, "raw_files"), registry, f"{tmp_path}/out").awaitTermination()
+    long = published(spark, tmp_path / "out/observations_long")
+    assert rows(long, "value", "source") == [(n, names[n]) for n in range(0, 500, 50)]
+    with holding_at_most(8 * MIB):
+        assert sum(map(len, task_functions[-1]([batch]))) == 500
