@@ -4,8 +4,21 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def request_small_batches(spark: SparkSession) -> None:
+    """Have the session end each Arrow batch once it holds 4 MiB, unless the user has chosen a size. Rows stay whole.
+
+    A worker holds one batch while it receives the next, and whole files fill Spark's default of 64 MiB.
+    Spark reads the setting only when rows are computed, so it stays in force for the session.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from crosscurrent.functions.file_names import name_parts
 from crosscurrent.functions.json_text import Number, decode_envelope, member_source
 from crosscurrent.functions.payloads import at
-from crosscurrent.functions.slices import in_slices
+from crosscurrent.functions.slices import in_slices, request_small_batches
 from crosscurrent.sources.archive import TYPED_PARAMS
 
 Reader = Callable[[dict, str], Iterable[dict]]
@@ -28,6 +28,7 @@ def read_envelopes(
 
     ``columns`` declares them. A file that isn't one JSON object with a ``data`` member gives the
     row ``unreadable``, or none without it. ``number`` is applied to the text of every JSON number.
+    The session of ``files`` gets small Arrow batches from here on; see ``request_small_batches``.
     """
     schema = StructType.fromDDL(f"file_name string, {columns}")
     arrow_schema = to_arrow_schema(schema)
@@ -42,6 +43,7 @@ def read_envelopes(
                 rows += [{"file_name": name, **row} for row in (reader(envelope, text) if envelope else fallback)]
             yield from pa.Table.from_pylist(rows, arrow_schema).to_batches()
 
+    request_small_batches(files.sparkSession)
     return files.select("file_name", "content").mapInArrow(decode, schema)
 
 

@@ -3,6 +3,7 @@
 import json
 import tracemalloc
 from contextlib import contextmanager
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -15,7 +16,7 @@ from crosscurrent.operators.extraction import scan_cells
 from crosscurrent.sources.archive import Archive, read_folder
 from crosscurrent.sources.inputs import follow
 from crosscurrent.streaming.figures import maintain_long
-from tests.support import published, rows, table
+from tests.support import configured, published, rows, table
 
 MIB = 1 << 20
 
@@ -34,6 +35,34 @@ def task_functions(spark, monkeypatch):
     return given
 
 
+@pytest.fixture
+def batch_sizes(spark, monkeypatch, tmp_path):
+    """A function that lists the bytes of each batch that Spark has sent to a worker, starting from its defaults."""
+    frame, log = type(spark.range(0)), tmp_path / "batch_sizes"
+    map_in_arrow = frame.mapInArrow
+
+    def noted(batch):
+        with log.open("a") as sizes:
+            sizes.write(f"{batch.nbytes}\n")
+        return batch
+
+    def measuring(self, function, schema):
+        return map_in_arrow(self, lambda batches: function(map(noted, batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", measuring)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    return lambda: list(map(int, log.read_text().split()))
+
+
+def land_files(path, paddings: list[int]) -> str:
+    """Write one envelope per padding, with a figure for a day of its own, into a table that one task reads."""
+    days = [date(2020, 1, 1) + timedelta(n) for n in range(len(paddings))]
+    records = [{"period": str(days[n]), "value": n, "note": "x" * size} for n, size in enumerate(paddings)]
+    names, texts = [f"a_{n:03}.json" for n in range(len(records))], [json.dumps({"data": [one]}) for one in records]
+    pq.write_table(pa.table({"file_name": names, "content": texts}), path)
+    return str(path)
+
+
 @contextmanager
 def holding_at_most(n_bytes: int):
     tracemalloc.start()
@@ -100,3 +129,27 @@ def test_a_stream_loads_a_large_batch_a_few_files_at_a_time(spark, tmp_path, tas
     assert rows(long, "value", "source") == [(n, names[n]) for n in range(0, 500, 50)]
     with holding_at_most(8 * MIB):
         assert sum(map(len, task_functions[-1]([batch]))) == 500
+
+
+def test_a_stream_sends_its_workers_a_few_files_at_a_time(spark, tmp_path, batch_sizes):
+    files = follow(spark, land_files(tmp_path / "landed.parquet", [40_000] * 500), "raw_files")
+    maintain_long(files, table(spark, "metric_registry", [("a", 1, "m")]), f"{tmp_path}/out").awaitTermination()
+    long = published(spark, tmp_path / "out/observations_long")
+    assert rows(long, "value", "source") == [(n, f"a_{n:03}.json") for n in range(500)]
+    assert sum(batch_sizes()) > 500 * 40_000
+    assert max(batch_sizes()) <= 5 * MIB
+
+
+def test_a_scan_gets_small_batches_and_a_larger_file_whole(spark, tmp_path, batch_sizes):
+    files = spark.read.parquet(land_files(tmp_path / "landed.parquet", [6 * MIB, *[40_000] * 500]))
+    assert rows(scan_cells(files), "outcome", "n_records") == [("found", 1)] * 501
+    with_large_file, *others = batch_sizes()
+    assert 6 * MIB < with_large_file <= 7 * MIB
+    assert max(others) <= 5 * MIB
+
+
+def test_a_chosen_batch_size_is_kept(spark, tmp_path, batch_sizes):
+    files = spark.read.parquet(land_files(tmp_path / "landed.parquet", [40_000] * 500))
+    with configured(spark, {"execution.arrow.maxBytesPerBatch": "32m"}):
+        assert scan_cells(files).count() == 500
+    assert len(batch_sizes()) == 1
